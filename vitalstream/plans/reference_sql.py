@@ -302,6 +302,184 @@ WHERE c.alert_message <> 'No Alert'
 """
 
 
+_METRICS_LONG = """
+long AS (
+  SELECT patient_id, date_time, metric, value FROM (
+    SELECT patient_id, date_time, CAST(heart_rate AS DOUBLE) AS heart_rate, CAST(systolic_bp AS DOUBLE) AS systolic_bp,
+           CAST(diastolic_bp AS DOUBLE) AS diastolic_bp, temperature, CAST(respiration_rate AS DOUBLE) AS respiration_rate, spo2
+    FROM night_readings
+  ) UNPIVOT (value FOR metric IN (heart_rate, systolic_bp, diastolic_bp, temperature, respiration_rate, spo2))
+  WHERE value IS NOT NULL AND NOT isnan(value)
+)"""
+
+DESCRIBE_VITALS = f"""
+WITH {_METRICS_LONG}
+SELECT metric, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min,
+       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+       max(value) AS max
+FROM long GROUP BY metric
+"""
+
+NON_NULL_COUNTS = """
+SELECT 'patient_id' AS column_name, count(patient_id) AS non_null FROM patients
+UNION ALL SELECT 'patient_name', count(patient_name) FROM patients
+UNION ALL SELECT 'phone_number', count(phone_number) FROM patients
+UNION ALL SELECT 'age', count(age) FROM patients
+UNION ALL SELECT 'admitted_ward', count(admitted_ward) FROM patients
+UNION ALL SELECT 'address', count(address) FROM patients
+"""
+
+PATIENT_METRIC_TRENDS = f"""
+WITH {_METRICS_LONG}
+SELECT patient_id, metric, date_trunc('hour', date_time) AS bucket_start, count(*) AS n, min(value) AS min_value,
+       avg(value) AS mean_value, max(value) AS max_value
+FROM long WHERE patient_id IS NOT NULL
+GROUP BY ALL
+"""
+
+_CANON = """
+  CASE lower(trim(alert_metric))
+    WHEN 'heart rate' THEN 'Heart Rate' WHEN 'systolic bp' THEN 'Systolic BP' WHEN 'diastolic bp' THEN 'Diastolic BP'
+    WHEN 'temperature' THEN 'Temperature' WHEN 'respiration rate' THEN 'Respiration Rate' WHEN 'spo2' THEN 'SpO2'
+    ELSE trim(alert_metric) END"""
+
+ALERT_SUMMARY_BY_WARD_DAY = f"""
+WITH wards AS (SELECT patient_id, min(admitted_ward) AS admitted_ward FROM patients GROUP BY patient_id)
+SELECT w.admitted_ward, {_CANON} AS alert_metric, CAST(a.alert_timestamp AS DATE) AS day,
+       count(*) AS alerts, count(DISTINCT a.patient_id) AS patients
+FROM alert_history a LEFT JOIN wards w ON w.patient_id = a.patient_id
+GROUP BY ALL
+"""
+
+HEAVY_HITTER_ALERT_PATIENTS = """
+WITH c AS (SELECT patient_id, count(*) AS est_alerts FROM alert_history WHERE patient_id IS NOT NULL GROUP BY patient_id)
+SELECT patient_id, est_alerts FROM c
+WHERE est_alerts > 0.01 * (SELECT count(*) FROM alert_history WHERE patient_id IS NOT NULL)
+"""
+
+CLEAN_ALERT_HISTORY = f"""
+SELECT patient_id, {_CANON} AS alert_metric, value, threshold_range, alert_timestamp, count(*) AS copies
+FROM alert_history GROUP BY ALL
+"""
+
+PATIENT_KEY_CHECK = """
+SELECT patient_id, count(*) AS copies FROM patients GROUP BY patient_id HAVING count(*) > 1
+"""
+
+_NIGHT_PAIRS = """
+night_pairs AS (
+  SELECT n.patient_id, n.date_time, r.rule_id, r.label, r.normal_low_val, r.normal_high_val,
+         CASE r.metric WHEN 'Heart Rate' THEN CAST(n.heart_rate AS DOUBLE) WHEN 'Systolic BP' THEN CAST(n.systolic_bp AS DOUBLE)
+                       WHEN 'Diastolic BP' THEN CAST(n.diastolic_bp AS DOUBLE) WHEN 'Temperature' THEN n.temperature
+                       WHEN 'Respiration Rate' THEN CAST(n.respiration_rate AS DOUBLE) ELSE n.spo2 END AS value
+  FROM night_readings n CROSS JOIN device_rules r
+)"""
+
+PAIR_READINGS_RULES = f"""
+WITH {_DEVICE_RULES}, {_NIGHT_PAIRS}
+SELECT patient_id, date_time, rule_id, value, normal_low_val, normal_high_val FROM night_pairs
+"""
+
+BREACH_RATE_BY_METRIC_HOUR = f"""
+WITH {_DEVICE_RULES}, {_NIGHT_PAIRS}
+SELECT label AS metric, CAST(hour(date_time) AS INTEGER) AS hour, count(*) AS readings,
+       count(*) FILTER (WHERE value < normal_low_val) AS low, count(*) FILTER (WHERE value > normal_high_val) AS high,
+       (count(*) FILTER (WHERE value < normal_low_val) + count(*) FILTER (WHERE value > normal_high_val)) / count(*) AS rate
+FROM night_pairs WHERE value IS NOT NULL
+GROUP BY ALL
+"""
+
+BREACH_EPISODES = f"""
+WITH {_DEVICE_RULES}, {_NIGHT_PAIRS},
+b AS (
+  SELECT DISTINCT patient_id, label AS metric, date_time, value,
+         CASE WHEN value < normal_low_val THEN normal_low_val - value ELSE value - normal_high_val END AS distance
+  FROM night_pairs
+  WHERE patient_id IS NOT NULL AND (value < normal_low_val OR value > normal_high_val)
+),
+marked AS (
+  SELECT *, CASE WHEN lag(date_time) OVER w IS NULL OR date_time - lag(date_time) OVER w > INTERVAL 120 SECOND
+                 THEN 1 ELSE 0 END AS is_start
+  FROM b WINDOW w AS (PARTITION BY patient_id, metric ORDER BY date_time)
+),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY patient_id, metric ORDER BY date_time, is_start DESC
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+  FROM marked
+)
+SELECT patient_id, metric, min(date_time) AS episode_start, max(date_time) AS episode_end, count(*) AS readings,
+       max(distance) AS peak
+FROM numbered GROUP BY patient_id, metric, episode
+"""
+
+READING_GAPS = """
+WITH r AS (SELECT DISTINCT patient_id, date_time FROM night_readings WHERE patient_id IS NOT NULL),
+p AS (SELECT patient_id, lag(date_time) OVER (PARTITION BY patient_id ORDER BY date_time) AS gap_start,
+             date_time AS gap_end FROM r)
+SELECT patient_id, gap_start, gap_end, CAST(epoch(gap_end) - epoch(gap_start) AS BIGINT) AS gap_seconds
+FROM p
+WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 300 AND epoch(gap_end) - epoch(gap_start) < 21600
+"""
+
+PREVIEW_READINGS = """
+SELECT patient_id, heart_rate, systolic_bp, diastolic_bp, temperature, respiration_rate, spo2, date_time
+FROM night_readings
+ORDER BY date_time, patient_id NULLS LAST, heart_rate NULLS LAST, systolic_bp NULLS LAST, diastolic_bp NULLS LAST,
+         temperature NULLS LAST, respiration_rate NULLS LAST, spo2 NULLS LAST
+LIMIT 5
+"""
+
+FILTER_NIGHT_HOURS = """
+SELECT patient_id, date_time, heart_rate FROM night_readings WHERE hour(date_time) >= 18 AND hour(date_time) < 20
+"""
+
+READING_SCHEDULE = """
+WITH ticks AS (
+  SELECT TIMESTAMP '2024-02-19 18:00:00' + k * INTERVAL 30 SECOND AS slot
+  FROM range(0, 14 * 2880) t(k)
+)
+SELECT p.patient_id, t.slot
+FROM (SELECT DISTINCT patient_id FROM patients WHERE patient_id IS NOT NULL) p, ticks t
+WHERE hour(t.slot) >= 18 AND hour(t.slot) < 20
+"""
+
+MISSED_READINGS = f"""
+WITH s AS ({READING_SCHEDULE})
+SELECT s.patient_id, s.slot FROM s
+WHERE NOT EXISTS (SELECT 1 FROM night_readings n WHERE n.patient_id = s.patient_id AND n.date_time = s.slot)
+"""
+
+NORMALIZE_READINGS = """
+SELECT patient_id, date_time,
+       CAST(trunc(round_even(heart_rate * 100.0, 0) / 100.0) AS INTEGER) AS heart_rate,
+       CAST(trunc(round_even(systolic_bp * 100.0, 0) / 100.0) AS INTEGER) AS systolic_bp,
+       CAST(trunc(round_even(diastolic_bp * 100.0, 0) / 100.0) AS INTEGER) AS diastolic_bp,
+       round_even(temperature * 100.0, 0) / 100.0 AS temperature,
+       CAST(trunc(round_even(respiration_rate * 100.0, 0) / 100.0) AS INTEGER) AS respiration_rate,
+       CASE WHEN round_even(spo2 * 100.0, 0) / 100.0 > 100 THEN 100.0 ELSE round_even(spo2 * 100.0, 0) / 100.0 END AS spo2
+FROM night_readings
+"""
+
+UNION_ALERT_HISTORY = f"""
+WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}
+SELECT patient_id, alert_metric, value, threshold_range, alert_timestamp,
+       CAST(NULL AS INTEGER) AS msg_partition, CAST(NULL AS BIGINT) AS msg_offset
+FROM alert_history
+UNION ALL
+SELECT patient_id, alert_metric, value, threshold_range, TIMESTAMP '2024-03-11 00:00:00', msg_partition, msg_offset
+FROM alerts
+"""
+
+PATIENT_DEVIATION_SCORES = f"""
+WITH {_METRICS_LONG},
+v AS (SELECT * FROM long WHERE patient_id IS NOT NULL),
+s AS (SELECT patient_id, metric, avg(value) AS m, stddev_samp(value) AS sd FROM v GROUP BY ALL)
+SELECT v.patient_id, v.metric, v.date_time, v.value, (v.value - s.m) / s.sd AS z
+FROM v JOIN s USING (patient_id, metric)
+WHERE s.sd IS NOT NULL AND s.sd <> 0 AND abs((v.value - s.m) / s.sd) >= 3
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
