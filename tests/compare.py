@@ -56,9 +56,30 @@ def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, sorted(tuple(_norm(v) for v in row) for row in rel.fetchall())
 
 
+LARGE = 100_000
+
+
+def _assert_same_large(df, con, sql: str) -> None:
+    """Large results: written to Parquet and compared as bags inside DuckDB (exact values)."""
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df.write.mode("overwrite").parquet(out + "/result")
+    con.execute(f"CREATE OR REPLACE VIEW spark_result AS SELECT * FROM read_parquet('{out}/result/*.parquet')")
+    cols = ", ".join(f'"{c}"' for c in df.columns)
+    q = f"SELECT {cols} FROM ({sql})"
+    extra = con.execute(f"SELECT count(*) FROM (SELECT {cols} FROM spark_result EXCEPT ALL {q})").fetchall()[0][0]
+    missing = con.execute(f"SELECT count(*) FROM ({q} EXCEPT ALL SELECT {cols} FROM spark_result)").fetchall()[0][0]
+    assert (extra, missing) == (0, 0), f"{extra} extra and {missing} missing rows"
+
+
 def assert_same(df, con, sql: str) -> None:
-    cols, expected = rows_of_sql(con, sql)
+    cols = con.sql(sql).columns
     assert list(df.columns) == list(cols), (df.columns, cols)
+    if df.count() > LARGE:
+        _assert_same_large(df, con, sql)
+        return
+    cols, expected = rows_of_sql(con, sql)
     got = rows_of_spark(df)
     if got != expected:
         missing = [r for r in expected if r not in set(got)][:5]
