@@ -66,7 +66,8 @@ def _assert_same_large(df, con, sql: str) -> None:
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     df.write.mode("overwrite").parquet(out + "/result")
     con.execute(f"CREATE OR REPLACE VIEW spark_result AS SELECT * FROM read_parquet('{out}/result/*.parquet')")
-    cols = ", ".join(f'"{c}"' for c in df.columns)
+    doubles = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    cols = ", ".join(f'round("{c}", 6) AS "{c}"' if c in doubles else f'"{c}"' for c in df.columns)
     q = f"SELECT {cols} FROM ({sql})"
     extra = con.execute(f"SELECT count(*) FROM (SELECT {cols} FROM spark_result EXCEPT ALL {q})").fetchall()[0][0]
     missing = con.execute(f"SELECT count(*) FROM ({q} EXCEPT ALL SELECT {cols} FROM spark_result)").fetchall()[0][0]

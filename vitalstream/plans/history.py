@@ -56,7 +56,11 @@ def non_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_metric_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Per patient, metric and hour: count, min, mean and max, for dashboard trend lines."""
-    values = H.metric_values(_readings(spark, folder).filter(F.col("patient_id").isNotNull()), ["patient_id", "date_time"])
+    return patient_metric_trends_of(_readings(spark, folder))
+
+
+def patient_metric_trends_of(readings: DataFrame) -> DataFrame:
+    values = H.metric_values(readings.filter(F.col("patient_id").isNotNull()), ["patient_id", "date_time"])
     return (
         values.withColumn("bucket_start", F.make_timestamp_ntz(
             F.year("date_time"), F.month("date_time"), F.dayofmonth("date_time"), F.hour("date_time"),

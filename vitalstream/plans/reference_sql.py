@@ -480,6 +480,81 @@ WHERE s.sd IS NOT NULL AND s.sd <> 0 AND abs((v.value - s.m) / s.sd) >= 3
 """
 
 
+DEVICE_MONITOR_JOB = METRIC_ALERT_RECORDS
+DEVICE_MONITOR_RESTART = METRIC_ALERT_RECORDS
+CONTINUOUS_DEVICE_ALERTS = METRIC_ALERT_RECORDS
+
+APPEND_ALERT_LOG = f"""
+WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}
+SELECT patient_id, alert_metric, value, threshold_range, alert_timestamp FROM alert_history
+UNION ALL
+SELECT patient_id, alert_metric, value, threshold_range, TIMESTAMP '2024-03-11 00:00:00' FROM alerts
+"""
+
+WAREHOUSE_INSERT_STREAM = f"""
+WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}
+SELECT patient_id, alert_metric, value, threshold_range, TIMESTAMP '2024-03-11 00:00:00' AS alert_timestamp FROM alerts
+"""
+
+RUNNING_ALERT_COUNTS = f"""
+WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}
+SELECT patient_id, alert_metric, count(*) AS alerts, max(date_time) AS last_value_time
+FROM alerts WHERE patient_id IS NOT NULL GROUP BY ALL
+"""
+
+WINDOWED_VITALS_STREAM = f"""
+WITH {_DECODED}
+SELECT patient_id, time_bucket(INTERVAL 5 MINUTE, date_time) AS window_start, count(*) AS n,
+       avg(heart_rate) AS mean_heart_rate, avg(spo2) AS mean_spo2
+FROM decoded WHERE patient_id IS NOT NULL AND date_time IS NOT NULL
+GROUP BY ALL
+"""
+
+STREAM_DEDUP_MESSAGES = """
+WITH o AS (
+  SELECT msg_partition, msg_offset, broker_ts, value,
+         lag(broker_ts) OVER (PARTITION BY value ORDER BY broker_ts, msg_partition, msg_offset) AS prev_ts
+  FROM device_messages
+)
+SELECT msg_partition, msg_offset, broker_ts FROM o
+WHERE value IS NULL OR prev_ts IS NULL OR prev_ts < broker_ts - INTERVAL 10 MINUTE
+"""
+
+_FEATURES = """
+feat AS (
+  SELECT line_no, line::JSON AS j FROM address_lines
+  WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+)"""
+
+PARSE_ADDRESS_FEATURES = f"""
+WITH {_FEATURES}
+SELECT line_no, json_extract_string(j, '$.properties.number') AS number,
+       json_extract_string(j, '$.properties.street') AS street,
+       json_extract_string(j, '$.properties.postcode') AS postcode
+FROM feat
+"""
+
+CONSOLIDATE_ADDRESSES = f"""
+WITH {_FEATURES}
+SELECT line_no, coalesce(json_extract_string(j, '$.properties.number'), '') || ' '
+                || coalesce(json_extract_string(j, '$.properties.street'), '') || ', '
+                || coalesce(json_extract_string(j, '$.properties.postcode'), '') AS address
+FROM feat
+"""
+
+EXPORT_PATIENT_CSV = """
+SELECT patient_id, patient_name, phone_number, age, admitted_ward, address FROM patients
+"""
+READ_PATIENT_CSV = EXPORT_PATIENT_CSV
+
+BULK_LOAD_NIGHT_READINGS = """
+SELECT patient_id, heart_rate, systolic_bp, diastolic_bp, temperature, respiration_rate, spo2, date_time
+FROM night_readings
+"""
+WAREHOUSE_LOAD_JOB = BULK_LOAD_NIGHT_READINGS
+DASHBOARD_REFRESH = ALERT_SUMMARY_BY_WARD_DAY
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
