@@ -147,6 +147,18 @@ def deviation_scores(values: DataFrame, keys: list[str], threshold: float = 3.0)
     return scored.filter(F.abs(F.col("z")) >= F.lit(threshold)).drop("n", "mean", "stddev")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` (in the session's checkpoint folder), computed once.
+
+    Persisting first lets the checkpoint write reuse the rows the materializing
+    job produced instead of computing them a second time.
+    """
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def _moments(counted: DataFrame, keys: list[str]) -> DataFrame:
     """n, mean and sample deviation per group from (value, cnt) rows, in one pass."""
     g = counted.groupBy(*keys).agg(
@@ -177,50 +189,48 @@ def trimmed_baselines(values: DataFrame, keys: list[str], k: float = 3.0, min_n:
     ``k`` deviations from the mean, until a pass drops nothing or fewer than
     ``min_n`` values remain.  ``rounds`` counts the passes that dropped something.
 
-    Values are first counted per (group, value), which bounds even a hot group
-    by the value domain.  The kept values of a group always form an interval
-    [lo, hi], so each pass is a grouped aggregate over the counted values inside
-    the current bounds; the per-group state is checkpointed each pass so the plan
-    stays short.  The loop runs on the driver over passes, never over data.
+    The kept values of a group always form an interval [lo, hi], so a pass is
+    one grouped aggregate (map-side partial sums, safe for a hot group) over the
+    values inside each active group's bounds: it yields the statistics of this
+    pass and, compared with the previous pass, how many values the previous
+    bounds dropped.  Only the per-group state (one row per group) is joined to
+    the values and checkpointed each pass; the loop runs on the driver over
+    passes, never over data.
     """
-    counted = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
-    state = _moments(counted, keys).select(
-        *keys, F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"),
-        F.lit(0).alias("rounds"), (F.col("n") >= F.lit(min_n)).alias("active"),
-    ).checkpoint()
+    # Equal values of a group are counted once (map-side first) and materialized,
+    # so every pass reads a table no larger than the values themselves.
+    counted = cut_lineage(values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")))
     inside = (
         (F.col("lo").isNull() | (F.col("value") >= F.col("lo")))
         & (F.col("hi").isNull() | (F.col("value") <= F.col("hi")))
     )
+    # Per group: current bounds, n of the previous pass, passes that dropped, still active.
+    state = counted.select(*keys).distinct().select(
+        *keys, F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"),
+        F.lit(None).cast("long").alias("prev_n"), F.lit(0).alias("rounds"), F.lit(True).alias("active"),
+    )
+    state = cut_lineage(state)
     while True:
-        kept = counted.join(state.filter("active").select(*keys, "lo", "hi"), keys).filter(inside)
-        stats = _moments(kept, keys)
+        active = state.filter("active")
+        if active.limit(1).count() == 0:
+            break
+        stats = _moments(counted.join(active.select(*keys, "lo", "hi"), keys).filter(inside), keys)
+        dropped = F.coalesce(F.col("prev_n") - F.col("n"), F.lit(0))
+        first = F.col("prev_n").isNull()
+        go_on = (first | (dropped > 0)) & (F.col("n") >= F.lit(min_n)) & F.col("stddev").isNotNull()
         band_lo = F.col("mean") - F.lit(k) * F.col("stddev")
         band_hi = F.col("mean") + F.lit(k) * F.col("stddev")
-        outside = F.col("stddev").isNotNull() & ((F.col("value") < band_lo) | (F.col("value") > band_hi))
-        update = (
-            kept.drop("lo", "hi").join(stats, keys)
-            .groupBy(*keys)
-            .agg(
-                F.first(band_lo).alias("new_lo"), F.first(band_hi).alias("new_hi"), F.first("n").alias("n"),
-                F.sum(F.when(outside, F.col("cnt")).otherwise(F.lit(0))).alias("dropped"),
-            )
-            .filter(F.col("dropped") > 0)
-            .checkpoint()
-        )
-        if update.limit(1).count() == 0:
-            break
-        moved = F.coalesce(F.col("dropped"), F.lit(0)) > 0
-        state = (
-            state.join(update, keys, "left")
-            .select(
-                *keys,
-                F.when(moved, F.greatest(F.coalesce("lo", "new_lo"), F.col("new_lo"))).otherwise(F.col("lo")).alias("lo"),
-                F.when(moved, F.least(F.coalesce("hi", "new_hi"), F.col("new_hi"))).otherwise(F.col("hi")).alias("hi"),
-                (F.col("rounds") + F.when(moved, 1).otherwise(0)).alias("rounds"),
-                (F.col("active") & moved & ((F.col("n") - F.coalesce(F.col("dropped"), F.lit(0))) >= F.lit(min_n))).alias("active"),
-            )
-            .checkpoint()
+        updated = active.join(stats, keys).select(
+            *keys,
+            F.when(go_on, F.greatest(F.coalesce("lo", band_lo), band_lo)).otherwise(F.col("lo")).alias("lo"),
+            F.when(go_on, F.least(F.coalesce("hi", band_hi), band_hi)).otherwise(F.col("hi")).alias("hi"),
+            F.col("n").alias("prev_n"),
+            (F.col("rounds") + F.when(dropped > 0, 1).otherwise(0)).alias("rounds"),
+            go_on.alias("active"),
         )
+        done = state.filter(~F.col("active"))
+        state = cut_lineage(done.unionByName(updated))
+    # Bounds of a finished group whose last pass dropped nothing still hold its band,
+    # which keeps every value it kept; filter with the final bounds for the result.
     final_kept = counted.join(state.select(*keys, "lo", "hi"), keys).filter(inside).drop("lo", "hi")
     return _exact_stats(final_kept, keys).join(state.select(*keys, "rounds"), keys)

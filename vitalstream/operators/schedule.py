@@ -50,6 +50,17 @@ def tick_ranges(start: dt.datetime, days: int, step_seconds: int, first_hour: in
     return ranges
 
 
+def _spread(patient_rows: DataFrame) -> DataFrame:
+    """Patient rows spread over every core before they are expanded into slots.
+
+    Adaptive execution sizes partitions by their input, and a few thousand
+    patient ids fit one partition; every patient expands to thousands of slots,
+    so an explicit partition count keeps the expansion parallel.
+    """
+    parallelism = patient_rows.sparkSession.sparkContext.defaultParallelism
+    return patient_rows.repartition(max(parallelism, 1) * 2, "patient_id")
+
+
 def reading_schedule(patients: DataFrame, start: dt.datetime, days: int, step_seconds: int,
                      first_hour: int, last_hour: int) -> DataFrame:
     """Every distinct patient at every tick ``start + k*step`` before ``start + days`` whose hour is in window.
@@ -61,7 +72,7 @@ def reading_schedule(patients: DataFrame, start: dt.datetime, days: int, step_se
     ranges = tick_ranges(start, days, step_seconds, first_hour, last_hour)
     start_lit = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     segments = F.array(*[F.struct(F.lit(lo).alias("lo"), F.lit(hi - 1).alias("hi")) for lo, hi in ranges])
-    ids = patients.select("patient_id").filter(F.col("patient_id").isNotNull()).distinct()
+    ids = _spread(patients.select("patient_id").filter(F.col("patient_id").isNotNull()).distinct())
     per_segment = ids.select("patient_id", F.explode(segments).alias("_seg"))
     ticks = per_segment.select(
         "patient_id", F.explode(F.sequence(F.col("_seg.lo"), F.col("_seg.hi"))).alias("_k")
@@ -72,7 +83,48 @@ def reading_schedule(patients: DataFrame, start: dt.datetime, days: int, step_se
     )
 
 
-def missed_slots(slots: DataFrame, readings: DataFrame) -> DataFrame:
-    """Slots with no reading of that patient at exactly that time (an anti-join)."""
-    seen = readings.select("patient_id", F.col("date_time").alias("slot")).filter(F.col("patient_id").isNotNull())
-    return slots.join(seen, ["patient_id", "slot"], "left_anti")
+def _tick_number(ts: Column, start: dt.datetime, step_seconds: int) -> Column:
+    """The tick number k of a time exactly on the grid ``start + k*step``, else null."""
+    from vitalstream.operators.sequences import epoch_seconds
+
+    offset = epoch_seconds(ts) - F.lit((start - dt.datetime(1970, 1, 1)).total_seconds())
+    k = F.floor(offset / F.lit(float(step_seconds)))
+    return F.when(k * F.lit(float(step_seconds)) == offset, k.cast("bigint"))
+
+
+def missed_slots(patients: DataFrame, readings: DataFrame, start: dt.datetime, days: int, step_seconds: int,
+                 first_hour: int, last_hour: int) -> DataFrame:
+    """Slots of ``reading_schedule`` with no reading of that patient at exactly that time.
+
+    Rather than building every slot and anti-joining the readings (a shuffle of
+    the whole schedule), each patient's covered tick numbers are collected (a
+    set no larger than the schedule itself, however many readings the patient
+    has) and removed from each day's tick range with ``array_except`` before the
+    remaining ticks are exploded.
+    """
+    ranges = tick_ranges(start, days, step_seconds, first_hour, last_hour)
+    total = (days * 86400) // step_seconds
+    k = _tick_number(F.col("date_time"), start, step_seconds)
+    covered = (
+        readings.filter(F.col("patient_id").isNotNull())
+        .select("patient_id", k.alias("_k"), F.col("date_time"))
+        .filter(F.col("_k").isNotNull() & (F.col("_k") >= 0) & (F.col("_k") < total)
+                & in_hours(F.col("date_time"), first_hour, last_hour))
+        .groupBy("patient_id")
+        .agg(F.collect_set("_k").alias("_covered"))
+    )
+    ids = patients.select("patient_id").filter(F.col("patient_id").isNotNull()).distinct()
+    segments = F.array(*[F.struct(F.lit(lo).cast("bigint").alias("lo"), F.lit(hi - 1).cast("bigint").alias("hi"))
+                         for lo, hi in ranges])
+    per_segment = _spread(ids.join(covered, "patient_id", "left")).select(
+        "patient_id", F.coalesce(F.col("_covered"), F.array().cast("array<bigint>")).alias("_covered"),
+        F.explode(segments).alias("_seg"),
+    )
+    free = per_segment.select(
+        "patient_id", F.explode(F.array_except(F.sequence(F.col("_seg.lo"), F.col("_seg.hi")), F.col("_covered"))).alias("_k")
+    )
+    start_lit = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return free.select(
+        "patient_id",
+        (start_lit + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("_k") * F.lit(step_seconds))).alias("slot"),
+    )

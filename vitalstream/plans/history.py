@@ -194,7 +194,8 @@ def reading_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 def missed_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Expected evening slots of known patients with no reading at exactly that time."""
-    return missed_slots(reading_schedule(spark, folder), _readings(spark, folder))
+    return missed_slots(_patients(spark, folder), _readings(spark, folder), SCHEDULE_START, SCHEDULE_DAYS,
+                        SCHEDULE_STEP_SECONDS, *SCHEDULE_HOURS)
 
 
 def normalize_readings(spark: SparkSession, folder: str) -> DataFrame:
