@@ -54,44 +54,62 @@ def latest_rows(spark: SparkSession, table: BatchTable, keys: list[str]) -> Data
 
 
 RETRY_OUTPUT = "msg_partition int, msg_offset bigint, broker_ts timestamp"
-RETRY_STATE = "last_micros long"
+RETRY_STATE = "payloads array<binary>, last_micros array<bigint>"
+RETRY_BUCKETS = 256
 
 
 def _first_copies(horizon_seconds: int):
     horizon = horizon_seconds * 1_000_000
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        frames = [b for b in batches if len(b)]
+        if state.hasTimedOut and not frames:
             state.remove()
             return
-        rows = pd.concat(list(batches)).sort_values(["broker_ts", "msg_partition", "msg_offset"], kind="mergesort")
-        micros = (pd.to_datetime(rows["broker_ts"], utc=True).astype("int64") // 1000).reset_index(drop=True)
-        previous = micros.shift(1)
+        known = pd.DataFrame({"payload": [], "micros": []})
         if state.exists:
-            previous.iloc[0] = state.get[0]
-        delta = micros - previous
+            payloads, last = state.get
+            known = pd.DataFrame({"payload": [bytes(v) for v in payloads], "micros": list(last)})
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        rows["payload"] = rows["value"].map(bytes)
+        rows["micros"] = pd.to_datetime(rows["broker_ts"], utc=True).astype("int64") // 1000
+        rows = rows.sort_values(["payload", "micros", "msg_partition", "msg_offset"], kind="mergesort")
+        previous = rows.groupby("payload", sort=False)["micros"].shift(1)
+        seen = rows["payload"].map(dict(zip(known["payload"], known["micros"])))
+        previous = previous.fillna(seen)
+        delta = rows["micros"] - previous
         retry = (delta >= 0) & (delta <= horizon)
-        last = int(micros.max()) if not state.exists else max(int(micros.max()), int(state.get[0]))
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + horizon // 1000 + 1)
-        kept = rows.reset_index(drop=True)[~retry.to_numpy()]
-        yield kept[["msg_partition", "msg_offset", "broker_ts"]]
+        merged = pd.concat([known, rows[["payload", "micros"]]]).groupby("payload", sort=False)["micros"].max()
+        floor = state.getCurrentWatermarkMs() * 1000 - horizon
+        merged = merged[merged >= floor]
+        state.update((list(merged.index), [int(m) for m in merged.to_numpy()]))
+        if len(merged):
+            state.setTimeoutTimestamp(int(merged.max()) // 1000 + horizon // 1000 + 1)
+        yield rows.loc[~retry.fillna(False).to_numpy(), ["msg_partition", "msg_offset", "broker_ts"]]
 
     return step
 
 
-def drop_retries(messages: DataFrame, horizon: str = "10 minutes", horizon_seconds: int = 600) -> DataFrame:
+def drop_retries(messages: DataFrame, horizon: str = "10 minutes", horizon_seconds: int = 600,
+                 buckets: int = RETRY_BUCKETS) -> DataFrame:
     """Messages that are not retries: no message with the same bytes reached the broker
     at most ``horizon`` before (ties ordered by partition and offset).  Null values
     are never retries.
 
-    State per payload is its latest broker time, dropped once the watermark on
-    ``broker_ts`` passes it by the horizon.  Rows of one payload are ordered
-    inside a micro-batch with vectorized pandas code.
+    Payloads are hashed into ``buckets`` state groups.  A bucket's state holds the
+    latest broker time of each payload it saw within the horizon of the
+    watermark on ``broker_ts``; older payloads leave the state.  Each bucket's
+    rows of a micro-batch are ordered and compared in one vectorized pandas step.
     """
     timed = messages.withWatermark("broker_ts", horizon)
-    keyed = timed.filter(F.col("value").isNotNull()).groupBy("value").applyInPandasWithState(
-        _first_copies(horizon_seconds), RETRY_OUTPUT, RETRY_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    keyed = (
+        timed.filter(F.col("value").isNotNull())
+        .withColumn("_bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)))
+        .groupBy("_bucket")
+        .applyInPandasWithState(_first_copies(horizon_seconds), RETRY_OUTPUT, RETRY_STATE, "append",
+                                GroupStateTimeout.EventTimeTimeout)
     )
     nulls = timed.filter(F.col("value").isNull()).select("msg_partition", "msg_offset", "broker_ts")
     return keyed.unionByName(nulls)
