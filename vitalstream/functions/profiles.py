@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 # Warehouse names of the six vital signs, in table order.
 METRIC_COLUMNS = ("heart_rate", "systolic_bp", "diastolic_bp", "temperature", "respiration_rate", "spo2")
 
@@ -57,3 +59,19 @@ PROFILES = {WARD.rule_set: WARD, DEVICE.rule_set: DEVICE}
 
 # Canonical display labels of the device metrics, as the alert log writes them.
 DEVICE_LABELS = ("Heart Rate", "Systolic BP", "Diastolic BP", "Temperature", "Respiration Rate", "SpO2")
+
+
+def to_canonical(df: DataFrame, profile: Profile, id_name: str | None = None) -> DataFrame:
+    """Renames a feed's wire columns to warehouse names (``id_name``: the wire patient id)."""
+    mapping = {metric: column for metric, column in profile.fields if metric in df.columns}
+    if id_name and id_name in df.columns:
+        mapping[id_name] = "patient_id"
+    return df.withColumnsRenamed(mapping)
+
+
+def to_wire(df: DataFrame, profile: Profile, id_name: str | None = None) -> DataFrame:
+    """The inverse of ``to_canonical``: warehouse names back to the feed's wire names."""
+    mapping = {column: metric for metric, column in profile.fields if column in df.columns}
+    if id_name and "patient_id" in df.columns:
+        mapping["patient_id"] = id_name
+    return df.withColumnsRenamed(mapping)

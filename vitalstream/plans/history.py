@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream import tables
+from vitalstream.functions.normalize import normalize_readings as normalize
 from vitalstream.functions.profiles import DEVICE, METRIC_COLUMNS
 from vitalstream.operators import alerts as A
 from vitalstream.operators import history as H
 from vitalstream.operators.positions import preview
+from vitalstream.operators.sets import union_history
 from vitalstream.operators.schedule import filter_hours, missed_slots, reading_schedule as schedule
 from vitalstream.operators.sequences import episodes, epoch_seconds, with_previous
 from vitalstream.plans.common import DEVICE_KEY, detected_at_wall, device_rules, table
@@ -200,20 +202,9 @@ def missed_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings rounded to two decimals (half to even), whole-number metrics cut, SpO2 capped at 100."""
-    def two_decimals(c):
-        return F.rint(F.col(c) * F.lit(100.0)) / F.lit(100.0)
-
-    def whole(c):
-        return F.rint(F.col(c).cast("double") * F.lit(100.0)) / F.lit(100.0)
-
-    spo2 = two_decimals("spo2")
-    return _readings(spark, folder).select(
-        "patient_id", "date_time",
-        *[whole(c).cast("int").alias(c) for c in ("heart_rate", "systolic_bp", "diastolic_bp")],
-        two_decimals("temperature").alias("temperature"),
-        whole("respiration_rate").cast("int").alias("respiration_rate"),
-        F.when(spo2 > F.lit(100.0), F.lit(100.0)).otherwise(spo2).alias("spo2"),
-    )
+    rows = normalize(_readings(spark, folder))
+    return rows.select("patient_id", "date_time", "heart_rate", "systolic_bp", "diastolic_bp", "temperature",
+                       "respiration_rate", "spo2")
 
 
 def union_alert_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,6 +215,6 @@ def union_alert_history(spark: SparkSession, folder: str) -> DataFrame:
         "patient_id", "alert_metric", "value", "threshold_range", detected_at_wall().alias("alert_timestamp"),
         *DEVICE_KEY,
     )
-    return _alert_log(spark, folder).unionByName(new, allowMissingColumns=True).select(
+    return union_history(_alert_log(spark, folder), new).select(
         "patient_id", "alert_metric", "value", "threshold_range", "alert_timestamp", *DEVICE_KEY
     )

@@ -1,0 +1,23 @@
+"""Streaming file sinks with Spark's own commit log."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from vitalstream.streaming.runner import drain
+
+CSV_OPTIONS = {"escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def csv_stream_sink(df: DataFrame, path: str, checkpoint: str, header: bool = False) -> StreamingQuery:
+    """Appends a stream as CSV files; the sink's commit log makes each batch land exactly once."""
+    writer = df.writeStream.format("csv").outputMode("append").options(**CSV_OPTIONS).option(
+        "header", str(header).lower()).option("path", path)
+    return drain(writer, checkpoint)
+
+
+def parquet_stream_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Appends a stream as Parquet files (a folder topic, an archive) exactly once."""
+    return drain(df.writeStream.format("parquet").outputMode("append").option("path", path), checkpoint)

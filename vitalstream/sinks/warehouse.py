@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from vitalstream.functions.decode import decode_messages
 from vitalstream.functions.profiles import DEVICE
-from vitalstream.functions.times import utc_wall
+from vitalstream.functions.times import utc_wall, wall_time
 from vitalstream.operators.alerts import alert_records
 from vitalstream.operators.rules import bounded_broadcast
 from vitalstream.sinks.batches import BatchTable
@@ -46,7 +46,16 @@ CSV_WRITE = {
     "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-CSV_READ = {**CSV_WRITE, "multiLine": "true", "mode": "FAILFAST"}
+# Spark reads a quoted empty field and an unquoted one alike as null; reading quoted
+# empty text as a marker first keeps empty text apart from null.
+EMPTY_MARKER = "\u0001"
+CSV_READ = {**CSV_WRITE, "multiLine": "true", "mode": "FAILFAST", "emptyValue": EMPTY_MARKER}
+
+
+def restore_empty_text(df: DataFrame) -> DataFrame:
+    """Turns the empty-text marker of a CSV read back into empty text."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c)) for c in text})
 
 
 def _schema(ddl: str) -> T.StructType:
@@ -77,7 +86,7 @@ class Warehouse:
     def bulk_load_csv(self, path: str, table: str) -> None:
         """Appends a headed CSV dataset by position; a malformed row fails the load."""
         rows = self.spark.read.options(**CSV_READ).schema(_schema(TABLES[table])).csv(path)
-        rows.write.insertInto(self.name(table))
+        restore_empty_text(rows).write.insertInto(self.name(table))
 
     def load(self, df: DataFrame, table: str) -> None:
         """Appends a DataFrame by position."""
@@ -90,7 +99,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**{**CSV_READ, "mode": "PERMISSIVE"}).schema(schema).csv(path)
+    return restore_empty_text(spark.read.options(**{**CSV_READ, "mode": "PERMISSIVE"}).schema(schema).csv(path))
 
 
 def warehouse_tables(root: str) -> dict[str, BatchTable]:
@@ -98,7 +107,10 @@ def warehouse_tables(root: str) -> dict[str, BatchTable]:
 
 
 class WarehouseInserter:
-    """``foreachBatch`` handler: readings with a patient id into ``patient_vitals``, alert records into ``alerts``."""
+    """``foreachBatch`` handler: readings with a patient id into ``patient_vitals``, alert records into ``alerts``.
+
+    ``patient_vitals.date_time`` is the device wall time, as in the loaded history.
+    """
 
     def __init__(self, rules: DataFrame, tables: dict[str, BatchTable], detected_at: Column | None = None):
         self.rules = bounded_broadcast(rules)
@@ -110,7 +122,7 @@ class WarehouseInserter:
         try:
             vitals = decoded.filter(F.col("patient_id").isNotNull()).select(
                 "patient_id", "heart_rate", "systolic_bp", "diastolic_bp", "temperature", "respiration_rate", "spo2",
-                utc_wall(F.col("date_time")).alias("date_time"),
+                wall_time(F.col("date_time")).alias("date_time"),
             )
             self.tables["patient_vitals"].write(vitals, batch_id)
             alerts = alert_records(decoded, self.rules, DEVICE, ["patient_id"], self.detected_at, broadcast_rules=False)
