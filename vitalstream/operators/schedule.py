@@ -58,7 +58,9 @@ def _spread(patient_rows: DataFrame) -> DataFrame:
     so an explicit partition count keeps the expansion parallel.
     """
     parallelism = patient_rows.sparkSession.sparkContext.defaultParallelism
-    return patient_rows.repartition(max(parallelism, 1) * 2, "patient_id")
+    # Round-robin: a hash repartition on patient_id would be dropped as redundant
+    # after the distinct, and the distinct's own partitions are coalesced to one.
+    return patient_rows.repartition(max(parallelism, 1) * 2)
 
 
 def reading_schedule(patients: DataFrame, start: dt.datetime, days: int, step_seconds: int,
