@@ -64,8 +64,7 @@ def latest_per_patient(decoded: DataFrame, columns: list[str]) -> DataFrame:
     return picked.select("patient_id", *[F.col("_r").getField(c).alias(c) for c in rest])
 
 
-def feed_quality(messages: DataFrame, classified: DataFrame, kept: DataFrame,
-                 late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+def feed_quality(classified: DataFrame, kept: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per UTC broker day: messages, quarantined, retries and late arrivals.
 
     ``classified`` is the decode with reject reasons (plus ``broker_ts``);

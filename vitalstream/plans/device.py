@@ -123,7 +123,7 @@ def device_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC broker day: messages, rejects, retries and late arrivals."""
     rows = classified(spark, folder, keep=(*DEVICE_KEY, "broker_ts"))
     kept = M.first_copies(messages(spark, folder))
-    return M.feed_quality(messages(spark, folder), rows, kept)
+    return M.feed_quality(rows, kept)
 
 
 def top_alerting_patients(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

@@ -97,6 +97,12 @@ class DeviceMonitor:
             self._details = first_match_details(self.patients()).persist()
         return self._details
 
+    def close(self) -> None:
+        """Releases the cached patient details."""
+        if self._details is not None:
+            self._details.unpersist()
+            self._details = None
+
     def sink_rows(self, decoded: DataFrame, batch_id: int) -> dict[str, Callable[[], DataFrame]]:
         """The rows each sink receives from one decoded batch (built lazily)."""
         readings = decoded.select(*KEY, *READING_COLUMNS)
@@ -141,7 +147,10 @@ class DeviceMonitor:
 
 def run_monitor(stream: DataFrame, monitor: DeviceMonitor) -> None:
     """Drains the message stream through the monitor, resuming from its checkpoint."""
-    drain(stream.writeStream.foreachBatch(monitor), monitor.tables.checkpoint)
+    try:
+        drain(stream.writeStream.foreachBatch(monitor), monitor.tables.checkpoint)
+    finally:
+        monitor.close()
 
 
 def batch_counts(spark: SparkSession, tables: MonitorTables) -> DataFrame:
