@@ -14,7 +14,7 @@ from vitalstream.functions.times import format_wall
 from vitalstream.operators import alerts as A
 from vitalstream.operators import messages as M
 from vitalstream.operators.enrich import enrich_first_match
-from vitalstream.operators.rules import valid_rules
+from vitalstream.operators.rules import rule_rejects, valid_rules
 from vitalstream.plans.common import (
     DEVICE_KEY, classified, decoded, detected_at, device_rules, messages, table,
 )
@@ -95,6 +95,11 @@ def load_threshold_rules(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("ordinal").cast("int").alias("ordinal"))
 
 
+def threshold_rule_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Threshold rules that cannot be applied, each with the reason."""
+    return rule_rejects(table(spark, folder, tables.THRESHOLDS))
+
+
 def device_time_to_utc(spark: SparkSession, folder: str) -> DataFrame:
     """Device wall-clock text, its UTC instant, and the instant printed back at UTC-05:00."""
     rows = decoded(spark, folder, with_text=True)
@@ -151,6 +156,6 @@ def top_alerting_patients(spark: SparkSession, folder: str, n: int = 10) -> Data
 __all__ = [
     "decode_device_messages", "device_message_rejects", "flag_breaches", "breaching_readings",
     "metric_alert_records", "enrich_alerts_first_match", "device_notification_text", "range_labels",
-    "load_threshold_rules", "device_time_to_utc", "patient_latest_vitals", "late_message_report",
+    "load_threshold_rules", "threshold_rule_rejects", "device_time_to_utc", "patient_latest_vitals", "late_message_report",
     "dedupe_device_messages", "device_feed_quality", "top_alerting_patients", "READING_COLUMNS",
 ]
