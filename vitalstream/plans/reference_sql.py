@@ -555,6 +555,24 @@ WAREHOUSE_LOAD_JOB = BULK_LOAD_NIGHT_READINGS
 DASHBOARD_REFRESH = ALERT_SUMMARY_BY_WARD_DAY
 
 
+THRESHOLD_RULE_REJECTS = """
+SELECT rule_id, rule_set, metric,
+       CASE WHEN rule_set IS NULL OR rule_set NOT IN ('ward', 'device') THEN 'unknown_rule_set'
+            WHEN NOT ((rule_set = 'ward' AND metric IN ('heartBeat', 'systolicBP', 'diastolicBP', 'temperature',
+                                                          'respirationRate', 'spO2'))
+                   OR (rule_set = 'device' AND metric IN ('Heart Rate', 'Systolic BP', 'Diastolic BP', 'Temperature',
+                                                            'Respiration Rate', 'SpO2')))
+                 OR metric IS NULL THEN 'unknown_metric'
+            WHEN normal_low_val IS NULL OR normal_high_val IS NULL THEN 'missing_bound'
+            ELSE 'low_above_high' END AS reason
+FROM thresholds
+WHERE NOT (((rule_set = 'ward' AND metric IN ('heartBeat', 'systolicBP', 'diastolicBP', 'temperature', 'respirationRate', 'spO2'))
+         OR (rule_set = 'device' AND metric IN ('Heart Rate', 'Systolic BP', 'Diastolic BP', 'Temperature', 'Respiration Rate', 'SpO2')))
+        AND normal_low_val IS NOT NULL AND normal_high_val IS NOT NULL AND normal_low_val <= normal_high_val)
+   OR rule_set IS NULL OR metric IS NULL
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {

@@ -28,8 +28,8 @@ from vitalstream.streaming.device_monitor import DeviceMonitor, MonitorTables, b
 from vitalstream.streaming.runner import drain, run_continuously, stop_when_idle
 from vitalstream.plans.common import DEVICE_KEY, detected_at, device_rules, table
 
-# Files of the topic taken per micro-batch.
-FILES_PER_TRIGGER = 1
+# Files of the topic taken per micro-batch: bounded batches however large the backlog.
+FILES_PER_TRIGGER = 64
 # Watermark delay of the windowed aggregate: devices send up to two days late and
 # some clocks run hours ahead, so three days keeps every message.
 WINDOW_LATENESS = "3 days"
