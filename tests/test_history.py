@@ -104,3 +104,18 @@ def test_heavy_hitters_bounds(spark, odd):
             assert pid in got and abs(got[pid] - c) <= 0.001 * n
         if c < 0.005 * n:
             assert pid not in got
+
+
+def test_trimming_paths_agree(spark, small):
+    """Groups trimmed in one vectorized job equal the same groups trimmed in distributed passes."""
+    from vitalstream.operators.history import metric_values, trimmed_baselines
+
+    rows = spark.read.parquet(f"{small}/night_readings.parquet").filter("patient_id is not null")
+    values = metric_values(rows, ["patient_id"])
+
+    def bag(df):
+        return sorted((r.patient_id, r.metric, r.n, r.rounds, round(r.mean, 9),
+                       None if r.stddev is None else round(r.stddev, 7)) for r in df.collect())
+
+    assert bag(trimmed_baselines(values, ["patient_id", "metric"])) == bag(
+        trimmed_baselines(values, ["patient_id", "metric"], max_local_distinct=0))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalstream.functions.profiles import DEVICE_LABELS, METRIC_COLUMNS
 
@@ -184,10 +185,8 @@ def _exact_stats(counted: DataFrame, keys: list[str]) -> DataFrame:
                          F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - F.lit(1)))).alias("stddev"))
 
 
-def trimmed_baselines(values: DataFrame, keys: list[str], k: float = 3.0, min_n: int = 3) -> DataFrame:
-    """Per group: mean and sample deviation after repeatedly dropping values more than
-    ``k`` deviations from the mean, until a pass drops nothing or fewer than
-    ``min_n`` values remain.  ``rounds`` counts the passes that dropped something.
+def _trim_in_passes(counted: DataFrame, keys: list[str], k: float = 3.0, min_n: int = 3) -> DataFrame:
+    """``trimmed_baselines`` for groups too large for one task, from (value, cnt) rows.
 
     The kept values of a group always form an interval [lo, hi], so a pass is
     one grouped aggregate (map-side partial sums, safe for a hot group) over the
@@ -197,9 +196,6 @@ def trimmed_baselines(values: DataFrame, keys: list[str], k: float = 3.0, min_n:
     the values and checkpointed each pass; the loop runs on the driver over
     passes, never over data.
     """
-    # Equal values of a group are counted once (map-side first) and materialized,
-    # so every pass reads a table no larger than the values themselves.
-    counted = cut_lineage(values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")))
     inside = (
         (F.col("lo").isNull() | (F.col("value") >= F.col("lo")))
         & (F.col("hi").isNull() | (F.col("value") <= F.col("hi")))
@@ -234,3 +230,89 @@ def trimmed_baselines(values: DataFrame, keys: list[str], k: float = 3.0, min_n:
     # which keeps every value it kept; filter with the final bounds for the result.
     final_kept = counted.join(state.select(*keys, "lo", "hi"), keys).filter(inside).drop("lo", "hi")
     return _exact_stats(final_kept, keys).join(state.select(*keys, "rounds"), keys)
+
+
+# Groups with more distinct values than this are trimmed in distributed passes.
+MAX_LOCAL_DISTINCT = 200_000
+# Counted rows handed to one pandas call at most (on average).
+ROWS_PER_BUCKET = 500_000
+
+
+def _trim_buckets(keys: list[str], k: float, min_n: int):
+    import numpy as np
+    import pandas as pd
+
+    def trim(pdf: pd.DataFrame) -> pd.DataFrame:
+        group = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+        count = len(np.unique(group)) if len(group) else 0
+        value = pdf["value"].to_numpy(dtype=float)
+        cnt = pdf["cnt"].to_numpy(dtype=float)
+        kept = np.ones(len(value), dtype=bool)
+        active = np.ones(count, dtype=bool)
+        rounds = np.zeros(count, dtype=np.int64)
+
+        def stats(mask):
+            w = cnt * mask
+            n = np.bincount(group, w, count)
+            mean = np.divide(np.bincount(group, w * value, count), n, out=np.zeros(count), where=n > 0)
+            ss = np.bincount(group, w * (value - mean[group]) ** 2, count)
+            sd = np.sqrt(np.divide(ss, n - 1, out=np.full(count, np.nan), where=n >= 2))
+            return n, mean, sd
+
+        while True:
+            n, mean, sd = stats(kept)
+            running = active & (n >= min_n) & ~np.isnan(sd)
+            outside = kept & running[group] & (np.abs(value - mean[group]) > k * sd[group])
+            dropped = np.bincount(group, cnt * outside, count) > 0
+            if not dropped.any():
+                break
+            rounds += dropped
+            kept &= ~outside
+            active = dropped
+        n, mean, sd = stats(kept)
+        first = pd.DataFrame({"g": group}).drop_duplicates("g")
+        out = pdf.iloc[first.index][keys].reset_index(drop=True)
+        order = first["g"].to_numpy()
+        out["n"] = n[order].astype("int64")
+        out["mean"] = mean[order]
+        out["stddev"] = np.where(n[order] >= 2, sd[order], np.nan)
+        out["rounds"] = rounds[order].astype("int32")
+        return out
+
+    return trim
+
+
+def trimmed_baselines(values: DataFrame, keys: list[str], k: float = 3.0, min_n: int = 3,
+                      max_local_distinct: int = MAX_LOCAL_DISTINCT) -> DataFrame:
+    """Per group: mean and sample deviation after repeatedly dropping values more than
+    ``k`` deviations from the mean, until a pass drops nothing or fewer than
+    ``min_n`` values remain.  ``rounds`` counts the passes that dropped something.
+
+    Equal values of a group are counted first (map-side), so a group's size is
+    the number of its distinct values, however many rows it has.  Groups of up
+    to ``max_local_distinct`` distinct values are trimmed in one job: groups are
+    hashed into buckets and each bucket's groups are trimmed together with
+    vectorized numpy passes.  Larger groups go through distributed passes.
+    """
+    spark = values.sparkSession
+    counted = cut_lineage(values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")))
+    sizes = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
+    local_keys = sizes.filter(F.col("_distinct") <= F.lit(max_local_distinct)).select(*keys)
+    large_keys = sizes.filter(F.col("_distinct") > F.lit(max_local_distinct)).select(*keys)
+    local = counted.join(local_keys, keys, "left_semi")
+    buckets = max(spark.sparkContext.defaultParallelism, -(-counted.count() // ROWS_PER_BUCKET))
+    schema = T.StructType(
+        [counted.schema[c] for c in keys]
+        + [T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType()),
+           T.StructField("stddev", T.DoubleType()), T.StructField("rounds", T.IntegerType())]
+    )
+    trimmed = (
+        local.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        .groupBy("_bucket")
+        .applyInPandas(_trim_buckets(keys, k, min_n), schema)
+        .withColumn("stddev", F.when(~F.isnan("stddev"), F.col("stddev")))
+    )
+    large = counted.join(large_keys, keys, "left_semi")
+    if large.limit(1).count() == 0:
+        return trimmed
+    return trimmed.unionByName(_trim_in_passes(large, keys, k, min_n).select(*schema.fieldNames()))
