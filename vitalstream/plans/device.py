@@ -140,12 +140,8 @@ def top_alerting_patients(spark: SparkSession, folder: str, n: int = 10) -> Data
         .agg(F.count(F.lit(1)).alias("alerts"))
     )
     top = counts.orderBy(F.col("alerts").desc(), F.col("patient_id").asc()).limit(n)
-    names = (
-        table(spark, folder, tables.PATIENTS)
-        .join(F.broadcast(top.select("patient_id")), "patient_id", "left_semi")
-        .groupBy("patient_id")
-        .agg(F.min("patient_name").alias("patient_name"))
-    )
+    # Least non-null name per patient id: a grouped aggregate of the dimension, joined to the top n once.
+    names = table(spark, folder, tables.PATIENTS).groupBy("patient_id").agg(F.min("patient_name").alias("patient_name"))
     ranked = F.row_number().over(Window.orderBy(F.col("alerts").desc(), F.col("patient_id").asc()))
     return (
         F.broadcast(top).join(names, "patient_id", "left")

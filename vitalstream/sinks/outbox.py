@@ -21,26 +21,30 @@ from vitalstream.sinks.batches import BatchTable
 
 
 class FolderPublisher:
-    """Writes each partition's messages as one JSON-lines file into a folder visible to the executors.
+    """Writes each partition's messages as one JSON-lines file into a shared folder.
 
     It stands in for a notification service (SNS, e-mail, SMS) where none is
     reachable; a production publisher has the same ``publish``/``close`` methods.
+    The folder may be local or any file system Arrow reaches (``hdfs://``, ``s3://``).
     """
 
     def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-        os.makedirs(self.folder, exist_ok=True)
-        self.path = os.path.join(self.folder, f"sent-{uuid.uuid4().hex}.jsonl")
-        self.handle = None
+        from pyarrow import fs
+
+        uri = folder if "://" in folder else "file://" + os.path.abspath(folder[len("file:"):] if folder.startswith("file:") else folder)
+        self.fs, self.folder = fs.FileSystem.from_uri(uri)
+        self.fs.create_dir(self.folder, recursive=True)
+        self.path = f"{self.folder.rstrip('/')}/sent-{uuid.uuid4().hex}.jsonl"
+        self.stream = None
 
     def publish(self, key: str, message: str) -> None:
-        if self.handle is None:
-            self.handle = open(self.path, "a", encoding="utf-8")
-        self.handle.write(json.dumps({"key": key, "message": message}) + "\n")
+        if self.stream is None:
+            self.stream = self.fs.open_output_stream(self.path)
+        self.stream.write((json.dumps({"key": key, "message": message}) + "\n").encode("utf-8"))
 
     def close(self) -> None:
-        if self.handle is not None:
-            self.handle.close()
+        if self.stream is not None:
+            self.stream.close()
 
 
 def folder_publisher(folder: str) -> Callable[[], FolderPublisher]:
