@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstream import tables
-from vitalstream.functions.decode import READING_COLUMNS
 from vitalstream.functions.profiles import DEVICE
 from vitalstream.functions.text import metric_notification, range_label
 from vitalstream.functions.times import format_wall
@@ -153,5 +152,5 @@ __all__ = [
     "decode_device_messages", "device_message_rejects", "flag_breaches", "breaching_readings",
     "metric_alert_records", "enrich_alerts_first_match", "device_notification_text", "range_labels",
     "load_threshold_rules", "threshold_rule_rejects", "device_time_to_utc", "patient_latest_vitals", "late_message_report",
-    "dedupe_device_messages", "device_feed_quality", "top_alerting_patients", "READING_COLUMNS",
+    "dedupe_device_messages", "device_feed_quality", "top_alerting_patients",
 ]
