@@ -573,6 +573,44 @@ WHERE NOT (((rule_set = 'ward' AND metric IN ('heartBeat', 'systolicBP', 'diasto
 """
 
 
+# One patient row per id: the least (name, address), nulls first, as the first-match enrichment picks.
+_FIRST_MATCH = """
+first_match AS (
+  SELECT patient_id, patient_name, address FROM (
+    SELECT patient_id, patient_name, address,
+           row_number() OVER (PARTITION BY patient_id ORDER BY patient_name NULLS FIRST, address NULLS FIRST) AS rn
+    FROM patients WHERE patient_id IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
+ENRICH_ALERTS_FIRST_MATCH = f"""
+WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}, {_FIRST_MATCH.strip()}
+SELECT a.msg_partition, a.msg_offset, a.alert_metric, a.patient_id, f.patient_name, f.address
+FROM alerts a LEFT JOIN first_match f ON f.patient_id = a.patient_id
+"""
+
+_NOTIFICATION = """
+'Alert:' || chr(10) || 'Patient: ' || coalesce(f.patient_name, '') || ',' || chr(10)
+|| 'Address: ' || coalesce(f.address, '') || ',' || chr(10)
+|| a.alert_metric || ' is abnormal.' || chr(10)
+|| 'Current value: ' || CASE WHEN isnan(a.value) THEN 'NaN' ELSE printf('%.2f', round(a.value, 2)) END || chr(10)
+|| 'Must be in: (' || regexp_replace(CAST(a.normal_low_val AS VARCHAR), '\.0$', '') || ', '
+|| regexp_replace(CAST(a.normal_high_val AS VARCHAR), '\.0$', '') || ')'"""
+
+DEVICE_NOTIFICATION_TEXT = f"""
+WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}, {_FIRST_MATCH.strip()}
+SELECT a.msg_partition, a.msg_offset, a.alert_metric, {_NOTIFICATION} AS message
+FROM alerts a LEFT JOIN first_match f ON f.patient_id = a.patient_id
+"""
+
+ALERT_OUTBOX_DELIVERY = f"""
+WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}, {_FIRST_MATCH.strip()}
+SELECT CAST(a.msg_partition AS VARCHAR) || '-' || CAST(a.msg_offset AS VARCHAR) || '-' || CAST(a.rule_id AS VARCHAR) AS alert_id,
+       a.patient_id, {_NOTIFICATION} AS message
+FROM alerts a LEFT JOIN first_match f ON f.patient_id = a.patient_id
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
