@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalstream.operators.history import cut_lineage
+
 DEFAULT_CHUNK_SECONDS = 600
 
 
@@ -58,7 +60,8 @@ def episodes(df: DataFrame, keys: list[str], ts: str, gap_seconds: float, measur
     """
     prev = with_previous(df, keys, ts, chunk_seconds)
     gap = epoch_seconds(F.col(ts)) - epoch_seconds(F.col("_prev_ts"))
-    starts = prev.withColumn("_is_start", F.col("_prev_ts").isNull() | (gap > F.lit(float(gap_seconds))))
+    # Materialized once: both the in-chunk running max and the per-chunk summary read it.
+    starts = cut_lineage(prev.withColumn("_is_start", F.col("_prev_ts").isNull() | (gap > F.lit(float(gap_seconds)))))
     start_ts = F.when(F.col("_is_start"), F.col(ts))
     running = Window.partitionBy(*keys, "_chunk").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     local = starts.withColumn("_start_local", F.max(start_ts).over(running))
