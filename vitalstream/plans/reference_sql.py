@@ -594,8 +594,8 @@ _NOTIFICATION = """
 || 'Address: ' || coalesce(f.address, '') || ',' || chr(10)
 || a.alert_metric || ' is abnormal.' || chr(10)
 || 'Current value: ' || CASE WHEN isnan(a.value) THEN 'NaN' ELSE printf('%.2f', round(a.value, 2)) END || chr(10)
-|| 'Must be in: (' || regexp_replace(CAST(a.normal_low_val AS VARCHAR), '\.0$', '') || ', '
-|| regexp_replace(CAST(a.normal_high_val AS VARCHAR), '\.0$', '') || ')'"""
+|| 'Must be in: (' || regexp_replace(CAST(a.normal_low_val AS VARCHAR), '\\.0$', '') || ', '
+|| regexp_replace(CAST(a.normal_high_val AS VARCHAR), '\\.0$', '') || ')'"""
 
 DEVICE_NOTIFICATION_TEXT = f"""
 WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}, {_FIRST_MATCH.strip()}
