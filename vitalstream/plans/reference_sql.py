@@ -14,12 +14,16 @@ _T = "TIMESTAMPTZ '2024-03-11 00:00:00+00'"
 
 # Device messages decoded: JSON value types decide which fields survive.
 _DECODED = """
-src AS (
+valid AS (
   SELECT msg_partition, msg_offset, broker_ts, value,
-         CASE WHEN value IS NOT NULL AND json_valid(decode(value))
-                   AND json_type(decode(value)::JSON) = 'OBJECT' THEN decode(value)::JSON END AS j
+         CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value) END AS txt
   FROM device_messages
 ),
+src AS (
+  SELECT msg_partition, msg_offset, broker_ts, value,
+         CASE WHEN json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS j
+  FROM valid
+),
 dec AS (
   SELECT msg_partition, msg_offset, broker_ts, value, j,
     CASE WHEN json_type(j, '$."Patient ID"') IN ('BIGINT', 'UBIGINT')
@@ -522,8 +526,9 @@ WHERE value IS NULL OR prev_ts IS NULL OR prev_ts < broker_ts - INTERVAL 10 MINU
 
 _FEATURES = """
 feat AS (
-  SELECT line_no, line::JSON AS j FROM address_lines
-  WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+  SELECT line_no, j FROM (
+    SELECT line_no, CASE WHEN json_valid(line) THEN line END::JSON AS j FROM address_lines
+  ) WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
 )"""
 
 PARSE_ADDRESS_FEATURES = f"""
@@ -611,6 +616,12 @@ FROM alerts a LEFT JOIN first_match f ON f.patient_id = a.patient_id
 """
 
 
+UNPARSABLE_ADDRESS_LINES = """
+SELECT line_no, line FROM address_lines
+WHERE NOT coalesce(CASE WHEN json_valid(line) THEN json_type(CASE WHEN json_valid(line) THEN line END::JSON) = 'OBJECT' END, false)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
