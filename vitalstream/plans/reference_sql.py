@@ -622,6 +622,21 @@ WHERE NOT coalesce(CASE WHEN json_valid(line) THEN json_type(CASE WHEN json_vali
 """
 
 
+ENCODE_VITALS_JSON = f"""
+WITH {_WARD}
+SELECT file_name, line_no,
+       '{{' || concat_ws(',', CASE WHEN patient_id IS NOT NULL THEN '"patientId":' || CAST(patient_id AS VARCHAR) END,
+                      CASE WHEN heart_rate IS NOT NULL THEN '"heartBeat":' || CAST(heart_rate AS VARCHAR) END,
+                      CASE WHEN systolic_bp IS NOT NULL THEN '"systolicBP":' || CAST(systolic_bp AS VARCHAR) END,
+                      CASE WHEN diastolic_bp IS NOT NULL THEN '"diastolicBP":' || CAST(diastolic_bp AS VARCHAR) END,
+                      CASE WHEN temperature IS NOT NULL THEN '"temperature":' || CAST(temperature AS VARCHAR) END,
+                      CASE WHEN respiration_rate IS NOT NULL THEN '"respirationRate":' || CAST(respiration_rate AS VARCHAR) END,
+                      CASE WHEN spo2 IS NOT NULL THEN '"spO2":' || CAST(spo2 AS VARCHAR) END,
+                      '"timestamp":"2024-03-11T00:00:00.000Z"') || '}}' AS value
+FROM readings
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
