@@ -213,3 +213,15 @@ def test_alert_path_has_no_shuffle_and_no_python(spark, thresholds):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_device_text_survives_a_daylight_saving_session(spark):
+    """Printing at the fixed device offset ignores the session zone, even inside its DST gap."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("2024-03-10 02:08:11",), ("2024-03-10 02:59:59",)], "t string")
+        back = [r.b for r in df.select(format_wall(parse_device_time(F.col("t"))).alias("b")).collect()]
+        assert back == ["2024-03-10 02:08:11", "2024-03-10 02:59:59"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

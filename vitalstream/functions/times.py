@@ -38,9 +38,33 @@ def wall_time(instant: Column, offset_seconds: int = DEVICE_OFFSET_SECONDS) -> C
     return midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), within / F.lit(1_000_000))
 
 
+def wall_text(instant: Column, offset_seconds: int = DEVICE_OFFSET_SECONDS, millis: bool = False,
+              separator: str = " ") -> Column:
+    """An instant printed as ``yyyy-MM-dd HH:mm:ss[.SSS]`` at a fixed offset.
+
+    Built from epoch arithmetic: ``date_format`` would read a wall time in the
+    session zone, which shifts times inside a daylight-saving gap.
+    """
+    micros = F.unix_micros(instant) + F.lit(offset_seconds * 1_000_000)
+    day = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    within = micros - day * F.lit(_MICROS_PER_DAY)
+    seconds = F.floor(within / F.lit(1_000_000))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    parts = [
+        F.date_from_unix_date(day.cast("int")).cast("string"), F.lit(separator),
+        two(F.floor(seconds / 3600)), F.lit(":"), two(F.floor(seconds / 60) % 60), F.lit(":"), two(seconds % 60),
+    ]
+    if millis:
+        parts += [F.lit("."), F.lpad(F.floor((within % F.lit(1_000_000)) / 1000).cast("string"), 3, "0")]
+    return F.concat(*parts)
+
+
 def format_wall(instant: Column, offset_seconds: int = DEVICE_OFFSET_SECONDS) -> Column:
     """An instant printed as ``yyyy-MM-dd HH:mm:ss`` at a fixed offset."""
-    return F.date_format(wall_time(instant, offset_seconds), DEVICE_TEXT_FORMAT)
+    return wall_text(instant, offset_seconds)
 
 
 def utc_date(instant: Column) -> Column:
