@@ -16,7 +16,7 @@ def lowered(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-@pytest.mark.parametrize("width", [1, 2, 5])
+@pytest.mark.parametrize("width", [1, 2, 5, 12])
 @pytest.mark.parametrize("block", [16, hashing.BLOCK])
 def test_equal_shingles_have_equal_hashes_and_others_do_not(monkeypatch, width, block):
     monkeypatch.setattr(hashing, "BLOCK", block)

@@ -92,9 +92,15 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` words from each word on; the last ``width - 1`` entries lack words and mean nothing."""
+    n = len(hashes)
+    if width > 8:  # as differences of running sums, which cost the same for any width
+        up, down = (_UP, _DOWN) if n <= BLOCK else (_powers(_BASE, n), _powers(_INVERSE, n))
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(hashes * up[:n], out=sums[1:])
+        return mix((sums[np.minimum(np.arange(n) + width, n)] - sums[:-1]) * down[:n])
     out = hashes * _PLACE[0]
     for j in range(1, width):
-        out[:len(out) - j] += hashes[j:] * _PLACE[j % len(_PLACE)] * np.uint64(2 * (j // len(_PLACE)) + 1)
+        out[:max(n - j, 0)] += hashes[j:] * _PLACE[j]
     return mix(out)
 
 
