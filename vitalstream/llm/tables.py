@@ -54,8 +54,7 @@ def groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
             change[1:] |= np.asarray(pc.not_equal(column[1:], column[:-1]))
         cuts = [0, *np.flatnonzero(change).tolist(), batch.num_rows]
         for low, high in zip(cuts[:-1], cuts[1:]):
-            key = tuple(c[low].as_py() for c in columns) if low == 0 else None
-            if held and key != last:
+            if held and (low or tuple(c[0].as_py() for c in columns) != last):
                 yield pa.concat_tables(held)
                 held = []
             held.append(table.slice(low, high - low))
