@@ -9,9 +9,10 @@ Two rules keep the work near the size of the input without losing a link:
 * A document is listed only under its rarest retained values, just so many that
   two similar documents must share one of them.
 * Documents of one list are compared inside blocks rather than as pairs of rows.
-  Every document joins the family of the first document of its lists; a family is
-  cut into blocks of bounded size, each pair of blocks meets in one task, and what
-  leaves the task is at most one link per document.
+  Every document joins the family of the first document of its lists, in each of three
+  random orders; a family is cut into blocks of bounded size, each pair of blocks meets
+  in one task, and what leaves the task is at most one link per document.  The few
+  pairs of one list that share no family are joined as rows.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ SKETCH = 32
 # of about 1e-9, when a sketch does not hold the whole set.
 SHARED = 10
 BLOCK_DOCUMENTS = 512
+ORDERS = 3
 LAST = np.iinfo(np.int64).max
 
 
@@ -59,21 +61,27 @@ def distinct(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, key_a, key_b, sketch); equal sets have equal keys."""
+    """(doc_id, n_shingles, key_a, key_b, sketch, marks); equal sets have equal keys.
+
+    ``marks`` are 256 bits as four numbers, one bit set for each retained value.
+    """
 
     def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, keys, kept = [], [], []
+        sizes, keys, kept, marks = [], [], [], []
         for values in distinct(batch.column(1), width):
             one = hashing.mix(values.view(np.uint64))
             keys.append((one.sum(), hashing.mix(one).sum()))
             sizes.append(len(values))
             kept.append(values[:SKETCH])
+            bits = np.zeros(256, bool)
+            bits[kept[-1] & 255] = True
+            marks.append(np.packbits(bits).view(np.int64))
         keys = np.array(keys, np.uint64).view(np.int64)
         offsets = np.concatenate([[0], np.cumsum(np.minimum(sizes, SKETCH))])
-        columns = [batch.column(0), pa.array(sizes, pa.int64()), keys[:, 0].copy(), keys[:, 1].copy(), lists(np.concatenate(kept), offsets)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "n_shingles", "key_a", "key_b", "sketch"])
+        columns = [batch.column(0), pa.array(sizes, pa.int64()), keys[:, 0].copy(), keys[:, 1].copy(), lists(np.concatenate(kept), offsets), lists(np.concatenate(marks), np.arange(len(marks) + 1) * 4)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "n_shingles", "key_a", "key_b", "sketch", "marks"])
 
-    schema = "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, sketch array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, sketch array<bigint>, marks array<bigint>"
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), sketch, schema)
 
 
@@ -101,34 +109,58 @@ def postings(seen: DataFrame, percent: int) -> DataFrame:
     ).select("e.value", "doc_id", "n_shingles")
 
 
-def families(listed: DataFrame) -> DataFrame:
-    """Adds to each posting ``head``, the first document of its list, and ``family``, the first head of its document."""
-    first = F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))
-    heads = stored(listed.groupBy("value").agg(first.alias("head"), F.count("*").alias("n")).where("n > 1").drop("n"), "list-heads")
+def families(listed: DataFrame, single: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The family of each listed document in every order, and the postings with the first document of their list.
+
+    The first table is (doc_id, n_shingles, families, marks), the second (value, doc_id,
+    head), ``head`` in the first order.
+    """
+    first = [F.min(F.struct(F.xxhash64(F.lit(i), "doc_id"), "doc_id")).alias(f"head_{i}") for i in range(ORDERS)]
+    heads = stored(listed.groupBy("value").agg(*first, F.count("*").alias("n")).where("n > 1").drop("n"), "list-heads")
     headed = stored(listed.join(heads, "value"), "headed-lists")
-    family = stored(headed.groupBy("doc_id").agg(F.min("head").alias("family")), "families")
-    return headed.join(family, "doc_id").select("value", "doc_id", "n_shingles", F.col("head.doc_id").alias("head"), F.col("family.doc_id").alias("family"))
+    least = headed.groupBy("doc_id").agg(F.array(*(F.min(f"head_{i}")["doc_id"] for i in range(ORDERS))).alias("families"))
+    own = stored(least.join(single.select("doc_id", "n_shingles", "marks"), "doc_id"), "families")
+    return own, headed.select("value", "doc_id", F.col("head_0.doc_id").alias("head"))
 
 
-def pairs_between_families(listed: DataFrame, percent: int) -> DataFrame:
-    """(a, b): documents of one list but of different families, alike in size.
+def pairs_between_families(own: DataFrame, listed: DataFrame, percent: int) -> DataFrame:
+    """(a, b): documents of one list that share no family, are alike in size and may share enough retained values.
 
     The documents whose family is that of the list's head need no pairing with one
-    another, so the join goes from the others to all.
+    another, so the join goes from the others to all.  Shared values set shared marks,
+    except where two values of a document fall on one mark.
     """
-    a = listed.where("family <> head").select("value", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n_shingles", "family")))
-    b = listed.select("value", "head", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "family")))
-    apart = F.expr("family_a <> family_b and (family_b = head or doc_id_a < doc_id_b)")
-    found = a.join(b, "value").where(apart & similar_sizes("n_shingles_a", "n_shingles_b", percent))
+    marked = F.expr("bit_count(marks[0]) + bit_count(marks[1]) + bit_count(marks[2]) + bit_count(marks[3])")
+    needed, doubled = least_shared(F.col("n_shingles"), percent), F.least("n_shingles", F.lit(SKETCH)) - marked
+    columns = ["doc_id", "n_shingles", "needed", "doubled", *(f"family_{i}" for i in range(ORDERS)), *(f"mark_{i}" for i in range(4))]
+    flat = own.withColumn("needed", needed).withColumn("doubled", doubled.cast("int")).select(
+        "*", *(F.col("families")[i].alias(f"family_{i}") for i in range(ORDERS)), *(F.col("marks")[i].alias(f"mark_{i}") for i in range(4)))
+    rows = stored(listed.join(flat.select(columns), "doc_id"), "lists-by-family")
+    a = rows.where("family_0 <> head").select("value", *(F.col(c).alias(f"{c}_a") for c in columns))
+    b = rows.select("value", "head", *(F.col(c).alias(f"{c}_b") for c in columns))
+    apart = " and ".join(f"family_{i}_a <> family_{i}_b" for i in range(ORDERS)) + " and (family_0_b = head or doc_id_a < doc_id_b)"
+    common = " + ".join(f"bit_count(mark_{i}_a & mark_{i}_b)" for i in range(4))
+    enough = f"{common} >= greatest(needed_a, needed_b) - least(doubled_a, doubled_b)"
+    found = a.join(b, "value").where(F.expr(apart) & similar_sizes("n_shingles_a", "n_shingles_b", percent) & F.expr(enough))
     return found.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
-def in_blocks(members: DataFrame) -> DataFrame:
-    """Repeats each row of (family, doc_id, ...) for every pair of blocks of its family that holds it."""
-    large = stored(members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks")).where("blocks > 1"), "large-families")
+def members(own: DataFrame) -> DataFrame:
+    """(level, family, earlier, doc_id): a row for each order.
+
+    ``earlier`` holds the document's families in the orders before: two documents that
+    share one of those are compared there.
+    """
+    earlier = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 2)), lambda i: F.when(i < F.col("level"), F.get("families", i)).otherwise(F.col("doc_id")))
+    return own.select("doc_id", "families", F.posexplode("families").alias("level", "family")).select("level", "family", earlier.alias("earlier"), "doc_id")
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Repeats each row of (level, family, doc_id, ...) for every pair of blocks of its family that holds it."""
+    large = stored(rows.groupBy("level", "family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks")).where("blocks > 1"), "large-families")
     block = F.expr("cast(pmod(xxhash64(doc_id, 1), blocks) as int)")
     others = F.expr("filter(sequence(0, blocks - 1), x -> x <> block)")
-    dealt = members.join(large, "family", "left").withColumn("block", F.coalesce(block, F.lit(0)))
+    dealt = rows.join(large, ["level", "family"], "left").withColumn("block", F.coalesce(block, F.lit(0)))
     other = F.explode(F.when(F.col("blocks") > 1, others).otherwise(F.array(F.lit(0))))
     return dealt.withColumn("other", other).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "block", "other")
 
@@ -157,8 +189,11 @@ def overlaps(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return shared
 
 
-def maybe_similar(values: np.ndarray, first: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Rows whose similarity to another row, estimated on the union of both sketches, may reach the threshold."""
+def maybe_similar(values: np.ndarray, first: np.ndarray, sizes: np.ndarray, earlier: np.ndarray, percent: int) -> np.ndarray:
+    """Rows whose similarity to another row, estimated on the union of both sketches, may reach the threshold.
+
+    Rows that agree in a column of ``earlier`` are not compared.
+    """
     shared, n = overlaps(values, first), len(sizes)
     last = np.where(sizes > SKETCH, values[first[1:] - 1], LAST)
     below = np.empty((n, n), np.int64)  # values of row i up to the last one of row j
@@ -170,6 +205,8 @@ def maybe_similar(values: np.ndarray, first: np.ndarray, sizes: np.ndarray, perc
     slack = np.where(whole, 1e-9, 7 * np.sqrt(union * t * (1 - t)))
     alike = (shared >= union * t - slack) & (np.minimum(sizes[:, None], sizes) * 100 >= np.maximum(sizes[:, None], sizes) * percent)
     np.fill_diagonal(alike, False)
+    for families in earlier.T:
+        alike &= families[:, None] != families
     return alike.any(axis=1)
 
 
@@ -186,27 +223,28 @@ def linked(values: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
         label = new
 
 
-BLOCK_KEY = ["family", "low", "high"]
+BLOCK_KEY = ["level", "family", "low", "high"]
 
 
-def by_block(members: DataFrame) -> DataFrame:
-    return in_blocks(members).repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY, "doc_id")
+def by_block(rows: DataFrame) -> DataFrame:
+    return in_blocks(rows).repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY, "doc_id")
 
 
-def estimated(members: DataFrame, percent: int) -> DataFrame:
-    """(family, doc_id) of the documents that may have a similar one in their family."""
+def estimated(rows: DataFrame, percent: int) -> DataFrame:
+    """(level, family, doc_id) of the documents that may have a similar one in their family."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, BLOCK_KEY):
             if len(group) > 1:
                 values, first = ragged(group["sketch"])
-                kept = maybe_similar(values, first, np.asarray(group["n_shingles"]), percent)
-                yield from group.select(["family", "doc_id"]).filter(pa.array(kept)).to_batches()
+                earlier = ragged(group["earlier"])[0].reshape(len(group), -1)
+                kept = maybe_similar(values, first, np.asarray(group["n_shingles"]), earlier, percent)
+                yield from group.select(["level", "family", "doc_id"]).filter(pa.array(kept)).to_batches()
 
-    return by_block(members).mapInArrow(run, "family bigint, doc_id bigint").distinct()
+    return by_block(rows).mapInArrow(run, "level int, family bigint, doc_id bigint").distinct()
 
 
-def links_in_families(members: DataFrame, percent: int) -> DataFrame:
+def links_in_families(rows: DataFrame, percent: int) -> DataFrame:
     """(a, b): each document and the first one that similar documents of its block lead to."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +254,7 @@ def links_in_families(members: DataFrame, percent: int) -> DataFrame:
                 to = ids[linked(*ragged(group["shingles"]), percent)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[to != ids]), pa.array(to[to != ids])], ["a", "b"])
 
-    return by_block(members).mapInArrow(run, "a bigint, b bigint")
+    return by_block(rows).mapInArrow(run, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -235,26 +273,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     filled = seen.where("n_shingles > 0 and doc_id is not null")
     equal = stored(filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"), "equal-sets")
     twins = stored(filled.select("doc_id", "key_a", "key_b").join(equal, ["key_a", "key_b"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"), "equal-links")
-    single = filled.join(twins.select(F.col("a").alias("doc_id")), "doc_id", "left_anti").select("doc_id", "n_shingles", "sketch")
+    single = filled.join(twins.select(F.col("a").alias("doc_id")), "doc_id", "left_anti").select("doc_id", "n_shingles", "sketch", "marks")
 
-    listed = stored(families(stored(postings(single, percent), "lists")), "families-lists")
-    between = pairs_between_families(listed, percent)
+    own, listed = families(stored(postings(single, percent), "lists"), single)
+    between = pairs_between_families(own, listed, percent)
     sketch = single.select("doc_id", "n_shingles", "sketch")
     for side in "ab":
         between = between.join(sketch.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
     enough = F.size(F.array_intersect("sketch_a", "sketch_b")) >= F.greatest(least_shared(F.col("n_a"), percent), least_shared(F.col("n_b"), percent))
     between = stored(between.where(enough).select("a", "b"), "pairs")
-    members = listed.select("family", "doc_id").distinct().join(sketch, "doc_id")
-    members = stored(estimated(members, percent), "members")
+    alike = stored(estimated(members(own).join(sketch, "doc_id"), percent), "members")
 
-    wanted = members.select("doc_id").unionByName(between.select(F.explode(F.array("a", "b")).alias("doc_id"))).distinct()
+    wanted = alike.select("doc_id").unionByName(between.select(F.explode(F.array("a", "b")).alias("doc_id"))).distinct()
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), width), "shingle-sets")
     near = between
     for side in "ab":
         near = near.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     near = near.withColumn("both", F.size(F.array_intersect("set_a", "set_b"))).where(
         F.expr(f"both * 100 >= (size(set_a) + size(set_b) - both) * {percent}")).select("a", "b")
-    links = twins.unionByName(near).unionByName(links_in_families(members.join(sets, "doc_id"), percent))
+    links = twins.unionByName(near).unionByName(links_in_families(alike.join(sets, "doc_id"), percent))
     found = components(links)
 
     component = F.coalesce("component", "doc_id")
