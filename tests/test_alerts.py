@@ -225,3 +225,14 @@ def test_device_text_survives_a_daylight_saving_session(spark):
         assert back == ["2024-03-10 02:08:11", "2024-03-10 02:59:59"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("text, reason", [
+    ('{"Patient ID": 1}', None), ('{"Patient ID": 1} \n', None), ('{"Patient ID": 1, "Firmware": "}x"}', None),
+    ('{"Patient ID": 1, "Temperature": NaN}', None), ('{"Patient ID": 1} x', "corrupt"), ('{"Patient ID": 1}{"Patient ID": 2}', "corrupt"),
+    ('{"Patient ID": 1},{"Patient ID": 2}', "corrupt"),
+])
+def test_text_after_a_json_object_is_corrupt(spark, text, reason):
+    messages = spark.createDataFrame([(0, 0, text.encode())], "msg_partition int, msg_offset long, value binary")
+    assert classify_messages(messages).first().reason == reason
+    assert decode_messages(messages).first().patient_id == (None if reason else 1)

@@ -51,8 +51,19 @@ REASON_NO_ID = "no_id"
 REASON_TYPE = "type"
 
 
+def single_json_value(text: Column) -> Column:
+    """``text``, or null where other text or a second value follows a JSON object.
+
+    The parser stops at the end of the first object.  As the only element of an array
+    the text must be one value; that parse is needed only where something follows a
+    closing brace.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return F.when(~text.rlike(r"\}\s*[^\s]") | alone, text)
+
+
 def _payload(value: Column) -> Column:
-    return value.cast("string")
+    return single_json_value(value.cast("string"))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_partition", "msg_offset"),

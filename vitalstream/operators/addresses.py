@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalstream.functions.decode import single_json_value
 from vitalstream.functions.text import one_line_address
 
 CORRUPT_FIELD = "_corrupt_record"
@@ -23,7 +24,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     parsed = lines.select(
         "line_no", "line",
         F.inline(F.array(F.struct(
-            F.from_json("line", FEATURE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD}).alias("f")))),
+            F.from_json(single_json_value(F.col("line")), FEATURE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD}).alias("f")))),
     )
     ok = F.col("f").isNotNull() & F.col(f"f.{CORRUPT_FIELD}").isNull()
     return parsed.withColumn("_ok", ok)

@@ -128,9 +128,14 @@ def pair_readings_rules(spark: SparkSession, folder: str) -> DataFrame:
                         "normal_low_val", "normal_high_val")
 
 
-def _history_breaches(spark: SparkSession, folder: str) -> DataFrame:
-    """Historical reading-rule pairs with non-null value, with breach direction and distance."""
-    pairs = A.pair_with_rules(_readings(spark, folder), device_rules(spark, folder), DEVICE, ["patient_id", "date_time"])
+def _history_breaches(spark: SparkSession, folder: str, once: bool = False) -> DataFrame:
+    """Historical reading-rule pairs with non-null value, with breach direction and distance.
+
+    With ``once``, a row that was loaded twice counts once.
+    """
+    readings = _readings(spark, folder)
+    readings = readings.dropDuplicates() if once else readings
+    pairs = A.pair_with_rules(readings, device_rules(spark, folder), DEVICE, ["patient_id", "date_time"])
     pairs = pairs.filter(F.col("value").isNotNull())
     low = F.coalesce(F.col("value") < F.col("normal_low_val"), F.lit(False))
     high = F.coalesce(F.col("value") > F.col("normal_high_val"), F.lit(False))
@@ -154,10 +159,9 @@ def breach_rate_by_metric_hour(spark: SparkSession, folder: str) -> DataFrame:
 def breach_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Per patient and metric, runs of breaching readings at most 120 s apart, with their peak distance."""
     rows = (
-        _history_breaches(spark, folder)
+        _history_breaches(spark, folder, once=True)
         .filter(F.col("patient_id").isNotNull() & (F.col("is_low") | F.col("is_high")))
         .select("patient_id", "metric", "date_time", "value", "distance")
-        .dropDuplicates(["patient_id", "metric", "date_time", "value"])
     )
     out = episodes(rows, ["patient_id", "metric"], "date_time", EPISODE_GAP_SECONDS, {"peak": F.max("distance")})
     return out.select("patient_id", "metric", "episode_start", "episode_end", "readings", "peak")

@@ -393,10 +393,13 @@ FROM night_pairs WHERE value IS NOT NULL
 GROUP BY ALL
 """
 
+# A reading that was loaded twice counts once.
+_DISTINCT_NIGHT_PAIRS = _NIGHT_PAIRS.replace("FROM night_readings n", "FROM (SELECT DISTINCT * FROM night_readings) n")
+
 BREACH_EPISODES = f"""
-WITH {_DEVICE_RULES}, {_NIGHT_PAIRS},
+WITH {_DEVICE_RULES}, {_DISTINCT_NIGHT_PAIRS},
 b AS (
-  SELECT DISTINCT patient_id, label AS metric, date_time, value,
+  SELECT patient_id, label AS metric, date_time, value,
          CASE WHEN value < normal_low_val THEN normal_low_val - value ELSE value - normal_high_val END AS distance
   FROM night_pairs
   WHERE patient_id IS NOT NULL AND (value < normal_low_val OR value > normal_high_val)

@@ -8,9 +8,10 @@ returns what its sinks hold after the stream is drained.
 
 from __future__ import annotations
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalstream import tables
 from vitalstream.functions.decode import decode_messages
@@ -39,8 +40,10 @@ ALERT_LOG_COLUMNS = ["msg_partition", "msg_offset", "patient_id", "alert_metric"
 
 
 def device_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    return read_folder_topic(spark, folder, glob=f"{tables.DEVICE_MESSAGES}.parquet",
-                             max_files_per_trigger=files_per_trigger)
+    # A pattern, since a plain path to one file is not accepted as a stream; it matches the
+    # table as one file and as a folder of part files.
+    path = f"{folder.rstrip('/')}/{tables.DEVICE_MESSAGES}.parque[t]"
+    return read_folder_topic(spark, path, max_files_per_trigger=files_per_trigger)
 
 
 def _monitor(spark: SparkSession, folder: str, out: MonitorTables, **kwargs) -> DeviceMonitor:
@@ -50,7 +53,10 @@ def _monitor(spark: SparkSession, folder: str, out: MonitorTables, **kwargs) ->
 
 def _run(spark: SparkSession, folder: str, label: str, **kwargs) -> MonitorTables:
     out = MonitorTables(new_work_dir(spark, label))
-    run_monitor(device_stream(spark, folder), _monitor(spark, folder, out, **kwargs))
+    monitor = _monitor(spark, folder, out, **kwargs)
+    query = run_monitor(device_stream(spark, folder), monitor)
+    if not any(p.numInputRows for p in query.recentProgress):  # an empty topic gives tables without rows
+        monitor(table(spark, folder, tables.DEVICE_MESSAGES).limit(0), 0)
     return out
 
 
@@ -78,8 +84,9 @@ def device_monitor_restart(spark: SparkSession, folder: str, fail_after: str = "
     out = MonitorTables(new_work_dir(spark, "device-restart"))
     try:
         run_monitor(device_stream(spark, folder), _monitor(spark, folder, out, after_sink=_FailOnce(fail_after, 0)))
-    except (StreamingQueryException, RuntimeError):
-        pass
+    except (StreamingQueryException, RuntimeError) as error:
+        if "stopped after sink" not in str(error):
+            raise
     run_monitor(device_stream(spark, folder), _monitor(spark, folder, out))
     return out["alert_log"].read(spark).select(*ALERT_LOG_COLUMNS)
 
@@ -131,10 +138,20 @@ def warehouse_insert_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "warehouse-stream")
     wh = warehouse_tables(root)
     inserter = WarehouseInserter(device_rules(spark, folder), wh, detected_at())
-    drain(device_stream(spark, folder).writeStream.foreachBatch(inserter), f"{root}/_checkpoint")
+    query = drain(device_stream(spark, folder).writeStream.foreachBatch(inserter), f"{root}/_checkpoint")
+    if not any(p.numInputRows for p in query.recentProgress):
+        inserter(table(spark, folder, tables.DEVICE_MESSAGES).limit(0), 0)
     return wh["alerts"].read(spark).drop("batch_id")
 
 
+def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a file sink has stored; a sink that never got a batch has no folder and no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _decoded_stream(spark: SparkSession, folder: str) -> DataFrame:
     return decode_messages(device_stream(spark, folder), keep=(*DEVICE_KEY, "broker_ts"))
 
@@ -147,15 +164,15 @@ def continuous_device_alerts(spark: SparkSession, folder: str) -> DataFrame:
                            broadcast_rules=False).drop("rule_id")
     writer = alerts.writeStream.format("parquet").option("path", f"{root}/alerts")
     stop_when_idle(run_continuously(writer, f"{root}/_checkpoint", interval="1 second"))
-    return spark.read.parquet(f"{root}/alerts").select(*ALERT_LOG_COLUMNS)
+    return stored_rows(spark, f"{root}/alerts", alerts.schema).select(*ALERT_LOG_COLUMNS)
 
 
 def windowed_vitals_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute per-patient aggregates by device time, with a watermark on device time."""
     root = new_work_dir(spark, "windowed-vitals")
-    out = BatchTable(f"{root}/windows")
-    stateful.drain_updates(stateful.windowed_vitals(_decoded_stream(spark, folder), WINDOW_LATENESS), out,
-                           f"{root}/_checkpoint")
+    windows = stateful.windowed_vitals(_decoded_stream(spark, folder), WINDOW_LATENESS)
+    out = BatchTable(f"{root}/windows", schema=windows.schema)
+    stateful.drain_updates(windows, out, f"{root}/_checkpoint")
     return stateful.latest_rows(spark, out, ["patient_id", "window_start"])
 
 
@@ -165,8 +182,9 @@ def running_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     rules = bounded_broadcast(device_rules(spark, folder))
     alerts = alert_records(_decoded_stream(spark, folder), rules, DEVICE, [*DEVICE_KEY, "patient_id", "date_time"],
                            detected_at(), broadcast_rules=False)
-    out = BatchTable(f"{root}/counts")
-    stateful.drain_updates(stateful.running_counts(alerts), out, f"{root}/_checkpoint")
+    counts = stateful.running_counts(alerts)
+    out = BatchTable(f"{root}/counts", schema=counts.schema)
+    stateful.drain_updates(counts, out, f"{root}/_checkpoint")
     return stateful.latest_rows(spark, out, ["patient_id", "alert_metric"])
 
 
@@ -176,4 +194,4 @@ def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     kept = stateful.drop_retries(device_stream(spark, folder))
     writer = kept.writeStream.format("parquet").option("path", f"{root}/kept")
     drain(writer, f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/kept").select("msg_partition", "msg_offset", "broker_ts")
+    return stored_rows(spark, f"{root}/kept", kept.schema).select("msg_partition", "msg_offset", "broker_ts")

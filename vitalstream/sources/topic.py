@@ -27,10 +27,14 @@ RECORD_SCHEMA = T.StructType([
 RECORD_WITH_HEADERS = T.StructType(list(RECORD_SCHEMA.fields) + [T.StructField("headers", HEADER_TYPE)])
 
 
+# Spark skips files that are this much older than the newest; its default is a week.
+ANY_AGE = "36500d"
+
+
 def read_folder_topic(spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None,
                       schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
-    """A topic folder as a stream, from its first file; ``max_files_per_trigger`` bounds each micro-batch."""
-    reader = spark.readStream.schema(schema)
+    """A topic folder as a stream, from its first file, files of any age; ``max_files_per_trigger`` bounds each micro-batch."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
 from vitalstream.functions.decode import READING_COLUMNS, classify_messages
@@ -145,10 +146,10 @@ class DeviceMonitor:
             decoded.unpersist()
 
 
-def run_monitor(stream: DataFrame, monitor: DeviceMonitor) -> None:
+def run_monitor(stream: DataFrame, monitor: DeviceMonitor) -> StreamingQuery:
     """Drains the message stream through the monitor, resuming from its checkpoint."""
     try:
-        drain(stream.writeStream.foreachBatch(monitor), monitor.tables.checkpoint)
+        return drain(stream.writeStream.foreachBatch(monitor), monitor.tables.checkpoint)
     finally:
         monitor.close()
 

@@ -10,12 +10,22 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+class LateRowsDropped(RuntimeError):
+    """Some input rows are missing from a stream's result."""
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Processes everything available now, in bounded micro-batches, then stops; raises on failure."""
+    """Processes everything available now, in bounded micro-batches, then stops.
+
+    Raises on failure, and also when rows came so late that the watermark dropped them.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    dropped = sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
+    if dropped:
+        raise LateRowsDropped(f"{dropped} rows were later than the watermark allows; raise the lateness and start anew")
     return query
 
 
