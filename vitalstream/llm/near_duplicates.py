@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.llm import hashing
 from vitalstream.llm.components import components
-from vitalstream.llm.tables import groups, lists, map_batches, ragged, stored
+from vitalstream.llm.tables import IdFilter, groups, lists, map_batches, ragged, stored
 
 SKETCH = 32
 # Fewest retained values that two documents at the threshold of 0.8 share, but for a chance
@@ -37,11 +37,12 @@ ORDERS = 3
 LAST = np.iinfo(np.int64).max
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, shingles): the sorted distinct shingle hashes of each text."""
+def shingle_sets(docs: DataFrame, width: int, wanted: IdFilter) -> DataFrame:
+    """(doc_id, shingles): the sorted distinct shingle hashes of each text whose id passes ``wanted``."""
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, sizes = [], []
+        batch = batch.filter(wanted(batch.column(0)))
+        found, sizes = [np.zeros(0, np.int64)], []
         for values in distinct(batch.column(1), width):
             found.append(values)
             sizes.append(len(values))
@@ -227,7 +228,7 @@ BLOCK_KEY = ["level", "family", "low", "high"]
 
 
 def by_block(rows: DataFrame) -> DataFrame:
-    return in_blocks(rows).repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY, "doc_id")
+    return rows.repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY, "doc_id")
 
 
 def estimated(rows: DataFrame, percent: int) -> DataFrame:
@@ -241,11 +242,11 @@ def estimated(rows: DataFrame, percent: int) -> DataFrame:
                 kept = maybe_similar(values, first, np.asarray(group["n_shingles"]), earlier, percent)
                 yield from group.select(["level", "family", "doc_id"]).filter(pa.array(kept)).to_batches()
 
-    return by_block(rows).mapInArrow(run, "level int, family bigint, doc_id bigint").distinct()
+    return by_block(in_blocks(rows)).mapInArrow(run, "level int, family bigint, doc_id bigint").distinct()
 
 
-def links_in_families(rows: DataFrame, percent: int) -> DataFrame:
-    """(a, b): each document and the first one that similar documents of its block lead to."""
+def links(rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b): each document of a block and the first one that similar documents of the block lead to."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, BLOCK_KEY):
@@ -284,15 +285,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     between = stored(between.where(enough).select("a", "b"), "pairs")
     alike = stored(estimated(members(own).join(sketch, "doc_id"), percent), "members")
 
-    wanted = alike.select("doc_id").unionByName(between.select(F.explode(F.array("a", "b")).alias("doc_id"))).distinct()
-    sets = stored(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), width), "shingle-sets")
-    near = between
-    for side in "ab":
-        near = near.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    near = near.withColumn("both", F.size(F.array_intersect("set_a", "set_b"))).where(
-        F.expr(f"both * 100 >= (size(set_a) + size(set_b) - both) * {percent}")).select("a", "b")
-    links = twins.unionByName(near).unionByName(links_in_families(alike.join(sets, "doc_id"), percent))
-    found = components(links)
+    # Pairs are blocks of two.
+    pairs = between.select(F.lit(ORDERS).alias("level"), F.col("a").alias("family"), F.explode(F.array("a", "b")).alias("doc_id"), F.col("b").alias("low"), F.lit(0).alias("high"))
+    blocks = stored(in_blocks(alike).unionByName(pairs), "blocks")
+    sets = stored(shingle_sets(docs, width, IdFilter(blocks.select("doc_id"))), "shingle-sets")
+    found = components(twins.unionByName(links(blocks.join(sets, "doc_id"), percent)))
 
     component = F.coalesce("component", "doc_id")
     return seen.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalstream.llm import hashing
-from vitalstream.llm.tables import map_batches, stored
+from vitalstream.llm.tables import IdFilter, map_batches, stored
 
 MIN_WORDS = 50
 SEED_WORDS = 8  # words whose hash decides on a position
@@ -111,9 +111,10 @@ def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
         kinds = [pa.int32(), pa.int32()] + [pa.list_(pa.int64())] * 4
         return pa.table([pa.array([x.as_py() for x in ids], pa.int64()), *(pa.array(columns[n], k) for n, k in zip(names, kinds))], names=["doc_id", *names])
 
-    asked = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    asked = stored(places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "places")
     schema = "doc_id bigint, start int, end int, before array<bigint>, after array<bigint>, starts array<bigint>, ends array<bigint>"
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("text is not null")
+    wanted = IdFilter(asked.select("doc_id"))
+    texts = map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), lambda b: b.filter(wanted(b.column(0))), "doc_id bigint, text string")
     return map_batches(texts.join(asked, "doc_id"), run, schema)
 
 

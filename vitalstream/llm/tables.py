@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalstream.session import new_work_dir
 from vitalstream.tables import read_table
@@ -40,6 +41,27 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     return df.mapInArrow(run, schema)
 
 
+class IdFilter:
+    """A bitmap of document ids: false for most ids outside the given ones, true for all of them.
+
+    It spares a shuffle of all texts when few are wanted.  Its size is fixed at one
+    megabyte; with very many ids it only lets more through.
+    """
+
+    BITS = 8_388_593  # a prime, so that evenly spaced ids spread
+
+    def __init__(self, ids: DataFrame):
+        place = F.pmod(F.col(ids.columns[0]), F.lit(self.BITS))
+        words = ids.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) as bits"))
+        self.words = np.zeros(self.BITS // 64 + 1, np.int64)
+        for word, bits in words.where("word is not null").collect():  # at most BITS / 64 rows
+            self.words[word] = bits
+
+    def __call__(self, ids: pa.Array) -> pa.Array:
+        place = np.asarray(ids.fill_null(0)) % self.BITS
+        return pa.array((self.words[place // 64] >> (place % 64) & 1).astype(bool))
+
+
 def groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Splits rows that arrive sorted by ``keys`` into one table per key; only the current group is held."""
     held: list[pa.Table] = []
