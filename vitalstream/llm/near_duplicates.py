@@ -157,11 +157,15 @@ def members(own: DataFrame) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame) -> DataFrame:
-    """Repeats each row of (level, family, doc_id, ...) for every pair of blocks of its family that holds it."""
-    large = stored(rows.groupBy("level", "family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks")).where("blocks > 1"), "large-families")
+    """Repeats each row (level, family, doc_id, ...) for every pair of blocks of its family that holds it.
+
+    Families of one document have nothing to compare and are left out.
+    """
+    blocks = F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks")
+    sizes = stored(rows.groupBy("level", "family").agg(blocks, F.count("*").alias("n")).where("n > 1").drop("n"), "family-sizes")
     block = F.expr("cast(pmod(xxhash64(doc_id, 1), blocks) as int)")
     others = F.expr("filter(sequence(0, blocks - 1), x -> x <> block)")
-    dealt = rows.join(large, ["level", "family"], "left").withColumn("block", F.coalesce(block, F.lit(0)))
+    dealt = rows.join(sizes, ["level", "family"]).withColumn("block", block)
     other = F.explode(F.when(F.col("blocks") > 1, others).otherwise(F.array(F.lit(0))))
     return dealt.withColumn("other", other).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "block", "other")
 
@@ -242,7 +246,7 @@ def estimated(rows: DataFrame, percent: int) -> DataFrame:
                 kept = maybe_similar(values, first, np.asarray(group["n_shingles"]), earlier, percent)
                 yield from group.select(["level", "family", "doc_id"]).filter(pa.array(kept)).to_batches()
 
-    return by_block(in_blocks(rows)).mapInArrow(run, "level int, family bigint, doc_id bigint").distinct()
+    return by_block(rows).mapInArrow(run, "level int, family bigint, doc_id bigint").distinct()
 
 
 def links(rows: DataFrame, percent: int) -> DataFrame:
@@ -283,7 +287,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         between = between.join(sketch.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
     enough = F.size(F.array_intersect("sketch_a", "sketch_b")) >= F.greatest(least_shared(F.col("n_a"), percent), least_shared(F.col("n_b"), percent))
     between = stored(between.where(enough).select("a", "b"), "pairs")
-    alike = stored(estimated(members(own).join(sketch, "doc_id"), percent), "members")
+    alike = stored(estimated(in_blocks(members(own)).join(sketch, "doc_id"), percent), "members")
 
     # Pairs are blocks of two.
     pairs = between.select(F.lit(ORDERS).alias("level"), F.col("a").alias("family"), F.explode(F.array("a", "b")).alias("doc_id"), F.col("b").alias("low"), F.lit(0).alias("high"))
