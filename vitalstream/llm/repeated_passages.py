@@ -83,8 +83,14 @@ def matches(kept: DataFrame) -> DataFrame:
     reached = F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1))
     stretch = F.sum(F.when(F.col("start") <= F.col("reached"), 0).otherwise(1)).over(line)
     joined = hits.withColumn("reached", reached).withColumn("stretch", stretch).groupBy("doc_id", "first_id", "shift", "stretch")
-    return joined.agg(F.min("start").alias("start"), F.max("end").alias("end")).select(
-        "doc_id", "start", "end", "first_id", (F.col("start") - F.col("shift")).alias("first_start"))
+    stretches = joined.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    # A text that repeats within itself matches at a great many shifts.  Of the stretches that
+    # start within one window, the first and the one that reaches furthest cover the others.
+    near = stretches.groupBy("doc_id", "first_id", F.floor(F.col("start") / WINDOW)).agg(
+        F.min(F.struct("start", "end", "shift")).alias("first"), F.max(F.struct("end", "start", "shift")).alias("last"))
+    ends = F.array_distinct(F.array("first", F.struct(F.col("last.start").alias("start"), F.col("last.end").alias("end"), F.col("last.shift").alias("shift"))))
+    return near.select("doc_id", "first_id", F.explode(ends).alias("s")).select(
+        "doc_id", "s.start", "s.end", "first_id", (F.col("s.start") - F.col("s.shift")).alias("first_start"))
 
 
 def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
