@@ -73,7 +73,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             one = hashing.mix(values.view(np.uint64))
             keys.append((one.sum(), hashing.mix(one).sum()))
             sizes.append(len(values))
-            kept.append(values[:SKETCH])
+            kept.append(values[:SKETCH].copy())  # a view would hold the whole set
             bits = np.zeros(256, bool)
             bits[kept[-1] & 255] = True
             marks.append(np.packbits(bits).view(np.int64))

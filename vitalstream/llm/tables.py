@@ -30,13 +30,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table], schema: str) -> DataFrame:
-    """Applies ``function`` to each Arrow batch of ``df``."""
+    """Applies ``function`` to each Arrow batch of ``df``; a finished task gives its memory back, since workers live on."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 out = function(batch)
                 yield from out.to_batches() if isinstance(out, pa.Table) else [out]
+                del out
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
