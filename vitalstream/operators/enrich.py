@@ -9,8 +9,9 @@ Two semantics, one per feed:
 
 The join strategy is Spark's: the dimension is broadcast when its estimated
 size is under ``spark.sql.autoBroadcastJoinThreshold`` (checked again at run
-time by adaptive execution), otherwise both sides are shuffled on the id and
-adaptive skew handling splits a hot patient's partition.
+time by adaptive execution), otherwise both sides are shuffled on the id.  Adaptive
+skew handling then splits a hot patient's partition in the left join, but not in the
+first-match join, where one side is an aggregate.
 """
 
 from __future__ import annotations
