@@ -106,16 +106,19 @@ def test_heavy_hitters_bounds(spark, odd):
             assert pid not in got
 
 
-def test_trimming_paths_agree(spark, small):
-    """Groups trimmed in one vectorized job equal the same groups trimmed in distributed passes."""
-    from vitalstream.operators.history import metric_values, trimmed_baselines
+def test_trimming_keeps_groups_of_equal_and_of_distant_values(spark):
+    """Equal values, values far from zero, single values and a null key: each group stays, as in the brute force."""
+    from vitalstream.operators.history import trimmed_baselines
 
-    rows = spark.read.parquet(f"{small}/night_readings.parquet").filter("patient_id is not null")
-    values = metric_values(rows, ["patient_id"])
-
-    def bag(df):
-        return sorted((r.patient_id, r.metric, r.n, r.rounds, round(r.mean, 9),
-                       None if r.stddev is None else round(r.stddev, 7)) for r in df.collect())
-
-    assert bag(trimmed_baselines(values, ["patient_id", "metric"])) == bag(
-        trimmed_baselines(values, ["patient_id", "metric"], max_local_distinct=0))
+    groups = {
+        "equal": [0.1] * 7, "equal after trimming": [98.6] * 40 + [250.0], "far": [1e9 + i % 5 for i in range(50)] + [1e9 + 400],
+        "two": [1.0, 5.0], "one": [3.3], "zero": [0.0] * 5, "twice": [float(i % 7) for i in range(60)] + [60.0, 9000.0], None: [1.0] * 30 + [7.0],
+    }
+    values = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, value double")
+    got = {r.g: r for r in trimmed_baselines(values, ["g"]).collect()}
+    assert set(got) == set(groups)
+    for group, vs in groups.items():
+        n, mean, sd, rounds = _trim(vs)
+        assert (got[group].n, got[group].rounds) == (n, rounds), group
+        assert got[group].mean == pytest.approx(mean, rel=1e-12)
+        assert got[group].stddev == (None if sd is None else pytest.approx(sd, rel=1e-7, abs=1e-7))

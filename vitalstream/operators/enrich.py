@@ -9,9 +9,8 @@ Two semantics, one per feed:
 
 The join strategy is Spark's: the dimension is broadcast when its estimated
 size is under ``spark.sql.autoBroadcastJoinThreshold`` (checked again at run
-time by adaptive execution), otherwise both sides are shuffled on the id.  Adaptive
-skew handling then splits a hot patient's partition in the left join, but not in the
-first-match join, where one side is an aggregate.
+time by adaptive execution), otherwise both sides are shuffled on the id, and adaptive
+skew handling splits a hot patient's partition.
 """
 
 from __future__ import annotations
@@ -22,6 +21,15 @@ from pyspark.sql import functions as F
 PATIENT_DETAILS = ("patient_name", "phone_number", "age", "admitted_ward", "address")
 
 
+def dealt_anew(grouped: DataFrame) -> DataFrame:
+    """``grouped``, an aggregate, spread anew over the partitions.
+
+    Spark splits a hot key of a join only if both sides are shuffled for that join; an
+    aggregate on the same key would be joined where it lies.
+    """
+    return grouped.hint("rebalance")
+
+
 def enrich_left(alerts: DataFrame, patients: DataFrame, details: tuple[str, ...] = PATIENT_DETAILS) -> DataFrame:
     """Alerts left-joined to every patients row with an equal ``patient_id``."""
     return alerts.join(patients.select("patient_id", *details), "patient_id", "left")
@@ -40,4 +48,4 @@ def first_match_details(patients: DataFrame, details: tuple[str, ...] = ("patien
 def enrich_first_match(alerts: DataFrame, patients: DataFrame,
                        details: tuple[str, ...] = ("patient_name", "address")) -> DataFrame:
     """Alerts with the details of one matching patient row; no match gives nulls."""
-    return alerts.join(first_match_details(patients, details), "patient_id", "left")
+    return alerts.join(dealt_anew(first_match_details(patients, details)), "patient_id", "left")

@@ -8,11 +8,13 @@ sorting a whole group in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vitalstream.functions.profiles import DEVICE_LABELS, METRIC_COLUMNS
+from vitalstream.operators.enrich import dealt_anew
 
 
 def usable(c: Column) -> Column:
@@ -100,7 +102,7 @@ def alert_summary(alerts: DataFrame, patients: DataFrame, by: list[str], approxi
     rows = (
         alerts.withColumn("alert_metric", canonical_label(F.col("alert_metric")))
         .withColumn("day", F.to_date("alert_timestamp"))
-        .join(lowest_ward(patients), "patient_id", "left")
+        .join(dealt_anew(lowest_ward(patients)), "patient_id", "left")
     )
     distinct = (
         F.approx_count_distinct("patient_id", rsd).alias("approx_patients")
@@ -144,7 +146,7 @@ def group_stats(values: DataFrame, keys: list[str]) -> DataFrame:
 def deviation_scores(values: DataFrame, keys: list[str], threshold: float = 3.0) -> DataFrame:
     """Values at least ``threshold`` sample deviations from their group's mean, with z."""
     stats = group_stats(values, keys).filter(F.col("stddev").isNotNull() & (F.col("stddev") != 0))
-    scored = values.join(stats, keys).withColumn("z", (F.col("value") - F.col("mean")) / F.col("stddev"))
+    scored = values.join(dealt_anew(stats), keys).withColumn("z", (F.col("value") - F.col("mean")) / F.col("stddev"))
     return scored.filter(F.abs(F.col("z")) >= F.lit(threshold)).drop("n", "mean", "stddev")
 
 
@@ -160,159 +162,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
-def _moments(counted: DataFrame, keys: list[str]) -> DataFrame:
-    """n, mean and sample deviation per group from (value, cnt) rows, in one pass."""
-    g = counted.groupBy(*keys).agg(
-        F.sum("cnt").alias("n"),
-        F.sum(F.col("cnt") * F.col("value")).alias("_s1"),
-        F.sum(F.col("cnt") * F.col("value") * F.col("value")).alias("_s2"),
-    )
-    mean = F.col("_s1") / F.col("n")
-    var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("n")) / (F.col("n") - F.lit(1))
-    return g.select(*keys, "n", mean.alias("mean"),
-                    F.when(F.col("n") >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"))
-
-
-def _exact_stats(counted: DataFrame, keys: list[str]) -> DataFrame:
-    """n, mean and sample deviation per group from (value, cnt) rows, deviations taken about the mean."""
-    first = counted.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.sum(F.col("cnt") * F.col("value")).alias("_s1"))
-    first = first.withColumn("mean", F.col("_s1") / F.col("n")).drop("_s1")
-    second = counted.join(first, keys).groupBy(*keys).agg(
-        F.first("n").alias("n"), F.first("mean").alias("mean"),
-        F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("_ss"),
-    )
-    return second.select(*keys, "n", "mean",
-                         F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - F.lit(1)))).alias("stddev"))
-
-
-def _trim_in_passes(counted: DataFrame, keys: list[str], k: float = 3.0, min_n: int = 3) -> DataFrame:
-    """``trimmed_baselines`` for groups too large for one task, from (value, cnt) rows.
+def trimmed_baselines(values: DataFrame, keys: list[str], k: float = 3.0, min_n: int = 3) -> DataFrame:
+    """(keys, n, mean, stddev, rounds): mean and sample deviation of each group's values
+    after repeatedly dropping those more than ``k`` deviations from the mean, until a pass
+    drops nothing or fewer than ``min_n`` remain.  ``rounds`` counts the passes that
+    dropped something.
 
-    The kept values of a group always form an interval [lo, hi], so a pass is
-    one grouped aggregate (map-side partial sums, safe for a hot group) over the
-    values inside each active group's bounds: it yields the statistics of this
-    pass and, compared with the previous pass, how many values the previous
-    bounds dropped.  Only the per-group state (one row per group) is joined to
-    the values and checkpointed each pass; the loop runs on the driver over
-    passes, never over data.
+    A pass is one grouped aggregate with partial sums, so no task holds a group.  The least
+    and greatest value tell whether a group has anything to drop; only the values of those
+    that do are kept for the next pass.  A spread of less than a billionth of the mean is
+    rounding, and drops nothing.  ``values`` has no null or NaN values.
     """
-    inside = (
-        (F.col("lo").isNull() | (F.col("value") >= F.col("lo")))
-        & (F.col("hi").isNull() | (F.col("value") <= F.col("hi")))
-    )
-    # Per group: current bounds, n of the previous pass, passes that dropped, still active.
-    state = counted.select(*keys).distinct().select(
-        *keys, F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"),
-        F.lit(None).cast("long").alias("prev_n"), F.lit(0).alias("rounds"), F.lit(True).alias("active"),
-    )
-    state = cut_lineage(state)
+    rest, finished, rounds = values.select(*keys, "value"), [], 0
+    low, high = (F.col("mean") + F.lit(side * k) * F.col("stddev") for side in (-1, 1))
+    spread = F.col("stddev") > F.abs("mean") * F.lit(1e-9)
+    outliers = (F.col("n") >= min_n) & spread & ((F.col("least") < low) | (F.col("greatest") > high))
     while True:
-        active = state.filter("active")
-        if active.limit(1).count() == 0:
-            break
-        stats = _moments(counted.join(active.select(*keys, "lo", "hi"), keys).filter(inside), keys)
-        dropped = F.coalesce(F.col("prev_n") - F.col("n"), F.lit(0))
-        first = F.col("prev_n").isNull()
-        go_on = (first | (dropped > 0)) & (F.col("n") >= F.lit(min_n)) & F.col("stddev").isNotNull()
-        band_lo = F.col("mean") - F.lit(k) * F.col("stddev")
-        band_hi = F.col("mean") + F.lit(k) * F.col("stddev")
-        updated = active.join(stats, keys).select(
-            *keys,
-            F.when(go_on, F.greatest(F.coalesce("lo", band_lo), band_lo)).otherwise(F.col("lo")).alias("lo"),
-            F.when(go_on, F.least(F.coalesce("hi", band_hi), band_hi)).otherwise(F.col("hi")).alias("hi"),
-            F.col("n").alias("prev_n"),
-            (F.col("rounds") + F.when(dropped > 0, 1).otherwise(0)).alias("rounds"),
-            go_on.alias("active"),
+        stats = cut_lineage(
+            rest.groupBy(*keys).agg(
+                F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+                F.min("value").alias("least"), F.max("value").alias("greatest"),
+            ).withColumn("more", F.coalesce(outliers, F.lit(False)))
         )
-        done = state.filter(~F.col("active"))
-        state = cut_lineage(done.unionByName(updated))
-    # Bounds of a finished group whose last pass dropped nothing still hold its band,
-    # which keeps every value it kept; filter with the final bounds for the result.
-    final_kept = counted.join(state.select(*keys, "lo", "hi"), keys).filter(inside).drop("lo", "hi")
-    return _exact_stats(final_kept, keys).join(state.select(*keys, "rounds"), keys)
-
-
-# Groups with more distinct values than this are trimmed in distributed passes.
-MAX_LOCAL_DISTINCT = 200_000
-# Counted rows handed to one pandas call at most (on average).
-ROWS_PER_BUCKET = 500_000
-
-
-def _trim_buckets(keys: list[str], k: float, min_n: int):
-    import numpy as np
-    import pandas as pd
-
-    def trim(pdf: pd.DataFrame) -> pd.DataFrame:
-        group = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-        count = len(np.unique(group)) if len(group) else 0
-        value = pdf["value"].to_numpy(dtype=float)
-        cnt = pdf["cnt"].to_numpy(dtype=float)
-        kept = np.ones(len(value), dtype=bool)
-        active = np.ones(count, dtype=bool)
-        rounds = np.zeros(count, dtype=np.int64)
-
-        def stats(mask):
-            w = cnt * mask
-            n = np.bincount(group, w, count)
-            mean = np.divide(np.bincount(group, w * value, count), n, out=np.zeros(count), where=n > 0)
-            ss = np.bincount(group, w * (value - mean[group]) ** 2, count)
-            sd = np.sqrt(np.divide(ss, n - 1, out=np.full(count, np.nan), where=n >= 2))
-            return n, mean, sd
-
-        while True:
-            n, mean, sd = stats(kept)
-            running = active & (n >= min_n) & ~np.isnan(sd)
-            outside = kept & running[group] & (np.abs(value - mean[group]) > k * sd[group])
-            dropped = np.bincount(group, cnt * outside, count) > 0
-            if not dropped.any():
-                break
-            rounds += dropped
-            kept &= ~outside
-            active = dropped
-        n, mean, sd = stats(kept)
-        first = pd.DataFrame({"g": group}).drop_duplicates("g")
-        out = pdf.iloc[first.index][keys].reset_index(drop=True)
-        order = first["g"].to_numpy()
-        out["n"] = n[order].astype("int64")
-        out["mean"] = mean[order]
-        out["stddev"] = np.where(n[order] >= 2, sd[order], np.nan)
-        out["rounds"] = rounds[order].astype("int32")
-        return out
-
-    return trim
-
-
-def trimmed_baselines(values: DataFrame, keys: list[str], k: float = 3.0, min_n: int = 3,
-                      max_local_distinct: int = MAX_LOCAL_DISTINCT) -> DataFrame:
-    """Per group: mean and sample deviation after repeatedly dropping values more than
-    ``k`` deviations from the mean, until a pass drops nothing or fewer than
-    ``min_n`` values remain.  ``rounds`` counts the passes that dropped something.
-
-    Equal values of a group are counted first (map-side), so a group's size is
-    the number of its distinct values, however many rows it has.  Groups of up
-    to ``max_local_distinct`` distinct values are trimmed in one job: groups are
-    hashed into buckets and each bucket's groups are trimmed together with
-    vectorized numpy passes.  Larger groups go through distributed passes.
-    """
-    spark = values.sparkSession
-    counted = cut_lineage(values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")))
-    sizes = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
-    local_keys = sizes.filter(F.col("_distinct") <= F.lit(max_local_distinct)).select(*keys)
-    large_keys = sizes.filter(F.col("_distinct") > F.lit(max_local_distinct)).select(*keys)
-    local = counted.join(local_keys, keys, "left_semi")
-    buckets = max(spark.sparkContext.defaultParallelism, -(-counted.count() // ROWS_PER_BUCKET))
-    schema = T.StructType(
-        [counted.schema[c] for c in keys]
-        + [T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType()),
-           T.StructField("stddev", T.DoubleType()), T.StructField("rounds", T.IntegerType())]
-    )
-    trimmed = (
-        local.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-        .groupBy("_bucket")
-        .applyInPandas(_trim_buckets(keys, k, min_n), schema)
-        .withColumn("stddev", F.when(~F.isnan("stddev"), F.col("stddev")))
-    )
-    large = counted.join(large_keys, keys, "left_semi")
-    if large.limit(1).count() == 0:
-        return trimmed
-    return trimmed.unionByName(_trim_in_passes(large, keys, k, min_n).select(*schema.fieldNames()))
+        finished.append(stats.filter(~F.col("more")).select(*keys, "n", "mean", "stddev", F.lit(rounds).alias("rounds")))
+        bounds = stats.filter("more").select(*(F.col(c).alias(f"_{c}") for c in keys), low.alias("_low"), high.alias("_high"))
+        if bounds.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys))
+        rest = cut_lineage(rest.join(bounds, same & F.col("value").between(F.col("_low"), F.col("_high"))).select(*keys, "value"))
+        rounds += 1
