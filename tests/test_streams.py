@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.functions.decode import decode_messages
 from vitalstream.functions.profiles import DEVICE
+from vitalstream.functions.encode import decode_ward_messages
 from vitalstream.functions.wardcsv import parse_ward_lines
 from vitalstream.operators.alerts import alert_records
 from vitalstream.sinks.batches import BatchTable
@@ -218,7 +219,7 @@ def test_ward_ingest_restart_adds_only_new_files(spark):
     _write_ward_file(inbox, "ward1_a.csv", first, 300)
     _write_ward_file(inbox, "ward2_b.csv", [HEADER, "3,59.0,89.0,59.0,36.4,11.0,94.0", HEADER, "4,1,2"], 200)
     root = scratch()
-    stamp = dt.datetime(2024, 3, 11, tzinfo=dt.timezone.utc)
+    stamp = dt.datetime(2024, 3, 11, 0, 0, 0, 123456, tzinfo=dt.timezone.utc)
     job = WardIngest(spark, inbox, root, stamp, max_files_per_trigger=1)
     job.run()
     job.run()
@@ -230,6 +231,9 @@ def test_ward_ingest_restart_adds_only_new_files(spark):
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
     assert {r.batch_id for r in got.collect()} == {0, 1}
     assert job.archive.read(spark).count() == 5
+    published = decode_ward_messages(spark.read.parquet(job.topic))
+    for rows in (job.archive.read(spark), published):
+        assert [r[0] for r in rows.selectExpr("unix_micros(ingested_at)").distinct().collect()] == [1710115200123000]
     assert sorted((r.file_name, r.line_no) for r in job.quarantine.read(spark).collect()) == [
         ("ward1_a.csv", 5), ("ward2_b.csv", 3)]
     _write_ward_file(inbox, "ward3_c.csv", [HEADER, "5,80,100,70,37,16,98"], 0)

@@ -640,6 +640,41 @@ FROM readings
 """
 
 
+_AGREEMENT = f"""
+WITH {_DECODED}, {_WARD.strip()},
+arrivals AS (SELECT DISTINCT file_name, line_no, file_mtime FROM ward_csv_lines),
+matched AS (
+  SELECT r.*, a.file_mtime,
+         (SELECT max(struct_pack(t := d.date_time, p := d.msg_partition, o := d.msg_offset)) FROM decoded d
+          WHERE d.patient_id = r.patient_id AND d.date_time <= a.file_mtime
+            AND d.date_time >= a.file_mtime - INTERVAL 60 MINUTE) AS latest
+  FROM readings r JOIN arrivals a USING (file_name, line_no)
+),
+agreement AS (
+SELECT w.file_name, w.line_no, w.patient_id, d.msg_partition, d.msg_offset,
+       round(d.heart_rate - w.heart_rate, 3) AS heart_rate_diff,
+       round(d.systolic_bp - w.systolic_bp, 3) AS systolic_bp_diff,
+       round(d.diastolic_bp - w.diastolic_bp, 3) AS diastolic_bp_diff,
+       round(CASE WHEN NOT isnan(d.temperature) THEN d.temperature END - (w.temperature * 1.8 + 32), 3) AS temperature_diff,
+       round(d.respiration_rate - w.respiration_rate, 3) AS respiration_rate_diff,
+       round(CASE WHEN NOT isnan(d.spo2) THEN d.spo2 END - w.spo2, 3) AS spo2_diff
+FROM matched w JOIN decoded d ON d.msg_partition = w.latest.p AND d.msg_offset = w.latest.o
+)"""
+
+DEVICE_WARD_AGREEMENT = f"{_AGREEMENT} SELECT * FROM agreement"
+
+DEVICE_WARD_BIAS = f"""{_AGREEMENT}
+SELECT metric, count(difference) AS pairs, avg(difference) AS mean_difference, stddev_samp(difference) AS stddev
+FROM (SELECT 'heart_rate' AS metric, heart_rate_diff AS difference FROM agreement
+  UNION ALL SELECT 'systolic_bp' AS metric, systolic_bp_diff AS difference FROM agreement
+  UNION ALL SELECT 'diastolic_bp' AS metric, diastolic_bp_diff AS difference FROM agreement
+  UNION ALL SELECT 'temperature' AS metric, temperature_diff AS difference FROM agreement
+  UNION ALL SELECT 'respiration_rate' AS metric, respiration_rate_diff AS difference FROM agreement
+  UNION ALL SELECT 'spo2' AS metric, spo2_diff AS difference FROM agreement)
+GROUP BY metric
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {

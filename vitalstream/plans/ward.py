@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from vitalstream import tables
 from vitalstream.functions.encode import encode_ward_reading
 from vitalstream.functions.profiles import WARD
-from vitalstream.functions.wardcsv import WARD_COLUMNS, ward_line_rejects
+from vitalstream.functions.wardcsv import WARD_COLUMNS, parse_ward_lines, ward_line_rejects
 from vitalstream.operators import alerts as A
+from vitalstream.operators.agreement import agreement_by_metric, difference, latest_before
 from vitalstream.operators.enrich import PATIENT_DETAILS, enrich_left
-from vitalstream.plans.common import WARD_KEY, ingested_at, table, ward_readings, ward_rules
+from vitalstream.plans.common import DEVICE_KEY, WARD_KEY, decoded, ingested_at, table, ward_readings, ward_rules
+
+AGREEMENT_SECONDS = 3600
 
 
 def read_ward_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +56,18 @@ def encode_vitals_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each stamped ward reading as the JSON value the vitals topic carries."""
     readings = ward_readings(spark, folder).withColumn("ingested_at", ingested_at())
     return readings.select(*WARD_KEY, encode_ward_reading().alias("value"))
+
+
+def device_ward_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ward reading against the patient's latest device reading of the hour before its file arrived."""
+    lines = table(spark, folder, tables.WARD_CSV_LINES)
+    ward = parse_ward_lines(lines, keep=(*WARD_KEY, "file_mtime")).withColumn("temperature", F.col("temperature") * 1.8 + 32)
+    latest = latest_before(ward, decoded(spark, folder), "patient_id", "file_mtime", "date_time", DEVICE_KEY, AGREEMENT_SECONDS)
+    return ward.join(latest, ["patient_id", "file_mtime"]).select(
+        *WARD_KEY, "patient_id", *(F.col("found")[c].alias(c) for c in DEVICE_KEY),
+        *(difference(F.col("found")[c], F.col(c)).alias(f"{c}_diff") for c in WARD_COLUMNS[1:]))
+
+
+def device_ward_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Per metric, how far bedside devices read from ward measurements: pairs, mean difference and deviation."""
+    return agreement_by_metric(device_ward_agreement(spark, folder))
