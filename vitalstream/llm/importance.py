@@ -2,14 +2,15 @@
 
 Two generative models over hashed n-grams are compared: one of target text (labelled
 as good and not toxic), one of all raw text.  The n-grams are the first four and the
-last three letters of each word, and whether a word repeats the one before.  A
-document's importance is the ratio of its probabilities under the two models.  Adding
-Gumbel noise to the logarithm of the importance and taking the k highest draws k
+last three letters of each word, and whether a word repeats the one before.  How much
+rarer its n-grams are in target text, on average over the document, gives the logarithm
+of its importance.  Adding Gumbel noise to that and taking the k highest draws k
 documents without replacement, in proportion to their importance.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,12 +23,13 @@ from vitalstream.llm.tables import map_batches, stored
 
 BUCKETS = 1 << 18
 HEAD, TAIL = 4, 3
-# Labelled documents that the target model is fitted on, at most.
-TARGET_ROWS = 20_000
-PRIOR = 3.0  # pseudo-count of each bucket
-# Only n-grams this much rarer in target text count (in natural logarithms): the many that
-# differ by chance would add up in a long document.
-DOUBT = 2.0
+PRIOR = 0.5  # pseudo-count of each bucket
+# A longer document counts as one of so many n-grams, or a few would decide the models.
+LONG = 600
+UNIT = 1024  # counts are whole numbers of such parts, so that their sums do not depend on the order
+# Share of the target documents that may look worse than the least accepted importance.
+LOSS = 0.01
+SLIGHT = 1e-3  # mean evidence that never counts against a document
 SHARPNESS = 4.0
 REJECT = -3.0
 
@@ -52,48 +54,50 @@ def n_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def n_gram_counts(texts: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in all ``texts`` (text); one row a bucket reaches the driver."""
+    """How often each bucket occurs in all ``texts`` (text), long ones scaled down; one row a bucket reaches the driver."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for low in range(0, batch.num_rows, 512):
-                counts += np.bincount(n_grams(batch.column(0)[low:low + 512])[0], minlength=BUCKETS)
+                grams, first = n_grams(batch.column(0)[low:low + 512])
+                sizes = np.diff(first)
+                parts = np.ceil(UNIT * LONG / np.maximum(sizes, LONG))
+                counts += np.bincount(grams, np.repeat(parts, sizes), BUCKETS).astype(np.int64)
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["bucket", "n"])
 
     found = texts.select("text").mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(BUCKETS)
-    out[found["bucket"].to_numpy(np.int64)] = found["n"]
+    out[found["bucket"].to_numpy(np.int64)] = found["n"] / UNIT
     return out
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Logarithm of each bucket's probability in target text over that in raw text, 0 where not clearly rarer."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("bigint")).distinct()
-    sample = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS)
-    target = n_gram_counts(docs.join(F.broadcast(sample), "doc_id"))
-    raw = n_gram_counts(docs)
+def evidence(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """What each bucket says against a document: 0 or less.
+
+    The logarithm of a bucket's probability in target text over that in raw text is drawn
+    towards 0 by its standard error, so a rare n-gram counts as far as its counts bear
+    out.  Squares let one clear sign outweigh many slight ones.
+    """
     if not target.any():
         return np.zeros(BUCKETS)
-    ratio = np.log((target + PRIOR) / (raw * (target.sum() / raw.sum()) + PRIOR))
-    return np.where(ratio < -DOUBT, ratio, 0.0)
+    seen, due = target + PRIOR, raw * (target.sum() / raw.sum()) + PRIOR
+    return -np.minimum(np.log(seen / due) + np.sqrt(1 / seen + 1 / due), 0.0) ** 2
 
 
-def scored(docs: DataFrame, ratios: np.ndarray, seed: int) -> DataFrame:
-    """(doc_id, log_weight, draw): the log importance, and the same sharpened and with Gumbel noise."""
+def scored(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """(doc_id, score): the mean evidence of each document's n-grams, 0 without any."""
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
         for low in range(0, batch.num_rows, 512):
             grams, first = n_grams(batch.column(1)[low:low + 512])
-            sums = np.concatenate([[0.0], np.cumsum(ratios[grams])])
-            out.append(sums[first[1:]] - sums[first[:-1]])
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(out))], ["doc_id", "log_weight"])
+            sums = np.concatenate([[0.0], np.cumsum(weights[grams])])
+            out.append((sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1))
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(out))], ["doc_id", "score"])
 
-    weights = map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), score, "doc_id bigint, log_weight double")
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return weights.withColumn("draw", F.col("log_weight") * SHARPNESS - F.log(-F.log(uniform)))
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), score, "doc_id bigint, score double")
 
 
 def highest(rows: DataFrame, column: str, k: int) -> DataFrame:
@@ -127,11 +131,19 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, see
     """(doc_id, log_weight, draw) of the documents drawn from ``docs`` (doc_id, text).
 
     ``labels`` (doc_id, quality, toxic) names target text: quality 1, not toxic.
-    ``share`` is the part of all rows to draw; by default as many as have a log
-    importance over ``REJECT``.  Null and empty texts have an importance of 1 and so
-    are drawn; so is everything if nothing is labelled as good.  Rows that repeat a
-    doc_id and text are drawn together.
+    ``log_weight`` is the log importance, scaled so that all but ``LOSS`` of the target
+    documents reach ``REJECT``; ``draw`` is the same sharpened and with Gumbel noise.
+    ``share`` is the part of all rows to draw; by default as many as reach ``REJECT``.
+    Null and empty texts have an importance of 1 and so are drawn; so is everything if
+    nothing is labelled as good.  Rows that repeat a doc_id and text are drawn together.
     """
-    rows = stored(scored(docs, log_ratios(docs, labels), seed).fillna(0.0), "importance")
-    total, good = rows.agg(F.count("*"), F.count(F.when(F.col("log_weight") > REJECT, 1))).first()
-    return highest(rows, "draw", good if share is None else round(share * total))
+    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("bigint")).distinct()
+    weights = evidence(n_gram_counts(docs.join(good, "doc_id", "left_semi")), n_gram_counts(docs))
+    scores = stored(scored(docs, weights), "importance")
+    target = scores.join(good, "doc_id", "left_semi")
+    least = highest(target, "score", math.ceil((1 - LOSS) * target.count())).agg(F.min("score")).first()[0]
+    log_weight = F.col("score") * (REJECT / min(least or 0.0, -SLIGHT))
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    rows = scores.select("doc_id", log_weight.alias("log_weight")).withColumn("draw", F.col("log_weight") * SHARPNESS - F.log(-F.log(uniform)))
+    total, reached = rows.agg(F.count("*"), F.count(F.when(F.col("log_weight") >= REJECT * (1 + 1e-9), 1))).first()
+    return highest(rows, "draw", reached if share is None else round(share * total))
