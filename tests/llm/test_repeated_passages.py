@@ -46,20 +46,34 @@ def test_equals_search_of_every_run(spark):
         assert texts[r.first_id][r.first_start:].lower().split()[:r.n_words] == passage.lower().split()
         got.setdefault(r.doc_id, set()).update(range(before, before + r.n_words))
     want = expected(rows)
-    del want[1000]  # its one word repeats all along; the first stretch stands for all
-    got.pop(1000, None)
     assert got == want
 
     cut = {r.doc_id: r for r in rp.without_repeats(docs).collect()}
     assert len(cut) == len(rows)
     for doc_id, text in rows:
-        if doc_id not in want and doc_id != 1000:
+        if doc_id not in want:
             assert cut[doc_id].text == text
-        elif doc_id != 1000:
+        else:
             assert cut[doc_id].text.split() == [w for i, w in enumerate(text.split()) if i not in want[doc_id]]
         assert cut[doc_id].n_chars == (None if text is None else len(cut[doc_id].text))
 
 
+def test_short_quote_before_the_whole_passage(spark):
+    """A document that quotes part of a passage does not hide it in the later ones, nor does one with other words around it."""
+    rng = random.Random(6)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, rows = text(60), []
+    for part in (passage[12:47], passage[:52], passage, passage[5:], passage):
+        rows.append((len(rows), " ".join(text(40) + part + text(40))))
+    rows.append((len(rows), " ".join(["one"] * 90 + text(30) + ["one"] * 200 + ["a", "b", "c"] * 50)))
+    got = {}
+    for r in rp.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        before = len(rows[r.doc_id][1][:r.start].split())
+        got.setdefault(r.doc_id, set()).update(range(before, before + r.n_words))
+        assert rows[r.first_id][1][r.first_start:].split()[:r.n_words] == rows[r.doc_id][1][r.start:r.end].split()
+    assert got == expected(rows)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert rp.repeated_passages(docs).count() == rp.without_repeats(docs).count() == 0

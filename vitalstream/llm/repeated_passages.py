@@ -3,10 +3,10 @@
 Keeping every suffix of every text would multiply the corpus.  Instead only suffixes
 at minimiser positions are kept: a word position is one if the hash of the words from
 it on is the smallest within some window.  The choice depends on content alone, so a
-repeated passage has the same positions wherever it stands.  Sorted by the words that
-a suffix starts with, equal suffixes are neighbours; each is matched with the first of
-its kind, matches that continue one another are joined, and both ends are extended
-word by word.
+repeated passage has the same positions wherever it stands.  Around suffixes that start
+with the same words in several documents, every run of ``MIN_WORDS`` words is matched
+with the first of its kind; matches that continue one another are joined.  Repeats
+within one document are found beforehand, over all of its words.
 """
 
 from __future__ import annotations
@@ -73,83 +73,120 @@ def suffixes(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), run, "suffix bigint, doc_id bigint, start int, run int")
 
 
-def matches(kept: DataFrame) -> DataFrame:
-    """(doc_id, start, end, first_id, first_start): word ranges that also stand earlier, longest stretches."""
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    repeated = stored(kept.groupBy("suffix").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-suffixes")
-    hits = kept.join(repeated, "suffix").where("struct(doc_id, start) <> first").select(
-        "doc_id", "start", (F.col("start") + F.col("run") - 1 + CONTEXT).alias("end"), F.col("first.doc_id").alias("first_id"), (F.col("start") - F.col("first.start")).alias("shift"))
-    line = Window.partitionBy("doc_id", "first_id", "shift").orderBy("start")
-    reached = F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1))
-    stretch = F.sum(F.when(F.col("start") <= F.col("reached"), 0).otherwise(1)).over(line)
-    joined = hits.withColumn("reached", reached).withColumn("stretch", stretch).groupBy("doc_id", "first_id", "shift", "stretch")
-    stretches = joined.agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    # A text that repeats within itself matches at a great many shifts.  Of the stretches that
-    # start within one window, the first and the one that reaches furthest cover the others.
-    near = stretches.groupBy("doc_id", "first_id", F.floor(F.col("start") / WINDOW)).agg(
-        F.min(F.struct("start", "end", "shift")).alias("first"), F.max(F.struct("end", "start", "shift")).alias("last"))
-    ends = F.array_distinct(F.array("first", F.struct(F.col("last.start").alias("start"), F.col("last.end").alias("end"), F.col("last.shift").alias("shift"))))
-    return near.select("doc_id", "first_id", F.explode(ends).alias("s")).select(
-        "doc_id", "s.start", "s.end", "first_id", (F.col("s.start") - F.col("s.shift")).alias("first_start"))
-
-
-def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Around each word range (doc_id, start, end) of ``places``: hashes of the words before and after it, and code points.
-
-    ``before`` and ``after`` list the nearest word first; ``starts`` and ``ends`` hold
-    where the passage would start and end with 0, 1, ... more words on that side.
+def earlier_runs(found: hashing.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the ``MIN_WORDS`` words from each word on, whether the text has so many, and where it last had the same (or -1)."""
+    keys = hashing.windows(found.hashes, MIN_WORDS)
+    sizes = np.diff(found.first)
+    whole = np.arange(len(keys)) + MIN_WORDS <= np.repeat(found.first[1:], sizes)
+    at = np.flatnonzero(whole)
+    own = hashing.mix(keys[at] + np.repeat(hashing.mix(np.arange(len(sizes), dtype=np.uint64)), sizes)[at])
+    order = np.argsort(own, kind="stable")
+    same = own[order[1:]] == own[order[:-1]]
+    before = np.full(len(keys), -1)
+    before[at[order[1:][same]]] = at[order[:-1][same]]
+    return keys.view(np.int64), whole, before
+
+
+def code_points(data: np.ndarray, offsets: np.ndarray, found: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word in code points of its text."""
+    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    base = np.repeat(points[offsets[:-1]], np.diff(found.first))
+    return points[found.starts] - base, points[found.ends] - base
+
+
+PASSAGE = "doc_id bigint, start bigint, end bigint, n_words int, first_id bigint, first_start bigint"
+
+
+def repeats_within(docs: DataFrame) -> DataFrame:
+    """Passages that stand earlier in the same document, each with the nearest such place."""
+
+    def run(batch: pa.RecordBatch) -> pa.Table:
+        out = []
+        for low in range(0, batch.num_rows, 512):
+            data, offsets = hashing.text_buffer(batch.column(1)[low:low + 512])
+            found = hashing.words(data, offsets)
+            starts, ends = code_points(data, offsets, found)
+            _, _, before = earlier_runs(found)
+            at = np.flatnonzero(before >= 0)
+            shift, doc = at - before[at], np.searchsorted(found.first, at, side="right") - 1
+            new = np.ones(len(at), bool)
+            new[1:] = (at[1:] > at[:-1] + MIN_WORDS) | (shift[1:] != shift[:-1]) | (doc[1:] != doc[:-1])
+            heads = np.flatnonzero(new)
+            begin, last = at[heads], at[np.append(heads, len(at))[1:] - 1] + MIN_WORDS - 1
+            ids = batch.column(0)[low:low + 512].take(pa.array(doc[heads]))
+            out.append(pa.table([ids, pa.array(starts[begin]), pa.array(ends[last]), pa.array(last - begin + 1, pa.int32()), ids, pa.array(starts[begin - shift[heads]])],
+                                names=["doc_id", "start", "end", "n_words", "first_id", "first_start"]))
+        return pa.concat_tables(out)
+
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), run, PASSAGE)
+
+
+def candidate_runs(docs: DataFrame) -> DataFrame:
+    """(run, doc_id, word, start, length): the runs of ``MIN_WORDS`` words around suffixes that several documents have, each document's first of a kind.
+
+    ``run`` is the hash of the words, ``word`` the number of the first one; ``start``
+    and ``length`` are code points.
     """
+    kept = stored(suffixes(docs), "suffixes")
+    shared = kept.groupBy("suffix").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("suffix")
+    places = kept.join(stored(shared, "shared-suffixes"), "suffix").groupBy("doc_id").agg(F.collect_set(F.struct("start", "run")).alias("places"))
+    asked = stored(places, "places")
 
     def run(batch: pa.RecordBatch) -> pa.Table:
-        ids, names = [], ["start", "end", "before", "after", "starts", "ends"]
-        columns: dict[str, list] = {c: [] for c in names}
-        for doc_id, text, ranges in zip(batch.column(0), batch.column(1), batch.column(2)):
-            data, offsets = hashing.text_buffer(pa.array([text.as_py()], pa.string()))
+        out = []
+        for low in range(0, batch.num_rows, 512):
+            data, offsets = hashing.text_buffer(batch.column(1)[low:low + 512])
             found = hashing.words(data, offsets)
-            points = np.cumsum((data & 0xC0) != 0x80)
-            starts, ends = points[found.starts] - 1, points[found.ends - 1]
-            hashes = found.hashes.view(np.int64)
-            for start, end in zip(np.asarray(ranges.values.field("start")), np.asarray(ranges.values.field("end"))):
-                low, high = max(start - WINDOW, 0), min(end + WINDOW, len(hashes))
-                ids.append(doc_id)
-                for name, value in zip(names, (start, end, hashes[low:start][::-1], hashes[end:high], starts[low:start + 1][::-1], ends[end - 1:high])):
-                    columns[name].append(value)
-        kinds = [pa.int32(), pa.int32()] + [pa.list_(pa.int64())] * 4
-        return pa.table([pa.array([x.as_py() for x in ids], pa.int64()), *(pa.array(columns[n], k) for n, k in zip(names, kinds))], names=["doc_id", *names])
-
-    asked = stored(places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "places")
-    schema = "doc_id bigint, start int, end int, before array<bigint>, after array<bigint>, starts array<bigint>, ends array<bigint>"
+            listed = batch.column(2)[low:low + 512]
+            counts = np.diff(np.asarray(listed.offsets))
+            ranges = listed.flatten()
+            text = np.repeat(found.first[:-1], counts)
+            start = text + np.asarray(ranges.field("start"))
+            # Any run of MIN_WORDS words has a suffix among its first WINDOW words.
+            change = np.zeros(len(found.hashes) + 1, np.int64)
+            np.add.at(change, np.maximum(start - WINDOW + 1, text), 1)
+            np.add.at(change, start + np.asarray(ranges.field("run")), -1)
+            keys, whole, before = earlier_runs(found)
+            at = np.flatnonzero((np.cumsum(change)[:-1] > 0) & whole & (before < 0))
+            starts, ends = code_points(data, offsets, found)
+            doc = np.searchsorted(found.first, at, side="right") - 1
+            out.append(pa.table([pa.array(keys[at]), batch.column(0)[low:low + 512].take(pa.array(doc)), pa.array(at - found.first[doc], pa.int32()),
+                                 pa.array(starts[at], pa.int32()), pa.array(ends[at + MIN_WORDS - 1] - starts[at], pa.int32())], names=["run", "doc_id", "word", "start", "length"]))
+        return pa.concat_tables(out)
+
     wanted = IdFilter(asked.select("doc_id"))
     texts = map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), lambda b: b.filter(wanted(b.column(0))), "doc_id bigint, text string")
-    return map_batches(texts.join(asked, "doc_id"), run, schema)
+    return map_batches(texts.join(asked, "doc_id").select("doc_id", "text", "places"), run, "run bigint, doc_id bigint, word int, start int, length int")
 
 
-def equal_ahead(a: str, b: str) -> Column:
-    """How many leading elements two arrays share."""
-    return F.expr(f"""coalesce(nullif(array_position(zip_with({a}, {b}, (x, y) -> x <=> y and x is not null), false), 0) - 1,
-                     least(size({a}), size({b})))""").cast("int")
+def repeats_between(docs: DataFrame) -> DataFrame:
+    """Passages that stand in an earlier document too, each with the first such place."""
+    runs = stored(candidate_runs(docs), "runs")
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "word", "start")).alias("first"), F.max("doc_id").alias("most")).where("first.doc_id < most").drop("most")
+    hits = runs.join(stored(first, "first-runs"), "run").where("doc_id <> first.doc_id").select(
+        "doc_id", "word", "start", "length", F.col("first.doc_id").alias("first_id"), (F.col("word") - F.col("first.word")).alias("shift"), F.col("first.start").alias("first_start"))
+    line = Window.partitionBy("doc_id", "first_id", "shift").orderBy("word")
+    apart = F.coalesce(F.col("word") > F.lag("word").over(line) + MIN_WORDS, F.lit(False))
+    joined = hits.withColumn("apart", apart.cast("int")).withColumn("stretch", F.sum("apart").over(line)).groupBy("doc_id", "first_id", "shift", "stretch")
+    return joined.agg(
+        F.min("start").cast("bigint").alias("start"), F.max(F.col("start") + F.col("length")).cast("bigint").alias("end"),
+        (F.max("word") - F.min("word") + MIN_WORDS).alias("n_words"), F.min("first_start").cast("bigint").alias("first_start"),
+    ).select("doc_id", "start", "end", "n_words", "first_id", "first_start")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end, n_words, first_id, first_start): passages of ``docs`` (doc_id, text) that stand earlier too.
 
-    ``start`` and ``end`` are code points, the end exclusive; ``first_id`` and
-    ``first_start`` name the first place, by doc_id and position, which itself is not
-    listed.  Every passage of ``MIN_WORDS`` words that a document shares with that first
-    place is found; words are compared without regard to case and white space.
-    Overlapping rows of one document tell of several first places.  Null and short texts
-    and rows without doc_id have none.  Of rows that repeat a doc_id, one is compared.
+    ``start`` and ``end`` are code points, the end exclusive.  ``first_id`` and
+    ``first_start`` name the earlier place: the nearest in the document itself, or else
+    the first by doc_id and position.  Every run of ``MIN_WORDS`` words that stands
+    earlier is covered; words are compared without regard to case and white space.
+    Overlapping rows of one document tell of several earlier places.  Null and short
+    texts and rows without doc_id have none.  Rows that repeat a doc_id are taken for
+    copies of one document.
     """
     named = docs.where("doc_id is not null")
-    found = stored(matches(stored(suffixes(named), "suffixes")), "matches")
-    here, there = found.select("doc_id", "start", "end"), found.select(F.col("first_id").alias("doc_id"), F.col("first_start").alias("start"), (F.col("first_start") + F.col("end") - F.col("start")).alias("end"))
-    around = stored(surroundings(named, here.unionByName(there)).dropDuplicates(["doc_id", "start", "end"]), "surroundings")
-    length = F.col("end") - F.col("start")
-    first = around.select(F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"), length.alias("length"), F.col("before").alias("first_before"), F.col("after").alias("first_after"), F.col("starts").alias("first_starts"))
-    both = found.withColumn("length", length).join(around, ["doc_id", "start", "end"]).join(first, ["first_id", "first_start", "length"])
-    both = both.withColumn("left", equal_ahead("before", "first_before")).withColumn("right", equal_ahead("after", "first_after"))
-    return both.withColumn("n_words", F.col("length") + F.col("left") + F.col("right")).where(F.col("n_words") >= MIN_WORDS).select(
-        "doc_id", F.expr("starts[left]").alias("start"), F.expr("ends[right]").alias("end"), "n_words", "first_id", F.expr("first_starts[left]").alias("first_start")).distinct()
+    return repeats_within(named).distinct().unionByName(repeats_between(named))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
