@@ -17,6 +17,9 @@ PROSE = "This is the first part of a story that was told to the people of the to
     ("<article>a<script>if (x < y) {'</p>'}</script>b<!-- <p>no -->c<style>p{}</style><form>f</form>d", "abc d"),
     ("<article>1 < 2 and <a href=\"x>y\">link</a> <em>end", "1 < 2 and link end"),
     (f"<div><a href=1>Home</a> <a href=2>News</a></div><h2>Head</h2><p>{PROSE}</p><p>Short.</p><div class=footer-links>c</div>", f"Head {PROSE} Short."),
+    # The story outside, a teaser inside an article; then a story that goes on outside its article.
+    (f"<div><h1>Head</h1><p>{PROSE}</p><p>{PROSE}</p></div><article><h3><a href=1>Other story</a></h3><p>Read on.</p></article>", f"Head {PROSE} {PROSE}"),
+    (f"<article><h1><a href=1>Head</a></h1><p>{PROSE}</p></article><div><p>{PROSE}</p></div><div>All rights reserved</div>", f"Head {PROSE} {PROSE}"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text

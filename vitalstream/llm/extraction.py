@@ -2,10 +2,10 @@
 
 A page is cut into blocks at block-level tags.  The first pass decides what it can:
 blocks inside menus, headers, footers, sidebars, notices, adverts, forms and comment
-sections are boilerplate; blocks of an article element are text; elsewhere long
-blocks are judged by the share of their words that are stop words and the share of
-their characters that are links.  The second pass gives each undecided, mostly
-short, block the label of its nearest decided neighbour.
+sections are boilerplate; long blocks are judged by the share of their words that are
+stop words and the share of their characters that are links, and an article element
+speaks for its blocks where these leave doubt.  The second pass gives each undecided,
+mostly short, block the label of its nearest decided neighbour.
 """
 
 from __future__ import annotations
@@ -119,18 +119,38 @@ def is_marked(attributes: str, article: bool = False) -> bool:
     return not MARKS.isdisjoint(words - {"header"} if article else words)
 
 
-def first_pass(block: Block, has_article: bool) -> bool | None:
-    """Text (True), boilerplate (False) or undecided (None)."""
+def stop_share(block: Block) -> float:
+    words = [w.strip(".,;:!?\"'()").lower() for w in block.text.split()]
+    return sum(w in STOP_WORDS for w in words) / len(words)
+
+
+def articles_lead(found: list[Block]) -> bool:
+    """Whether article elements hold at least as much running text as the rest of the page."""
+    kept = [b for b in found if not b.boilerplate]
+    if not any(b.article for b in kept):
+        return False
+    if all(b.article for b in kept):
+        return True
+    running = [b for b in kept if len(b.text) >= SHORT and b.linked <= LINK_SHARE * len(b.text) and stop_share(b) >= FEW_STOPS]
+    return sum(len(b.text) if b.article else -len(b.text) for b in running) >= 0
+
+
+def first_pass(block: Block, lead: bool) -> bool | None:
+    """Text (True), boilerplate (False) or undecided (None).
+
+    ``lead`` tells whether the page's articles hold its story; else they are teasers.
+    """
     if block.boilerplate:
         return False
-    if has_article:
-        return block.article
+    if len(block.text) < SHORT and (lead or block.article):
+        return lead and block.article
     if block.linked > LINK_SHARE * len(block.text):
         return False
-    words = [w.strip(".,;:!?\"'()").lower() for w in block.text.split()]
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
     if len(block.text) < SHORT:
         return None
+    if lead and block.article:
+        return True
+    stops = stop_share(block)
     return True if stops >= STOP_SHARE else False if stops < FEW_STOPS else None
 
 
@@ -153,8 +173,8 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
 
 def main_text(html: str | None) -> str:
     found = blocks(html or "")
-    has_article = any(b.article and not b.boilerplate for b in found)
-    labels = second_pass([first_pass(b, has_article) for b in found])
+    lead = articles_lead(found)
+    labels = second_pass([first_pass(b, lead) for b in found])
     return " ".join(b.text for b, kept in zip(found, labels) if kept)
 
 
