@@ -53,6 +53,26 @@ def test_contexts_reveal_other_identifiers(spark):
     assert clean[24].text == "mail <email>" and clean[22].text is None and clean[21].text == rows[21]
 
 
+def learned(spark, rows):
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    return {r.doc_id: r.s for r in pd.personal_data(docs).select("doc_id", pd.written(F.col("learned")).alias("s")).collect()}
+
+
+def test_learned_identifiers_reveal_more(spark):
+    """Made-up numbers: those after known words teach a form, and this the words of the next ones."""
+    rows = [f"you can call me at +1 617 555 01{i:02} today" for i in range(30)]
+    rows += [f"you can call me at 617-555-02{i:02} today" for i in range(5)]
+    rows += [f"ring the desk 617-555-02{i % 5:02} today" for i in range(5)] + ["mind the desk 617-555-0299 today", "the invoice 617-555-0300 is paid"]
+    found = learned(spark, rows)
+    assert found[40] == "other:14:26" and found[41] == ""
+
+
+def test_identifiers_that_stand_close_together(spark):
+    rows = [f"user{i}@example.com, phone +1 617 555 01{i:02}" for i in range(20)] + ["jane@example.com, phone 617-555-0177", "jim@example.com, phone (617-555-0178)"]
+    found = learned(spark, rows)
+    assert found[20] == "other:24:36" and found[21] == "other:24:36"
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pd.personal_data(docs).count() == pd.masked(docs).count() == 0

@@ -1,14 +1,16 @@
 """Personal data in texts: fixed patterns first, then patterns learned from where they matched.
 
 E-mail addresses, IP addresses, payment cards and telephone numbers have a form of
-their own.  What they match are the seeds of a bootstrap: the two words before a seed
-are a lexical pattern, and other identifiers after the same words are its instances.
-Patterns and instances score each other over the graph between them, and instances of
-trusted patterns are reported as kind ``other``.  Everything runs as SQL functions.
+their own.  What they match are the seeds of a bootstrap: the two words before a seed are
+a lexical pattern, as are the last word and the shape of the seed, and other identifiers
+that fit are its instances.  Patterns and instances score each other over the graph
+between them; trusted instances are seeds of the next round, until a round finds no more,
+and are reported as kind ``other``.  Everything runs as SQL functions.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -29,9 +31,10 @@ KINDS = ("email", "ip", "card", "phone", "other")
 # Tokens with a digit or an @, which may be identifiers, and how many digits make one.
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 IDENTIFIER = r"@|(?:[0-9][^0-9]*){6}"
-ROUNDS = 3
+ROUNDS = 3  # at least
 KNOWN_VALUES = 3  # different seeds that a pattern needs
 TRUST = 0.8
+BEFORE = 80  # characters in which the words before an identifier are looked for
 
 
 def digits(match: Column) -> Column:
@@ -51,15 +54,18 @@ def passes_luhn(number: Column) -> Column:
 def matches(text: Column, pattern: str, value: Callable[[Column, Column, Column, Column], Column], kind: str) -> Column:
     """An array of ``value(match, start, end, text before)`` for each match, without nulls.
 
+    The text before is cut to its last ``BEFORE`` characters, earlier matches among them.
     ``start`` and ``end`` are code points: what lies between matches gives their places.
     """
     found = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"), F.split(text, pattern, -1).alias("before"))
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{kind}>)").alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.expr(f"cast(array() as array<{kind}>)").alias("found"))
 
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + F.length(x["before"])
         end = begin + F.length(x["match"])
-        return F.struct(end.alias("at"), F.array_append(state["found"], value(x["match"], begin, end, x["before"])).alias("found"))
+        before = F.substring(F.concat(state["tail"], x["before"]), -BEFORE, BEFORE)
+        tail = F.substring(F.concat(before, x["match"]), -BEFORE, BEFORE)
+        return F.struct(end.alias("at"), tail.alias("tail"), F.array_append(state["found"], value(x["match"], begin, end, before)).alias("found"))
 
     steps = F.filter(found, lambda x: x["match"].isNotNull())
     return F.array_compact(F.aggregate(steps, start, step, lambda s: s["found"]))
@@ -90,43 +96,58 @@ def fixed_spans(text: Column) -> Column:
     ))
 
 
-def words_before(text: Column) -> Column:
-    """The last two words of a text that ends in white space, else an empty string."""
-    return F.regexp_replace(F.regexp_extract(F.lower(F.substring(text, -80, 80)), r"(\S+\s+\S+)\s+$", 1), r"\s+", " ")
+def patterns(before: Column, value: Column) -> Column:
+    """What an identifier is known by: the two words before it, and the last word with the value's shape.
+
+    Other identifiers among the words count as #, and marks such as an opening bracket
+    may stand before the value.
+    """
+    words = F.regexp_replace(F.lower(before), r"\S*[0-9@]\S*(?=\s)", "#")
+    last = r"\s+[^\p{L}0-9+@\s]*$"
+    two, one = F.regexp_extract(words, r"(\S+\s+\S+)" + last, 1), F.regexp_extract(words, r"(\S+)" + last, 1)
+    shape = F.regexp_replace(F.regexp_replace(value, r"\p{L}", "a"), "[0-9]", "9")
+    return F.array_compact(F.array(
+        F.when(two != "", F.concat(F.lit("w "), F.regexp_replace(two, r"\s+", " "))), F.when(one != "", F.concat_ws(" ", F.lit("s"), one, shape))))
 
 
 def identifiers(docs: DataFrame) -> DataFrame:
-    """(row_key, start, end, value, pattern, known): fixed spans and other tokens that look like identifiers, with the two words before them."""
-    kind = "struct<start:int,end:int,value:string,pattern:string>"
+    """(row_key, start, end, value, patterns, known): fixed spans and other tokens that look like identifiers."""
+    kind = "struct<start:int,end:int,value:string,patterns:array<string>>"
 
     def value(match: Column, start: Column, end: Column, before: Column) -> Column:
         core = F.regexp_extract(match, r"^[^\p{L}0-9+@]*(.*?)[^\p{L}0-9]*$", 1)
         skipped = F.length(F.regexp_extract(match, r"^[^\p{L}0-9+@]*", 0))
-        span = F.struct((start + skipped).alias("start"), (start + skipped + F.length(core)).alias("end"), core.alias("value"), words_before(before).alias("pattern"))
+        span = F.struct((start + skipped).alias("start"), (start + skipped + F.length(core)).alias("end"), core.alias("value"), patterns(before, core).alias("patterns"))
         return F.when(core.rlike(IDENTIFIER), span)
 
     tokens = docs.where(F.col("text").rlike("[0-9@]")).select("row_key", "fixed", F.explode(matches(F.col("text"), TOKEN, value, kind)).alias("t"))
     others = tokens.where(~F.exists("fixed", lambda s: (s["start"] < F.col("t.end")) & (s["end"] > F.col("t.start")))).select("row_key", "t.*", F.lit(False).alias("known"))
     start, end = F.col("s.start"), F.col("s.end")
-    before = F.substring(F.col("text"), F.greatest(start - 79, F.lit(1)), F.least(start, F.lit(80)))
+    before = F.substring(F.col("text"), F.greatest(start - BEFORE + 1, F.lit(1)), F.least(start, F.lit(BEFORE)))
+    seed = F.substring(F.col("text"), start + 1, end - start)
     seeds = docs.where(F.size("fixed") > 0).select("row_key", "text", F.explode("fixed").alias("s")).select(
-        "row_key", start.alias("start"), end.alias("end"), F.substring(F.col("text"), start + 1, end - start).alias("value"), words_before(before).alias("pattern"), F.lit(True).alias("known"))
-    return others.unionByName(seeds).where("pattern <> ''")
+        "row_key", start.alias("start"), end.alias("end"), seed.alias("value"), patterns(before, seed).alias("patterns"), F.lit(True).alias("known"))
+    return others.unionByName(seeds).where("size(patterns) > 0")
 
 
 def learned_spans(docs: DataFrame) -> DataFrame:
     """(row_key, learned): spans of identifiers that trusted patterns point to."""
     tokens = stored(identifiers(docs), "identifiers")
-    edges = stored(tokens.groupBy("pattern", "value").agg(F.max("known").alias("known")), "pattern-instances")
-    scores = edges.withColumn("score", F.col("known").cast("double"))
-    for _ in range(ROUNDS):
+    edges = stored(tokens.select(F.explode("patterns").alias("pattern"), "value", "known").groupBy("pattern", "value").agg(F.max("known").alias("known")), "pattern-instances")
+    scores, reached = edges.withColumn("score", F.col("known").cast("double")), -1
+    for n in itertools.count(1):
         # A pattern is worth the mean of its instances, with one bad instance assumed; an
-        # unknown instance is right unless all its patterns are wrong.
-        patterns = scores.groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("trust"), F.count_if("known").alias("seeds")).where(F.col("seeds") >= KNOWN_VALUES)
-        values = edges.join(patterns, "pattern").groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("belief"))
-        scores = edges.join(values, "value", "left").select(
-            "pattern", "value", "known", F.when(F.col("known"), 1.0).otherwise(F.coalesce("belief", F.lit(0.0))).alias("score"))
+        # unknown instance is right unless all its patterns of one sort are wrong.  Scores
+        # never fall, so that the rounds come to an end.
+        trusts = scores.groupBy("pattern").agg(
+            (F.sum("score") / (F.count("*") + 1)).alias("trust"), F.count_if(F.col("score") >= TRUST).alias("seeds")).where(F.col("seeds") >= KNOWN_VALUES)
+        sorts = edges.join(trusts, "pattern").groupBy("value", F.substring("pattern", 1, 1).alias("sort")).agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("belief"))
+        values = sorts.groupBy("value").agg(F.max("belief").alias("belief"))
+        score = F.when(F.col("known") | (F.col("belief") >= TRUST), 1.0).otherwise(F.coalesce("belief", F.lit(0.0)))
+        scores = stored(edges.join(values, "value", "left").select("pattern", "value", "known", score.alias("score")), "scores")
+        before, reached = reached, scores.where(F.col("score") >= TRUST).count()
+        if n >= ROUNDS and reached == before:
+            break
     trusted = stored(scores.where(~F.col("known") & (F.col("score") >= TRUST)).select("value").distinct(), "trusted-instances")
     span = F.struct("start", F.lit(KINDS.index("other")).alias("rank"), "end")
     return tokens.where(~F.col("known")).join(trusted, "value").groupBy("row_key").agg(F.collect_set(span).alias("learned"))
