@@ -100,14 +100,16 @@ def patterns(before: Column, value: Column) -> Column:
     """What an identifier is known by: the two words before it, and the last word with the value's shape.
 
     Other identifiers among the words count as #, and marks such as an opening bracket
-    may stand before the value.
+    may stand before the value.  Shape says nothing of numbers that look like a card or an
+    IP address: whether they are valid does.
     """
     words = F.regexp_replace(F.lower(before), r"\S*[0-9@]\S*(?=\s)", "#")
     last = r"\s+[^\p{L}0-9+@\s]*$"
     two, one = F.regexp_extract(words, r"(\S+\s+\S+)" + last, 1), F.regexp_extract(words, r"(\S+)" + last, 1)
     shape = F.regexp_replace(F.regexp_replace(value, r"\p{L}", "a"), "[0-9]", "9")
+    checked = value.rlike(r"^[0-9](?:[ -]?[0-9]){11,}$|^[0-9]+(?:\.[0-9]+){3}$")
     return F.array_compact(F.array(
-        F.when(two != "", F.concat(F.lit("w "), F.regexp_replace(two, r"\s+", " "))), F.when(one != "", F.concat_ws(" ", F.lit("s"), one, shape))))
+        F.when(two != "", F.concat(F.lit("w "), F.regexp_replace(two, r"\s+", " "))), F.when((one != "") & ~checked, F.concat_ws(" ", F.lit("s"), one, shape))))
 
 
 def identifiers(docs: DataFrame) -> DataFrame:
