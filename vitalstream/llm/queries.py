@@ -1,8 +1,8 @@
 """Named queries over the corpus tables: functions of ``(spark, folder)``.
 
 ``folder`` holds one Parquet dataset per table: documents (doc_id, text, ...), labels
-(doc_id, quality, toxic), pages (page_id, url, html), embeddings (vec_id, embedding)
-and conversations (conv_id, turn, role, text).  Tokenizer files lie in the folder that
+(doc_id, quality, toxic), pages (page_id, url, html), embeddings (vec_id, embedding,
+label), benchmark (item_id, text) and conversations (conv_id, turn, role, text).  Tokenizer files lie in the folder that
 the environment variable TOKENIZER_DIR names.
 """
 
@@ -18,10 +18,13 @@ from vitalstream.llm.importance import resample
 from vitalstream.llm.near_duplicates import near_duplicates
 from vitalstream.llm.packing import pack
 from vitalstream.llm.personal_data import personal_data, written
+from vitalstream.llm.ranked_search import rank_documents
 from vitalstream.llm.repeated_passages import repeated_passages
-from vitalstream.llm.tables import documents
+from vitalstream.llm.tables import documents, stored
+from vitalstream.llm.token_files import encoded, read_token_files, write_token_files
 from vitalstream.llm.tokens import decode_ids, encode_texts
 from vitalstream.llm.transcripts import format_chats
+from vitalstream.llm.vector_codes import books_digest, compress_vectors, whole_vectors, with_label_error
 from vitalstream.llm.vector_search import quantized, top_k
 from vitalstream.tables import read_table
 
@@ -80,3 +83,22 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as canonical turns, roles recovered where they are missing."""
     return format_chats(read_table(spark, folder, "conversations"))
+
+
+def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens written to searchable files and read back: its place among all tokens, length and checksum."""
+    files = write_token_files(stored(encoded(documents(spark, folder), tokenizer_file("byte_bpe_50k.json")), "encoded"))
+    n_tokens = F.floor(F.length("ids") / 4).cast("bigint").alias("n_tokens")
+    return read_token_files(files).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, their errors alone and by label, and a digest of the codebooks."""
+    codes, books = compress_vectors(whole_vectors(read_table(spark, folder, "embeddings")))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code")
+    return with_label_error(codes).select("vec_id", code, "error", "label_error", F.lit(books_digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its words."""
+    return rank_documents(documents(spark, folder), read_table(spark, folder, "benchmark"))
