@@ -1,6 +1,5 @@
 """Token files: exact round trips, and lookups against plain lists."""
 
-import io
 import os
 import random
 from itertools import accumulate
@@ -47,11 +46,12 @@ def test_corpus_round_trip(spark, tokenizer_dir, ids_per_file):
     docs = [(i * 3 - 30, t) for i, t in enumerate(texts)] + [(1000, None), (1001, ""), (1002, "word " * 40_000), (None, "no id"), (0, texts[10])]
     rng.shuffle(docs)
     table = spark.createDataFrame([(t, i, 1) for i, t in docs], "text string, doc_id long, start int").repartition(4)
-    files = tf.write_token_files(tf.encoded(table, path), ids_per_file)
+    files = tf.write_token_files(table, path, ids_per_file)
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
+    docs.sort(key=lambda d: d[1] or "")
     want = [(i, [*plain.encode(t or "", add_special_tokens=False).ids, 0]) for i, t in docs]
-    want.sort(key=lambda r: (r[0] is not None, r[0], np.array(r[1], "<u4").tobytes()))
+    want.sort(key=lambda r: (r[0] is not None, r[0]))
     starts = [0, *accumulate(len(x) for _, x in want)]
     got = [(r.start, r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in tf.read_token_files(files).collect()]
     assert sorted(got, key=lambda r: r[0]) == [(s, i, x) for s, (i, x) in zip(starts, want)]
@@ -63,5 +63,5 @@ def test_corpus_round_trip(spark, tokenizer_dir, ids_per_file):
 
 def test_empty_table(spark, tokenizer_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    files = tf.write_token_files(tf.encoded(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json")))
+    files = tf.write_token_files(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     assert files.count() == 0 and tf.read_token_files(files).count() == 0

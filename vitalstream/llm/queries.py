@@ -20,8 +20,8 @@ from vitalstream.llm.packing import pack
 from vitalstream.llm.personal_data import personal_data, written
 from vitalstream.llm.ranked_search import rank_documents
 from vitalstream.llm.repeated_passages import repeated_passages
-from vitalstream.llm.tables import documents, stored
-from vitalstream.llm.token_files import encoded, read_token_files, write_token_files
+from vitalstream.llm.tables import documents
+from vitalstream.llm.token_files import read_token_files, write_token_files
 from vitalstream.llm.tokens import decode_ids, encode_texts
 from vitalstream.llm.transcripts import format_chats
 from vitalstream.llm.vector_codes import books_digest, compress_vectors, whole_vectors, with_label_error
@@ -87,7 +87,7 @@ def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens written to searchable files and read back: its place among all tokens, length and checksum."""
-    files = write_token_files(stored(encoded(documents(spark, folder), tokenizer_file("byte_bpe_50k.json")), "encoded"))
+    files = write_token_files(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
     n_tokens = F.floor(F.length("ids") / 4).cast("bigint").alias("n_tokens")
     return read_token_files(files).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 

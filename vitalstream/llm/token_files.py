@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalstream.llm.packing import encoding
-from vitalstream.llm.tables import map_batches, stored
+from vitalstream.llm.tables import stored
 from vitalstream.session import new_work_dir
 
 END_OF_DOCUMENT = 0
@@ -34,6 +34,7 @@ END_OF_DOCUMENT = 0
 IDS_PER_FILE = 1 << 22
 # Beyond as many ranges of documents, each task writes several files.
 MOST_RANGES = 20_000
+BYTES_PER_ID = 3
 BLOCK_BITS = 1 << 16
 FILES = "range int, file int, path string, documents bigint, ids bigint"
 
@@ -161,57 +162,43 @@ class TokenFile:
         return ids
 
 
-def encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(doc_id, ids): each text's ids and the end mark, as little-endian unsigned 32-bit numbers.
+def write_token_files(docs: DataFrame, tokenizer_path: str, ids_per_file: int = IDS_PER_FILE) -> DataFrame:
+    """Encodes all texts and writes them in ascending doc_id order; returns the list of files (range, file, path, documents, ids).
 
-    A null text counts as an empty one; text that looks like a special token is ordinary text.
+    Each document's ids are followed by an end mark.  A null text counts as an empty one,
+    and text that looks like a special token is ordinary text.  Documents are dealt out by
+    ranges of doc_id, a range to a task, which encodes them and closes a file after
+    ``ids_per_file`` ids.  A task that runs twice writes new files, and only those in the
+    returned list count.  A null doc_id comes first; rows with equal doc_id are ordered by
+    their texts.  An empty table gives an empty list.
     """
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode, out = encoding(tokenizer_path).encode_to_numpy, []
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for text in batch.column(1):
-            out.append(encode(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end)
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["doc_id", "ids"])
-
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), run, "doc_id bigint, ids binary")
-
-
-def write_token_files(ids: DataFrame, ids_per_file: int = IDS_PER_FILE) -> DataFrame:
-    """Writes (doc_id, ids) in ascending doc_id order and returns the list of files (range, file, path, documents, ids).
-
-    Documents are dealt out by ranges of doc_id, a range to a task, and each task closes
-    a file after ``ids_per_file`` ids.  A task that runs twice writes new files, and only
-    those in the returned list count.  A null doc_id comes first; rows with equal doc_id
-    are ordered by their ids.  An empty table gives an empty list.
-    """
-    folder = new_work_dir(ids.sparkSession, "token-files")
-    total = ids.agg(F.sum(F.length("ids"))).first()[0] or 0
-    ranges = min(total // 4 // ids_per_file + 1, MOST_RANGES)
-    ordered = ids.select("doc_id", "ids").repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "ids")
+    folder = new_work_dir(docs.sparkSession, "token-files")
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = min(total // (BYTES_PER_ID * ids_per_file) + 1, MOST_RANGES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    ordered = texts.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoding(tokenizer_path).encode_to_numpy
         system, root = file_system(folder)
         system.create_dir(root, recursive=True)
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
         doc_ids: list[int | None] = []
         number = size = at = 0
 
         def close() -> pa.RecordBatch:
             path = f"tokens-{uuid.uuid4().hex}.wm"
-            ends = np.cumsum([len(x) // 4 for x in held])
-            tokens = np.frombuffer(b"".join(held), "<u4")
             with system.open_output_stream(f"{root}/{path}") as out:
-                for part in written_matrix(tokens, doc_ids, ends):
+                for part in written_matrix(np.concatenate(held), doc_ids, np.cumsum([len(x) for x in held])):
                     out.write(part)
-            row = {"range": at, "file": number, "path": f"{folder}/{path}", "documents": len(held), "ids": len(tokens)}
-            return pa.RecordBatch.from_pylist([row], pa.schema([("range", pa.int32()), ("file", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("ids", pa.int64())]))
+            columns = [pa.array([x], kind) for x, kind in zip((at, number, f"{folder}/{path}", len(held), size), (pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64()))]
+            return pa.RecordBatch.from_arrays(columns, ["range", "file", "path", "documents", "ids"])
 
         for batch in batches:
-            for doc_id, row, at in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                held.append(row.as_py())
+            for doc_id, text, at in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                held.append(np.append(encode(text.as_py(), disallowed_special=()), np.uint32(END_OF_DOCUMENT)))
                 doc_ids.append(doc_id)
-                size += len(held[-1]) // 4
+                size += len(held[-1])
                 if size >= ids_per_file:
                     yield close()
                     held, doc_ids, number, size = [], [], number + 1, 0
@@ -249,7 +236,10 @@ def each_file(files: DataFrame, function, schema: str) -> DataFrame:
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
-    """(doc_id, start, ids) of every document in the files: ``start`` counts the ids of all documents before it."""
+    """(doc_id, start, ids) of every document in the files.
+
+    ``start`` counts the ids of all documents before it; ``ids`` holds little-endian unsigned 32-bit numbers.
+    """
 
     def run(file: TokenFile, start: int) -> Iterator[pa.RecordBatch]:
         data = file.tokens().astype("<u4")
