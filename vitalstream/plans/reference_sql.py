@@ -60,7 +60,7 @@ device_rules AS (
 
 _ALERTS = f"""
 alerts AS (
-  SELECT d.msg_partition, d.msg_offset, d.patient_id, d.date_time, r.rule_id, r.label AS alert_metric, v.val AS value,
+  SELECT d.msg_partition, d.msg_offset, d.broker_ts, d.patient_id, d.date_time, r.rule_id, r.label AS alert_metric, v.val AS value,
          '(' || regexp_replace(CAST(r.normal_low_val AS VARCHAR), '\\.0$', '') || '-'
              || regexp_replace(CAST(r.normal_high_val AS VARCHAR), '\\.0$', '') || ')' AS threshold_range,
          r.normal_low_val, r.normal_high_val,
@@ -605,6 +605,29 @@ _NOTIFICATION = """
 || 'Must be in: (' || regexp_replace(CAST(a.normal_low_val AS VARCHAR), '\\.0$', '') || ', '
 || regexp_replace(CAST(a.normal_high_val AS VARCHAR), '\\.0$', '') || ')'"""
 
+ALERT_COOLDOWN_JOB = f"""
+WITH RECURSIVE {_DECODED}, {_DEVICE_RULES}, {_ALERTS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY patient_id, alert_metric ORDER BY broker_ts, msg_partition, msg_offset) AS n
+  FROM alerts WHERE patient_id IS NOT NULL
+),
+linked AS (
+  SELECT r.*, (SELECT min(later.n) FROM ranked later
+               WHERE later.patient_id = r.patient_id AND later.alert_metric = r.alert_metric
+                 AND later.broker_ts >= r.broker_ts + INTERVAL 15 MINUTES) AS following
+  FROM ranked r
+),
+sent AS (
+  SELECT *, 0 AS held_back FROM linked WHERE n = 1
+  UNION ALL
+  SELECT l.*, l.n - s.n - 1 FROM sent s
+  JOIN linked l ON l.patient_id = s.patient_id AND l.alert_metric = s.alert_metric AND l.n = s.following
+)
+SELECT msg_partition, msg_offset, alert_metric, patient_id, value, broker_ts, held_back FROM sent
+UNION ALL
+SELECT msg_partition, msg_offset, alert_metric, patient_id, value, broker_ts, 0 FROM alerts WHERE patient_id IS NULL
+"""
+
 DEVICE_NOTIFICATION_TEXT = f"""
 WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}, {_FIRST_MATCH.strip()}
 SELECT a.msg_partition, a.msg_offset, a.alert_metric, {_NOTIFICATION} AS message

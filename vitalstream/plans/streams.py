@@ -25,6 +25,7 @@ from vitalstream.sinks.outbox import deliver, folder_publisher
 from vitalstream.sinks.warehouse import WarehouseInserter, warehouse_tables
 from vitalstream.sources.topic import read_folder_topic
 from vitalstream.streaming import stateful
+from vitalstream.streaming.cooldown import AlertCooldown
 from vitalstream.streaming.device_monitor import DeviceMonitor, MonitorTables, batch_counts, run_monitor
 from vitalstream.streaming.runner import drain, run_continuously, stop_when_idle
 from vitalstream.plans.common import DEVICE_KEY, detected_at, device_rules, table
@@ -126,6 +127,13 @@ def alert_outbox_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return outbox
 
 
+def alert_cooldown_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that doctors are notified of: one per patient and metric in fifteen minutes, with the number held back before it."""
+    job = AlertCooldown(spark, device_rules(spark, folder), table(spark, folder, tables.PATIENTS), new_work_dir(spark, "alert-cooldown"))
+    job.run(device_stream(spark, folder))
+    return job.sent().select("msg_partition", "msg_offset", "alert_metric", "patient_id", "value", "broker_ts", "held_back")
+
+
 def stream_enrich_fresh_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Alert records enriched with patient details re-read in every micro-batch."""
     out = _run(spark, folder, "fresh-patients", sinks=("enriched",), reload_patients=True)
