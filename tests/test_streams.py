@@ -22,7 +22,7 @@ from vitalstream.sinks.batches import BatchTable
 from vitalstream.sources.topic import RECORD_SCHEMA, read_folder_topic
 from vitalstream.streaming import stateful
 from vitalstream.streaming.device_monitor import DeviceMonitor, MonitorTables, batch_counts, run_monitor
-from vitalstream.streaming.ward import WardIngest
+from vitalstream.streaming.ward import WardFeed
 
 RULES = [
     (7, "device", "Heart Rate", "Heart Rate", 50.0, 100.0, "bpm"),
@@ -137,7 +137,10 @@ class FailOnce:
 def test_restart_between_sinks_loses_and_doubles_nothing(spark, rules, patients, sink, batch_id):
     topic = build_topic(spark)
     out = MonitorTables(scratch())
-    stream = lambda: read_folder_topic(spark, topic, max_files_per_trigger=1)
+
+    def stream():
+        return read_folder_topic(spark, topic, max_files_per_trigger=1)
+
     with pytest.raises((StreamingQueryException, RuntimeError)):
         run_monitor(stream(), DeviceMonitor(spark, rules, lambda: patients, out, after_sink=FailOnce(sink, batch_id)))
     run_monitor(stream(), DeviceMonitor(spark, rules, lambda: patients, out))
@@ -220,7 +223,7 @@ def test_ward_ingest_restart_adds_only_new_files(spark):
     _write_ward_file(inbox, "ward2_b.csv", [HEADER, "3,59.0,89.0,59.0,36.4,11.0,94.0", HEADER, "4,1,2"], 200)
     root = scratch()
     stamp = dt.datetime(2024, 3, 11, 0, 0, 0, 123456, tzinfo=dt.timezone.utc)
-    job = WardIngest(spark, inbox, root, stamp, max_files_per_trigger=1)
+    job = WardFeed(spark, inbox, root, ingested_at=stamp, max_files_per_trigger=1)
     job.run()
     job.run()
     lines = [("ward1_a.csv", i + 1, l) for i, l in enumerate(first)] + [
@@ -231,7 +234,7 @@ def test_ward_ingest_restart_adds_only_new_files(spark):
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
     assert {r.batch_id for r in got.collect()} == {0, 1}
     assert job.archive.read(spark).count() == 5
-    published = decode_ward_messages(spark.read.parquet(job.topic))
+    published = decode_ward_messages(job.vitals.read(spark))
     for rows in (job.archive.read(spark), published):
         assert [r[0] for r in rows.selectExpr("unix_micros(ingested_at)").distinct().collect()] == [1710115200123000]
     assert sorted((r.file_name, r.line_no) for r in job.quarantine.read(spark).collect()) == [
@@ -239,4 +242,4 @@ def test_ward_ingest_restart_adds_only_new_files(spark):
     _write_ward_file(inbox, "ward3_c.csv", [HEADER, "5,80,100,70,37,16,98"], 0)
     job.run()
     assert job.readings.read(spark).count() == 6
-    assert spark.read.parquet(job.topic).count() == 6
+    assert job.vitals.read(spark).count() == 6

@@ -25,10 +25,15 @@ COMMITS = "_commits"
 
 
 class BatchTable:
-    """A folder of per-batch appends in one format (``parquet`` or ``csv``)."""
+    """A folder of per-batch appends in one format (``parquet`` or ``csv``).
+
+    ``partition_by`` names columns by which each batch is laid out, so that readers of a
+    few of their values skip the rest.
+    """
 
     def __init__(self, path: str, fmt: str = "parquet", options: dict[str, str] | None = None,
-                 schema: T.StructType | None = None):
+                 schema: T.StructType | None = None, partition_by: tuple[str, ...] = ()):
+        self.partition_by = partition_by
         self.path = path.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
@@ -52,8 +57,8 @@ class BatchTable:
         attempt = "a" + uuid.uuid4().hex[:16]
         if self.schema is None:
             self.schema = df.schema
-        df.write.format(self.fmt).options(**self.options).save(f"{self._batch_dir(batch_id)}/attempt={attempt}")
-        marker = spark.range(1).select(F.lit(attempt).alias("committed_attempt"))
+        df.write.partitionBy(*self.partition_by).format(self.fmt).options(**self.options).save(f"{self._batch_dir(batch_id)}/attempt={attempt}")
+        marker = spark.range(0, 1, 1, 1).select(F.lit(attempt).alias("committed_attempt"), F.lit(int(batch_id)).cast("bigint").alias("committed_batch"))
         marker.write.parquet(f"{self.path}/{COMMITS}/batch_id={int(batch_id)}/attempt={attempt}")
         return True
 
@@ -85,6 +90,15 @@ class BatchTable:
         kept = rows.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
         return kept.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The committed rows of one batch."""
+        return self.read(spark).where(F.col("batch_id") == int(batch_id)).drop("batch_id")
+
+    def commits_stream(self, spark: SparkSession, max_batches: int) -> DataFrame:
+        """(committed_attempt, committed_batch) of each batch as it is committed; ``max_batches`` bounds each micro-batch."""
+        reader = spark.readStream.schema("committed_attempt string, committed_batch bigint").option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", max_batches).parquet(f"{self.path}/{COMMITS}")
+
     def _empty_schema(self) -> T.StructType:
         fields = list(self.schema.fields) if self.schema is not None else []
         return T.StructType(fields + [T.StructField("batch_id", T.LongType())])

@@ -6,14 +6,22 @@ Kafka source maps its ``partition``, ``offset`` and ``timestamp`` to those names
 so every operator downstream sees one layout.  The folder transport serves
 environments without a broker (and tests): a topic is a folder of Parquet files
 of records, read as a file stream in arrival order.
+
+Jobs take a ``FolderTopic`` or a ``KafkaTopic`` and treat both alike.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalstream.sinks.batches import BatchTable
+from vitalstream.streaming.runner import drain
+
 HEADER_TYPE = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
 
 RECORD_SCHEMA = T.StructType([
@@ -103,3 +111,61 @@ def write_kafka_batch(df: DataFrame, servers: str, topic: str) -> None:
     """Publishes a batch of ``value`` rows (and ``headers``, if present) to Kafka, key-less."""
     cols = ["value"] + (["headers"] if "headers" in df.columns else [])
     df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+
+# Published batches that a reader of a folder topic takes at a time.
+BATCHES_PER_TRIGGER = 64
+
+
+class FolderTopic:
+    """A topic kept in a folder.  A batch published again after a failure is stored once."""
+
+    def __init__(self, path: str, name: str):
+        self.name = name
+        self.table = BatchTable(path, schema=RECORD_WITH_HEADERS)
+
+    def publish(self, rows: DataFrame, batch_id: int, headers: dict[str, str] | None = None) -> DataFrame:
+        """Publishes rows with a ``value`` column and returns the records that the topic holds for the batch."""
+        records = to_records(rows, self.name, batch_id, headers)
+        if not headers:
+            records = records.withColumn("headers", F.lit(None).cast(HEADER_TYPE))
+        self.table.write(records, batch_id)
+        return self.table.read_batch(rows.sparkSession, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.table.read(spark).drop("batch_id")
+
+    def for_each_batch(self, spark: SparkSession, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+        """Hands all records not yet seen by ``checkpoint`` to ``handler(records, batch_id)``, then returns."""
+
+        def run(commits: DataFrame, batch_id: int) -> None:
+            new = [r.committed_batch for r in commits.collect()]  # at most BATCHES_PER_TRIGGER rows
+            handler(self.table.read(spark).where(F.col("batch_id").isin(new)).drop("batch_id"), batch_id)
+
+        try:
+            stream = self.table.commits_stream(spark, BATCHES_PER_TRIGGER)
+        except AnalysisException:  # nothing has been published
+            return
+        drain(stream.writeStream.foreachBatch(run), checkpoint)
+
+
+class KafkaTopic:
+    """A topic on a Kafka broker (needs the Kafka connector).
+
+    A batch published again after a failure stands in the topic twice; its headers tell
+    consumers which records are the same.
+    """
+
+    def __init__(self, servers: str, name: str, max_offsets_per_trigger: int | None = None):
+        self.servers, self.name, self.max_offsets = servers, name, max_offsets_per_trigger
+
+    def publish(self, rows: DataFrame, batch_id: int, headers: dict[str, str] | None = None) -> DataFrame:
+        """Publishes rows with a ``value`` column and returns them as records."""
+        records = to_records(rows, self.name, batch_id, headers)
+        write_kafka_batch(records, self.servers, self.name)
+        return records
+
+    def for_each_batch(self, spark: SparkSession, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+        """Hands all records not yet seen by ``checkpoint`` to ``handler(records, batch_id)``, then returns."""
+        stream = read_kafka_topic(spark, self.servers, self.name, max_offsets_per_trigger=self.max_offsets)
+        drain(stream.writeStream.foreachBatch(handler), checkpoint)
