@@ -7,7 +7,11 @@ import uuid
 
 import pytest
 
-from vitalstream.sinks.warehouse import Warehouse, export_csv
+from tests.test_streams import RULES, RULE_SCHEMA, build_topic
+from vitalstream.functions.profiles import DEVICE
+from vitalstream.operators.rules import feed_rules
+from vitalstream.sinks.warehouse import LiveWarehouse, Warehouse, WarehouseInserter, export_csv
+from vitalstream.sources.topic import RECORD_SCHEMA
 
 HEADER = "patient_id,heart_rate,systolic_bp,diastolic_bp,temperature,respiration_rate,spo2,date_time\n"
 
@@ -62,3 +66,28 @@ def test_export_round_trip_through_bulk_load(spark, small):
     export_csv(patients, f"{root}/patients")
     wh.bulk_load_csv(f"{root}/patients", "patients")
     assert sorted(map(repr, wh.table("patients").collect())) == sorted(map(repr, patients.collect()))
+
+
+def test_loads_and_replayed_batches_count_once(spark):
+    rules = feed_rules(spark.createDataFrame(RULES, RULE_SCHEMA), DEVICE)
+    messages = spark.read.schema(RECORD_SCHEMA).parquet(build_topic(spark))
+    history = spark.sql("SELECT 1L AS patient_id, 72 AS heart_rate, NULL AS systolic_bp, 70 AS diastolic_bp, double('NaN') AS temperature, "
+                        "16 AS respiration_rate, 97.5D AS spo2, TIMESTAMP_NTZ'2024-02-19 18:00:00' AS date_time")
+    logged = spark.sql("SELECT 1L AS patient_id, ' heart RATE ' AS alert_metric, double(NULL) AS value, '(50-100)' AS threshold_range, TIMESTAMP_NTZ'2024-02-19 23:59:59' AS alert_timestamp "
+                       "UNION ALL SELECT 1, ' Pulse', 2, '', TIMESTAMP_NTZ'2024-02-20 00:00:00'")
+
+    def dashboard(cuts, times):
+        warehouse = LiveWarehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        inserter = WarehouseInserter(rules, warehouse)
+        for _ in range(times):
+            warehouse.load("patient_vitals", history, "first load")
+            warehouse.load("alerts", logged, "first load")
+            for i in range(cuts):
+                inserter(messages.where(f"msg_offset % {cuts} = {i}"), i)
+        return {tuple(r)[:3]: (r.readings, r.mean_value and round(r.mean_value, 9), r.alerts) for r in warehouse.dashboard(spark, rules).collect()}
+
+    once = dashboard(1, 1)
+    assert dashboard(3, 2) == once
+    days = {(metric, str(day)): row for (patient, metric, day), row in once.items() if patient == 1 and day.month == 2}
+    assert days == {("Heart Rate", "2024-02-19"): (1, 72.0, 1), ("Diastolic BP", "2024-02-19"): (1, 70.0, 0), ("Respiration Rate", "2024-02-19"): (1, 16.0, 0),
+                    ("SpO2", "2024-02-19"): (1, 97.5, 0), ("Pulse", "2024-02-20"): (0, None, 1)}

@@ -503,6 +503,39 @@ WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}
 SELECT patient_id, alert_metric, value, threshold_range, TIMESTAMP '2024-03-11 00:00:00' AS alert_timestamp FROM alerts
 """
 
+LIVE_WAREHOUSE_JOB = f"""
+WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()},
+vitals AS (
+  SELECT patient_id, heart_rate, systolic_bp, diastolic_bp, temperature, respiration_rate, spo2, date_time FROM night_readings
+  UNION ALL
+  SELECT patient_id, heart_rate, systolic_bp, diastolic_bp, temperature, respiration_rate, spo2,
+         (date_time AT TIME ZONE 'UTC') - INTERVAL 5 HOURS FROM decoded
+),
+measured AS (
+  SELECT patient_id, CAST(date_time AS DATE) AS day, r.label AS metric, v.val
+  FROM vitals d,
+       LATERAL (VALUES ('Heart Rate', CAST(d.heart_rate AS DOUBLE)), ('Systolic BP', CAST(d.systolic_bp AS DOUBLE)),
+                       ('Diastolic BP', CAST(d.diastolic_bp AS DOUBLE)), ('Temperature', d.temperature),
+                       ('Respiration Rate', CAST(d.respiration_rate AS DOUBLE)), ('SpO2', d.spo2)) AS v(metric, val)
+       JOIN device_rules r ON r.metric = v.metric
+  WHERE patient_id IS NOT NULL AND date_time IS NOT NULL AND v.val IS NOT NULL AND NOT isnan(v.val)
+),
+logged AS (
+  SELECT patient_id, alert_metric, alert_timestamp AS logged_at FROM alert_history
+  UNION ALL
+  SELECT patient_id, alert_metric, (broker_ts AT TIME ZONE 'UTC') - INTERVAL 5 HOURS FROM alerts
+),
+named AS (
+  SELECT patient_id, CAST(logged_at AS DATE) AS day,
+         coalesce((SELECT min(label) FROM device_rules r WHERE lower(r.label) = lower(trim(l.alert_metric))), trim(alert_metric)) AS metric
+  FROM logged l WHERE patient_id IS NOT NULL
+)
+SELECT patient_id, metric, day, count(val) AS readings, avg(val) AS mean_value, count(alert) AS alerts
+FROM (SELECT patient_id, metric, day, val, NULL AS alert FROM measured
+      UNION ALL SELECT patient_id, metric, day, NULL, 1 FROM named)
+GROUP BY ALL
+"""
+
 RUNNING_ALERT_COUNTS = f"""
 WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}
 SELECT patient_id, alert_metric, count(*) AS alerts, max(date_time) AS last_value_time

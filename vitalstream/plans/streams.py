@@ -22,7 +22,7 @@ from vitalstream.operators.rules import bounded_broadcast
 from vitalstream.session import new_work_dir
 from vitalstream.sinks.batches import BatchTable
 from vitalstream.sinks.outbox import deliver, folder_publisher
-from vitalstream.sinks.warehouse import WarehouseInserter, warehouse_tables
+from vitalstream.sinks.warehouse import LiveWarehouse, WarehouseInserter
 from vitalstream.sources.topic import read_folder_topic
 from vitalstream.streaming import stateful
 from vitalstream.streaming.cooldown import AlertCooldown
@@ -141,15 +141,26 @@ def stream_enrich_fresh_patients(spark: SparkSession, folder: str) -> DataFrame:
                                               "patient_name", "address", "batch_id")
 
 
+def _insert_all(spark: SparkSession, folder: str, inserter: WarehouseInserter) -> None:
+    drain(device_stream(spark, folder).writeStream.foreachBatch(inserter), f"{inserter.warehouse.root}/_checkpoint")
+
+
 def warehouse_insert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each micro-batch's readings and alert records inserted into the warehouse; returns the alerts rows."""
-    root = new_work_dir(spark, "warehouse-stream")
-    wh = warehouse_tables(root)
-    inserter = WarehouseInserter(device_rules(spark, folder), wh, detected_at())
-    query = drain(device_stream(spark, folder).writeStream.foreachBatch(inserter), f"{root}/_checkpoint")
-    if not any(p.numInputRows for p in query.recentProgress):
-        inserter(table(spark, folder, tables.DEVICE_MESSAGES).limit(0), 0)
-    return wh["alerts"].read(spark).drop("batch_id")
+    warehouse = LiveWarehouse(new_work_dir(spark, "warehouse-stream"))
+    _insert_all(spark, folder, WarehouseInserter(device_rules(spark, folder), warehouse, utc_wall(detected_at())))
+    return warehouse.table(spark, "alerts").drop("day")
+
+
+def live_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """History and streamed device data in one set of warehouse tables; returns the patient dashboard over both."""
+    warehouse, rules = LiveWarehouse(new_work_dir(spark, "live-warehouse")), device_rules(spark, folder)
+    warehouse.load("patient_vitals", table(spark, folder, tables.NIGHT_READINGS), "night readings")
+    warehouse.load("alerts", table(spark, folder, tables.ALERT_HISTORY), "alert history")
+    _insert_all(spark, folder, WarehouseInserter(rules, warehouse))
+    path = f"{warehouse.root}/dashboard"
+    warehouse.dashboard(spark, rules).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

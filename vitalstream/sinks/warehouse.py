@@ -8,13 +8,15 @@ Tables (Parquet, in a catalog database at a given location):
   defaulting to the load time)
 
 Bulk loads read a headed CSV dataset by position with ``FAILFAST``, so a row of
-the wrong width or type fails the load, and append every row as is.  Streamed
-inserts go through ``BatchTable``s so a replayed micro-batch inserts nothing new.
+the wrong width or type fails the load, and append every row as is.
+
+``LiveWarehouse`` keeps the first and the last of these tables where streams write too.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 
 from vitalstream.functions.decode import decode_messages
 from vitalstream.functions.profiles import DEVICE
-from vitalstream.functions.times import utc_wall, wall_time
+from vitalstream.functions.times import wall_time
 from vitalstream.operators.alerts import alert_records
 from vitalstream.operators.rules import bounded_broadcast
 from vitalstream.sinks.batches import BatchTable
@@ -102,34 +104,75 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return restore_empty_text(spark.read.options(**{**CSV_READ, "mode": "PERMISSIVE"}).schema(schema).csv(path))
 
 
-def warehouse_tables(root: str) -> dict[str, BatchTable]:
-    return {"patient_vitals": BatchTable(f"{root}/patient_vitals"), "alerts": BatchTable(f"{root}/alerts")}
+class LiveWarehouse:
+    """``patient_vitals`` and ``alerts`` in one set of tables that bulk loads and streams both write.
+
+    Every load and every micro-batch is stored once, however often it is tried: a load is
+    known by its name, a micro-batch by its id.  The tables are laid out by ``day``, so that
+    a dashboard of a few days reads only those.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.tables = {
+            name: BatchTable(f"{self.root}/{name}", schema=_schema(f"{TABLES[name]}, day DATE"), partition_by=("day",))
+            for name in ("patient_vitals", "alerts")
+        }
+
+    def insert(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Adds the rows of one micro-batch; ``rows`` has the table's columns."""
+        schema = _schema(TABLES[table])
+        time = schema.names[-1]
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema]).withColumn("day", F.to_date(time))
+        # Rows of a day go to few files; a large day is split over tasks.
+        self.tables[table].write(rows.hint("rebalance", "day"), batch_id)
+
+    def load(self, table: str, rows: DataFrame, name: str) -> None:
+        """Adds a bulk load; loading under the same ``name`` again changes nothing."""
+        self.insert(table, rows, -1 - (zlib.crc32(name.encode()) & 0x7FFFFFFF))  # micro-batches count from 0 up
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        return self.tables[name].read(spark).drop("batch_id")
+
+    def dashboard(self, spark: SparkSession, rules: DataFrame) -> DataFrame:
+        """(patient_id, metric, day, readings, mean_value, alerts): one row per patient, metric and day with a value or an alert.
+
+        ``metric`` is the label of the device rule; stored alert labels match it in any case
+        and with outer blanks, and others are kept without them.
+        """
+        labels = {r["column"]: r.label for r in rules.groupBy("column").agg(F.min("label").alias("label")).collect()}  # six at most
+        labels = {column: labels.get(column, metric) for metric, column in DEVICE.fields}
+        vitals = self.table(spark, "patient_vitals").where("patient_id is not null and day is not null")
+        numbers = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in labels}
+        daily = vitals.groupBy("patient_id", "day").agg(*[F.struct(F.count(x).alias("readings"), F.avg(x).alias("mean_value")).alias(c) for c, x in numbers.items()])
+        metrics = F.array(*[F.struct(F.lit(label).alias("metric"), f"{c}.readings", f"{c}.mean_value") for c, label in labels.items()])
+        values = daily.select("patient_id", "day", F.inline(metrics)).where("readings > 0").withColumn("alerts", F.lit(0).cast("bigint"))
+        written = F.trim("alert_metric")
+        metric = F.coalesce(*[F.when(F.lower(written) == label.lower(), F.lit(label)) for label in labels.values()], written)
+        alerts = self.table(spark, "alerts").where("patient_id is not null and day is not null").groupBy("patient_id", "day", metric.alias("metric")).agg(F.count(F.lit(1)).alias("alerts"))
+        rows = values.unionByName(alerts, allowMissingColumns=True)
+        return rows.groupBy("patient_id", "metric", "day").agg(
+            F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"), F.max("mean_value").alias("mean_value"), F.sum("alerts").alias("alerts"))
 
 
 class WarehouseInserter:
     """``foreachBatch`` handler: readings with a patient id into ``patient_vitals``, alert records into ``alerts``.
 
     ``patient_vitals.date_time`` is the device wall time, as in the loaded history.
+    ``alert_time`` is the alerts' time, by default when the broker received the message,
+    in device wall time.
     """
 
-    def __init__(self, rules: DataFrame, tables: dict[str, BatchTable], detected_at: Column | None = None):
-        self.rules = bounded_broadcast(rules)
-        self.tables = tables
-        self.detected_at = detected_at
+    def __init__(self, rules: DataFrame, warehouse: LiveWarehouse, alert_time: Column | None = None):
+        self.rules, self.warehouse = bounded_broadcast(rules), warehouse
+        self.alert_time = wall_time(F.col("broker_ts")) if alert_time is None else alert_time
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch, keep=("msg_partition", "msg_offset")).persist()
+        decoded = decode_messages(batch, keep=("msg_partition", "msg_offset", "broker_ts")).persist()
         try:
-            vitals = decoded.filter(F.col("patient_id").isNotNull()).select(
-                "patient_id", "heart_rate", "systolic_bp", "diastolic_bp", "temperature", "respiration_rate", "spo2",
-                wall_time(F.col("date_time")).alias("date_time"),
-            )
-            self.tables["patient_vitals"].write(vitals, batch_id)
-            alerts = alert_records(decoded, self.rules, DEVICE, ["patient_id"], self.detected_at, broadcast_rules=False)
-            self.tables["alerts"].write(
-                alerts.select("patient_id", "alert_metric", "value", "threshold_range",
-                              utc_wall(F.col("alert_timestamp")).alias("alert_timestamp")),
-                batch_id,
-            )
+            vitals = decoded.filter(F.col("patient_id").isNotNull())
+            self.warehouse.insert("patient_vitals", vitals.withColumn("date_time", wall_time(F.col("date_time"))), batch_id)
+            alerts = alert_records(decoded, self.rules, DEVICE, ["patient_id", "broker_ts"], broadcast_rules=False)
+            self.warehouse.insert("alerts", alerts.withColumn("alert_timestamp", self.alert_time), batch_id)
         finally:
             decoded.unpersist()
