@@ -177,14 +177,16 @@ def _brute_force_retries(pdf, horizon=pd.Timedelta(minutes=10)):
     return sorted(set(kept))
 
 
+def _without_retries(spark, stream, topic):
+    out, stored = scratch(), spark.read.schema(RECORD_SCHEMA).parquet(topic)
+    table = BatchTable(f"{out}/copies", schema=stateful.payload_copies(stored).schema)
+    copies = stateful.settled_windows(spark, stateful.payload_copies, stream, stored, "10 minutes", table, f"{out}/ck", ["payload", "window_start"])
+    return sorted((r.msg_partition, r.msg_offset) for r in stateful.first_copies(copies).collect())
+
+
 def test_stream_retry_removal_matches_brute_force(spark):
     topic = build_topic(spark, n=90, files=3, repeat_every=4)
-    out = scratch()
-    kept = stateful.drop_retries(read_folder_topic(spark, topic, max_files_per_trigger=1))
-    q = kept.writeStream.format("parquet").option("path", f"{out}/kept").option("checkpointLocation", f"{out}/ck") \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
-    got = sorted((r.msg_partition, r.msg_offset) for r in spark.read.parquet(f"{out}/kept").collect())
+    got = _without_retries(spark, read_folder_topic(spark, topic, max_files_per_trigger=1), topic)
     pdf = spark.read.parquet(topic).toPandas()
     assert got == _brute_force_retries(pdf)
 

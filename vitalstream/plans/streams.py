@@ -32,8 +32,8 @@ from vitalstream.plans.common import DEVICE_KEY, detected_at, device_rules, tabl
 
 # Files of the topic taken per micro-batch: bounded batches however large the backlog.
 FILES_PER_TRIGGER = 64
-# Watermark delay of the windowed aggregate: devices send up to two days late and
-# some clocks run hours ahead, so three days keeps every message.
+# Watermark delay of the windowed aggregate: devices send up to two days late and some
+# clocks run hours ahead.  Later messages correct the windows already closed.
 WINDOW_LATENESS = "3 days"
 
 ALERT_LOG_COLUMNS = ["msg_partition", "msg_offset", "patient_id", "alert_metric", "value", "threshold_range",
@@ -187,12 +187,15 @@ def continuous_device_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def windowed_vitals_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-minute per-patient aggregates by device time, with a watermark on device time."""
-    root = new_work_dir(spark, "windowed-vitals")
-    windows = stateful.windowed_vitals(_decoded_stream(spark, folder), WINDOW_LATENESS)
-    out = BatchTable(f"{root}/windows", schema=windows.schema)
-    stateful.drain_updates(windows, out, f"{root}/_checkpoint")
-    return stateful.latest_rows(spark, out, ["patient_id", "window_start"])
+    """Five-minute per-patient aggregates by device time, with a watermark on device time; late messages correct closed windows."""
+    root, keep = new_work_dir(spark, "windowed-vitals"), (*DEVICE_KEY, "broker_ts")
+
+    def windows(messages: DataFrame) -> DataFrame:
+        return stateful.windowed_vitals(decode_messages(messages, keep=keep), WINDOW_LATENESS)
+
+    stored = table(spark, folder, tables.DEVICE_MESSAGES)
+    out = BatchTable(f"{root}/windows", schema=windows(stored).schema)
+    return stateful.settled_windows(spark, windows, device_stream(spark, folder), stored, "5 minutes", out, f"{root}/_checkpoint", ["patient_id", "window_start"])
 
 
 def running_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,8 +212,7 @@ def running_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The device stream without producer retries (same bytes within ten minutes on the broker)."""
-    root = new_work_dir(spark, "stream-dedup")
-    kept = stateful.drop_retries(device_stream(spark, folder))
-    writer = kept.writeStream.format("parquet").option("path", f"{root}/kept")
-    drain(writer, f"{root}/_checkpoint")
-    return stored_rows(spark, f"{root}/kept", kept.schema).select("msg_partition", "msg_offset", "broker_ts")
+    root, stored = new_work_dir(spark, "stream-dedup"), table(spark, folder, tables.DEVICE_MESSAGES)
+    out = BatchTable(f"{root}/copies", schema=stateful.payload_copies(stored).schema)
+    copies = stateful.settled_windows(spark, stateful.payload_copies, device_stream(spark, folder), stored, "10 minutes", out, f"{root}/_checkpoint", ["payload", "window_start"])
+    return stateful.first_copies(copies)

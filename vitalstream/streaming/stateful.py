@@ -7,15 +7,13 @@ value of a key is its row from the latest batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitalstream.sinks.batches import BatchTable
-from vitalstream.streaming.runner import drain
+from vitalstream.streaming.runner import LateRowsDropped, drain
 
 
 def windowed_vitals(decoded: DataFrame, lateness: str, width: str = "5 minutes") -> DataFrame:
@@ -53,63 +51,41 @@ def latest_rows(spark: SparkSession, table: BatchTable, keys: list[str]) -> Data
     return picked.select(*keys, *[F.col("_r").getField(c).alias(c) for c in values])
 
 
-RETRY_OUTPUT = "msg_partition int, msg_offset bigint, broker_ts timestamp"
-RETRY_STATE = "payloads array<binary>, last_micros array<bigint>"
-RETRY_BUCKETS = 256
-
-
-def _first_copies(horizon_seconds: int):
-    horizon = horizon_seconds * 1_000_000
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if state.hasTimedOut and not frames:
-            state.remove()
-            return
-        known = pd.DataFrame({"payload": [], "micros": []})
-        if state.exists:
-            payloads, last = state.get
-            known = pd.DataFrame({"payload": [bytes(v) for v in payloads], "micros": list(last)})
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        rows["payload"] = rows["value"].map(bytes)
-        rows["micros"] = pd.to_datetime(rows["broker_ts"], utc=True).astype("int64") // 1000
-        rows = rows.sort_values(["payload", "micros", "msg_partition", "msg_offset"], kind="mergesort")
-        previous = rows.groupby("payload", sort=False)["micros"].shift(1)
-        seen = rows["payload"].map(dict(zip(known["payload"], known["micros"])))
-        previous = previous.fillna(seen)
-        delta = rows["micros"] - previous
-        retry = (delta >= 0) & (delta <= horizon)
-        merged = pd.concat([known, rows[["payload", "micros"]]]).groupby("payload", sort=False)["micros"].max()
-        floor = state.getCurrentWatermarkMs() * 1000 - horizon
-        merged = merged[merged >= floor]
-        state.update((list(merged.index), [int(m) for m in merged.to_numpy()]))
-        if len(merged):
-            state.setTimeoutTimestamp(int(merged.max()) // 1000 + horizon // 1000 + 1)
-        yield rows.loc[~retry.fillna(False).to_numpy(), ["msg_partition", "msg_offset", "broker_ts"]]
-
-    return step
-
-
-def drop_retries(messages: DataFrame, horizon: str = "10 minutes", horizon_seconds: int = 600,
-                 buckets: int = RETRY_BUCKETS) -> DataFrame:
-    """Messages that are not retries: no message with the same bytes reached the broker
-    at most ``horizon`` before (ties ordered by partition and offset).  Null values
-    are never retries.
-
-    Payloads are hashed into ``buckets`` state groups.  A bucket's state holds the
-    latest broker time of each payload it saw within the horizon of the
-    watermark on ``broker_ts``; older payloads leave the state.  Each bucket's
-    rows of a micro-batch are ordered and compared in one vectorized pandas step.
+def settled_windows(spark: SparkSession, aggregate: Callable[[DataFrame], DataFrame], stream: DataFrame, stored: DataFrame,
+                    width: str, table: BatchTable, checkpoint: str, keys: list[str]) -> DataFrame:
+    """The windows of a whole stream, late rows included.
+
+    ``aggregate`` gives one row per ``keys`` with a ``window_start``, ``width`` long, from a
+    stream with a watermark or from a table.  If rows came later than the watermark allows,
+    the windows that it had closed are computed again from ``stored``, which holds what the
+    stream has read; windows still open lack nothing.
     """
-    timed = messages.withWatermark("broker_ts", horizon)
-    keyed = (
-        timed.filter(F.col("value").isNotNull())
-        .withColumn("_bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)))
-        .groupBy("_bucket")
-        .applyInPandasWithState(_first_copies(horizon_seconds), RETRY_OUTPUT, RETRY_STATE, "append",
-                                GroupStateTimeout.EventTimeTimeout)
-    )
-    nulls = timed.filter(F.col("value").isNull()).select("msg_partition", "msg_offset", "broker_ts")
-    return keyed.unionByName(nulls)
+    try:
+        drain_updates(aggregate(stream), table, checkpoint)
+    except LateRowsDropped as late:
+        closed = F.col("window_start") + F.expr(f"INTERVAL {width}") <= F.lit(late.watermark)
+        return latest_rows(spark, table, keys).where(~closed).unionByName(aggregate(stored).where(closed))
+    return latest_rows(spark, table, keys)
+
+
+def payload_copies(messages: DataFrame, horizon: str = "10 minutes") -> DataFrame:
+    """Per payload and window of broker time: its first message and the time of its last one.
+
+    Payloads are told apart by a digest; a null one is like no other.  The watermark on
+    ``broker_ts`` bounds the state to payloads of the last two windows.
+    """
+    payload = F.coalesce(F.sha2("value", 256), F.concat_ws("/", "msg_partition", "msg_offset")).alias("payload")
+    rows = messages.withWatermark("broker_ts", horizon).select("broker_ts", "msg_partition", "msg_offset", payload)
+    return rows.groupBy("payload", F.window("broker_ts", horizon)).agg(
+        F.min(F.struct("broker_ts", "msg_partition", "msg_offset")).alias("first"), F.max("broker_ts").alias("last")
+    ).select("payload", F.col("window.start").alias("window_start"), "first", "last")
+
+
+def first_copies(copies: DataFrame, horizon: str = "10 minutes") -> DataFrame:
+    """(msg_partition, msg_offset, broker_ts) of the messages that are no retries: no copy reached the broker at most ``horizon`` before.
+
+    Within a window, which is ``horizon`` long, only the first message can be one.
+    """
+    before = F.lag("last").over(Window.partitionBy("payload").orderBy("window_start"))
+    found = copies.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("first.broker_ts") - F.col("_before") > F.expr(f"INTERVAL {horizon}")))
+    return found.select("first.msg_partition", "first.msg_offset", "first.broker_ts")
