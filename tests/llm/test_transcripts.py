@@ -1,7 +1,9 @@
 """Recovered speakers on chats whose turns are made up for the test."""
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 
 from vitalstream.llm import transcripts
@@ -45,3 +47,25 @@ def test_markers_inside_a_text(spark):
         (None, 0, "user", ""), (1, 0, "user", "so maybe?"), (1, 1, "assistant", "yes yes yes\nlook then"), (1, 2, "user", "<|x|>"), (2, 0, "assistant", ""), (2, 0, "assistant", "")]
     assert got[3].rendered == "<|user|>\n< |x|>\n<|end|>\n"
     assert transcripts.format_chats(chunked.limit(0)).count() == 0
+
+
+def test_given_roles_keep_their_text(spark):
+    """Lines that look like speaker markers are part of a text whose speaker is known."""
+    texts = ["Which is right? \nA: the first option\nContext: see above", "Answer: B", "  User: hello ", None]
+    rows = [(1, i, role, text) for i, (role, text) in enumerate(zip(["user", "assistant", "Human", "system"], texts))]
+    got = transcripts.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("turn").collect()
+    assert [(r.turn, r.part, r.role, r.text) for r in got] == [(0, 0, "user", texts[0]), (1, 0, "assistant", texts[1]), (2, 0, "user", texts[2]), (3, 0, "system", "")]
+
+
+def test_path_is_the_best_of_all():
+    rng = np.random.default_rng(3)
+    model = transcripts.SpeakerModel(rng.integers(0, 30, (5, 4)), rng.integers(0, 30, (4, 2, 10)))
+    for _ in range(5):
+        seen = [(int(rng.integers(0, 5)), int(i == 0 or rng.random() < 0.4), int(rng.integers(0, 10))) for i in range(4)]
+        scores = [model.emit[(m * 2 + b) * transcripts.SHAPES + s] for m, b, s in seen]
+
+        def total(path):
+            return model.start[path[0]] + scores[0][path[0]] + sum(model.step[a, b] + row[b] for a, b, row in zip(path, path[1:], scores[1:]))
+
+        best = max(itertools.product(range(8), repeat=4), key=total)
+        assert total(tuple(model.path(seen))) == pytest.approx(total(best))

@@ -46,15 +46,19 @@ def role_number(name: str | None) -> int:
 
 
 def observed(role: str | None, text: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """The lines of a row without their markers, and for each its marker, whether it starts the row, and its shape."""
+    """The lines of a row without their markers, and for each its marker, whether it starts the row, and its shape.
+
+    A row that names its role is one turn: what looks like a marker in it is part of the text.
+    """
+    given = role_number(role)
     lines, seen = [], []
     for i, line in enumerate((text or "").split("\n")):
-        found = MARKER.match(line)
+        found = MARKER.match(line) if given == NO_MARKER else None
         marker = NAMES[found[1].lower()] if found else NO_MARKER
         if found:
             line = line[found.end():]
-        if i == 0 and role_number(role) != NO_MARKER:
-            marker = R + 1 + role_number(role)
+        if i == 0 and given != NO_MARKER:
+            marker = R + 1 + given
         size = len(line)
         shape = (size > 0) + (size > 40) + (size > 120) + (size > 300) + 5 * line.rstrip().endswith("?")
         lines.append(line)
@@ -145,8 +149,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """(conv_id, turn, part, role, text, rendered): the canonical turns of ``turns`` (conv_id, turn, role, text).
 
     ``turn`` is the row that a turn comes from and ``part`` its place there, from 0; the
-    ``rendered`` texts of a conversation in that order make up its transcript.  A row
-    without a known role gets the one that fits best.  A null text is an empty turn; rows
+    ``rendered`` texts of a conversation in that order make up its transcript.  A row with
+    a known role keeps it and its text; one without is cut at its speaker markers and gets
+    the roles that fit best.  A null text is an empty turn; rows
     without turn come first; repeated rows are turns of their own.  Rows without conv_id
     make up one conversation.
     """
@@ -162,11 +167,15 @@ def format_chats(turns: DataFrame) -> DataFrame:
             parsed = [observed(role, text) for role, text in zip(*rows[3:])]
             states = model.path([s for _, seen in parsed for s in seen])
             out, at = [], 0
-            for conv_id, turn, own, (lines, _) in zip(*rows[:3], parsed):
+            for conv_id, turn, own, name, given, (lines, _) in zip(*rows, parsed):
                 own_states = states[at:at + len(lines)]
                 at += len(lines)
                 if own != chunk:
                     continue
+                if role_number(name) != NO_MARKER:
+                    role, text = ROLES[role_number(name)], given or ""
+                    out.append((conv_id, turn, 0, role, text, rendered(role, text)))
+                    continue
                 cuts = [0, *(i for i in range(1, len(lines)) if own_states[i] < R), len(lines)]
                 for part, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
                     role, text = ROLES[own_states[low] % R], "\n".join(lines[low:high]).strip()
