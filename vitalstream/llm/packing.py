@@ -137,11 +137,10 @@ def configurations(counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> l
             if not left[length]:
                 del left[length]
 
-    if sum(left.values()) > 4 * len(left):
-        for found, n in sorted(fractional(counts, capacity, rounds), key=lambda x: -x[1]):
-            times = min(int(n), *(left.get(length, 0) // k for length, k in found.items()))
-            if times:
-                use(found, times)
+    for found, n in sorted(fractional(counts, capacity, rounds), key=lambda x: -x[1]) if left else []:
+        times = min(int(n), *(left.get(length, 0) // k for length, k in found.items()))
+        if times:
+            use(found, times)
     while left:
         found = fullest(left, capacity)
         use(found, max(1, min(left[length] // n for length, n in found.items()) // 2))

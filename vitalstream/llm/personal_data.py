@@ -186,9 +186,11 @@ def masked(docs: DataFrame) -> DataFrame:
                      struct(c.end as at, concat(s.text, substring(text, s.at + 1, c.start - s.at), get(array({kinds}), c.rank)) as text),
                      struct(greatest(s.at, c.end) as at, s.text as text)),
         s -> concat(s.text, substring(text, s.at + 1)))""")
-    found = personal_data(docs)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = personal_data(docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("others")))
     clean = (F.size("fixed") == 0) & (F.size("learned") == 0)
     out = found.withColumn("text", F.when(clean | F.col("text").isNull(), F.col("text")).otherwise(text))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    columns = {c: F.col(f"others.{c}") for c in others} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in others:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return out.select(*[columns[c].alias(c) for c in docs.columns])
