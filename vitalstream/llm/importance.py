@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.llm import hashing
-from vitalstream.llm.tables import map_batches, stored
+from vitalstream.llm.tables import give_back_memory, map_batches, stored
 
 BUCKETS = 1 << 18
 HEAD, TAIL = 4, 3
@@ -29,6 +30,8 @@ LONG = 600
 UNIT = 1024  # counts are whole numbers of such parts, so that their sums do not depend on the order
 # Share of the target documents that may look worse than the least accepted importance.
 LOSS = 0.01
+# Documents labelled as good on which the model of target text is fitted: all, or so many drawn at random.
+FIT_DOCUMENTS = 100_000
 SLIGHT = 1e-3  # mean evidence that never counts against a document
 SHARPNESS = 4.0
 REJECT = -3.0
@@ -65,6 +68,7 @@ def n_gram_counts(texts: DataFrame) -> np.ndarray:
                 parts = np.ceil(UNIT * LONG / np.maximum(sizes, LONG))
                 counts += np.bincount(grams, np.repeat(parts, sizes), BUCKETS).astype(np.int64)
         at = np.flatnonzero(counts)
+        give_back_memory()
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["bucket", "n"])
 
     found = texts.select("text").mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -86,18 +90,20 @@ def evidence(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return -np.minimum(np.log(seen / due) + np.sqrt(1 / seen + 1 / due), 0.0) ** 2
 
 
-def scored(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """(doc_id, score): the mean evidence of each document's n-grams, 0 without any."""
+def with_scores(docs: DataFrame, weights: np.ndarray, kept: list[str], name: str) -> DataFrame:
+    """The columns ``kept`` of ``docs``, and as ``name`` the mean evidence of each text's n-grams, 0 without any."""
+    whole = np.round(weights * (1 << 20)).astype(np.int64)  # sums of whole numbers do not depend on the batch
+    text = docs.columns.index("text")
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
         for low in range(0, batch.num_rows, 512):
-            grams, first = n_grams(batch.column(1)[low:low + 512])
-            sums = np.concatenate([[0.0], np.cumsum(weights[grams])])
-            out.append((sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1))
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(out))], ["doc_id", "score"])
+            grams, first = n_grams(batch.column(text)[low:low + 512])
+            sums = np.concatenate([[0], np.cumsum(whole[grams])])
+            out.append((sums[first[1:]] - sums[first[:-1]]) / (np.maximum(np.diff(first), 1) * float(1 << 20)))
+        return pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(np.concatenate(out))], [*kept, name])
 
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), score, "doc_id bigint, score double")
+    return map_batches(docs, score, docs.select(kept).schema.add(name, "double"))
 
 
 def highest(rows: DataFrame, column: str, k: int) -> DataFrame:
@@ -127,23 +133,62 @@ def highest(rows: DataFrame, column: str, k: int) -> DataFrame:
     return rows.where(F.col(column) >= F.lit(low)) if low is not None else rows
 
 
+class Importance(NamedTuple):
+    """A fitted selection: evidence of each n-gram, scale of the log importance, and the least draw that is accepted."""
+
+    weights: np.ndarray
+    scale: float
+    least: float | None
+    seed: int
+
+    def judged(self, name: str) -> tuple[Column, Column]:
+        """The log importance, and the same sharpened and with Gumbel noise, from the score in column ``name``."""
+        log_weight = F.col(name) * self.scale
+        uniform = (F.pmod(F.xxhash64(F.lit(self.seed), F.col("doc_id").cast("bigint")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+        return log_weight, log_weight * SHARPNESS - F.log(-F.log(uniform))
+
+
+def fitted(docs: DataFrame, labels: DataFrame, share: float | None, seed: int) -> tuple[Importance, DataFrame]:
+    """The selection fitted on ``docs``, and their (doc_id, log_weight, draw)."""
+    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("bigint")).distinct()
+    sample = F.broadcast(good.orderBy(F.xxhash64("doc_id")).limit(FIT_DOCUMENTS))
+    weights = evidence(n_gram_counts(docs.join(sample, "doc_id", "left_semi")), n_gram_counts(docs))
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    scores = stored(with_scores(texts, weights, ["doc_id"], "score"), "importance")
+    target = scores.join(sample, "doc_id", "left_semi")
+    worst = highest(target, "score", math.ceil((1 - LOSS) * target.count())).agg(F.min("score")).first()[0]
+    found = Importance(weights, REJECT / min(worst or 0.0, -SLIGHT), None, seed)
+    log_weight, draw = found.judged("score")
+    rows = scores.select("doc_id", log_weight.alias("log_weight"), draw.alias("draw"))
+    total, reached = rows.agg(F.count("*"), F.count(F.when(F.col("log_weight") >= REJECT * (1 + 1e-9), 1))).first()
+    drawn = highest(rows, "draw", reached if share is None else round(share * total))
+    return found._replace(least=drawn.agg(F.min("draw")).first()[0]), drawn
+
+
 def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 1) -> DataFrame:
     """(doc_id, log_weight, draw) of the documents drawn from ``docs`` (doc_id, text).
 
-    ``labels`` (doc_id, quality, toxic) names target text: quality 1, not toxic.
-    ``log_weight`` is the log importance, scaled so that all but ``LOSS`` of the target
-    documents reach ``REJECT``; ``draw`` is the same sharpened and with Gumbel noise.
-    ``share`` is the part of all rows to draw; by default as many as reach ``REJECT``.
-    Null and empty texts have an importance of 1 and so are drawn; so is everything if
-    nothing is labelled as good.  Rows that repeat a doc_id and text are drawn together.
+    ``labels`` (doc_id, quality, toxic) names target text: quality 1, not toxic; the model
+    is fitted on at most ``FIT_DOCUMENTS`` of it.  ``log_weight`` is the log importance,
+    scaled so that all but ``LOSS`` of those documents reach ``REJECT``; ``draw`` is the
+    same sharpened and with Gumbel noise.  ``share`` is the part of all rows to draw; by
+    default as many as reach ``REJECT``.  Null and empty texts have an importance of 1 and
+    so are drawn; so is everything if nothing is labelled as good.  Rows that repeat a
+    doc_id and text are drawn together.
     """
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("bigint")).distinct()
-    weights = evidence(n_gram_counts(docs.join(good, "doc_id", "left_semi")), n_gram_counts(docs))
-    scores = stored(scored(docs, weights), "importance")
-    target = scores.join(good, "doc_id", "left_semi")
-    least = highest(target, "score", math.ceil((1 - LOSS) * target.count())).agg(F.min("score")).first()[0]
-    log_weight = F.col("score") * (REJECT / min(least or 0.0, -SLIGHT))
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rows = scores.select("doc_id", log_weight.alias("log_weight")).withColumn("draw", F.col("log_weight") * SHARPNESS - F.log(-F.log(uniform)))
-    total, reached = rows.agg(F.count("*"), F.count(F.when(F.col("log_weight") >= REJECT * (1 + 1e-9), 1))).first()
-    return highest(rows, "draw", reached if share is None else round(share * total))
+    return fitted(docs, labels, share, seed)[1]
+
+
+def selected(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 1) -> DataFrame:
+    """The rows of ``docs`` that ``resample`` draws, with all their columns.
+
+    Each text is judged again where it lies, which costs less than shuffling all texts.
+    """
+    found, _ = fitted(docs, labels, share, seed)
+    if found.least is None:
+        return docs.limit(0)
+    name = "score"
+    while name in docs.columns:
+        name += "_"
+    rows = with_scores(docs, found.weights, docs.columns, name)
+    return rows.where(found.judged(name)[1] >= found.least).drop(name)

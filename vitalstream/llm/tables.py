@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalstream.session import new_work_dir
 from vitalstream.tables import read_table
@@ -29,7 +31,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table], schema: str) -> DataFrame:
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Marks one side of a join of two tables that grow with the corpus.
+
+    Both are then shuffled at every size, and a plan tried on little data is the plan for much.
+    """
+    return rows.hint("merge")
+
+
+def give_back_memory() -> None:
+    """Returns what a finished task has freed to the system; the worker lives on, and the next task may need little."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table], schema: str | StructType) -> DataFrame:
     """Applies ``function`` to each Arrow batch of ``df``; a finished task gives its memory back, since workers live on."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,7 +56,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
                 out = function(batch)
                 yield from out.to_batches() if isinstance(out, pa.Table) else [out]
                 del out
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -46,21 +64,22 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
 class IdFilter:
     """A bitmap of document ids: false for most ids outside the given ones, true for all of them.
 
-    It spares a shuffle of all texts when few are wanted.  Its size is fixed at one
-    megabyte; with very many ids it only lets more through.
+    It spares a shuffle of all texts when few are wanted.  It takes one megabyte, or 32
+    for more than half a million ids; with hundreds of millions it only lets more through.
     """
 
-    BITS = 8_388_593  # a prime, so that evenly spaced ids spread
+    SIZES = 8_388_593, 268_435_399  # primes, so that evenly spaced ids spread
 
     def __init__(self, ids: DataFrame):
-        place = F.pmod(F.col(ids.columns[0]), F.lit(self.BITS))
+        self.bits = self.SIZES[ids.count() > self.SIZES[0] // 16]
+        place = F.pmod(F.col(ids.columns[0]), F.lit(self.bits))
         words = ids.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) as bits"))
-        self.words = np.zeros(self.BITS // 64 + 1, np.int64)
-        for word, bits in words.where("word is not null").collect():  # at most BITS / 64 rows
-            self.words[word] = bits
+        self.words = np.zeros(self.bits // 64 + 1, np.int64)
+        found = words.where("word is not null").toPandas()  # at most bits / 64 rows
+        self.words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
 
     def __call__(self, ids: pa.Array) -> pa.Array:
-        place = np.asarray(ids.fill_null(0)) % self.BITS
+        place = np.asarray(ids.fill_null(0)) % self.bits
         return pa.array((self.words[place // 64] >> (place % 64) & 1).astype(bool))
 
 
