@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstream.llm.importance import resample
+from vitalstream.llm.importance import selected
 from vitalstream.llm.near_duplicates import near_duplicates
 from vitalstream.llm.packing import pack
 from vitalstream.llm.personal_data import masked
@@ -20,8 +20,7 @@ from vitalstream.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that resemble text labelled as good."""
-    kept = resample(docs, read_table(spark, folder, "labels")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return selected(docs, read_table(spark, folder, "labels"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
