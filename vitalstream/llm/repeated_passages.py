@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalstream.llm import hashing
-from vitalstream.llm.tables import IdFilter, map_batches, stored
+from vitalstream.llm.tables import IdFilter, map_batches, shuffled, stored
 
 MIN_WORDS = 50
 SEED_WORDS = 8  # words whose hash decides on a position
@@ -129,7 +130,7 @@ def candidate_runs(docs: DataFrame) -> DataFrame:
     """
     kept = stored(suffixes(docs), "suffixes")
     shared = kept.groupBy("suffix").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("suffix")
-    places = kept.join(stored(shared, "shared-suffixes"), "suffix").groupBy("doc_id").agg(F.collect_set(F.struct("start", "run")).alias("places"))
+    places = kept.join(shuffled(stored(shared, "shared-suffixes")), "suffix").groupBy("doc_id").agg(F.collect_set(F.struct("start", "run")).alias("places"))
     asked = stored(places, "places")
 
     def run(batch: pa.RecordBatch) -> pa.Table:
@@ -156,14 +157,14 @@ def candidate_runs(docs: DataFrame) -> DataFrame:
 
     wanted = IdFilter(asked.select("doc_id"))
     texts = map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), lambda b: b.filter(wanted(b.column(0))), "doc_id bigint, text string")
-    return map_batches(texts.join(asked, "doc_id").select("doc_id", "text", "places"), run, "run bigint, doc_id bigint, word int, start int, length int")
+    return map_batches(texts.join(shuffled(asked), "doc_id").select("doc_id", "text", "places"), run, "run bigint, doc_id bigint, word int, start int, length int")
 
 
 def repeats_between(docs: DataFrame) -> DataFrame:
     """Passages that stand in an earlier document too, each with the first such place."""
     runs = stored(candidate_runs(docs), "runs")
     first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "word", "start")).alias("first"), F.max("doc_id").alias("most")).where("first.doc_id < most").drop("most")
-    hits = runs.join(stored(first, "first-runs"), "run").where("doc_id <> first.doc_id").select(
+    hits = runs.join(shuffled(stored(first, "first-runs")), "run").where("doc_id <> first.doc_id").select(
         "doc_id", "word", "start", "length", F.col("first.doc_id").alias("first_id"), (F.col("word") - F.col("first.word")).alias("shift"), F.col("first.start").alias("first_start"))
     line = Window.partitionBy("doc_id", "first_id", "shift").orderBy("word")
     apart = F.coalesce(F.col("word") > F.lag("word").over(line) + MIN_WORDS, F.lit(False))
@@ -190,16 +191,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with every passage that stands earlier cut out of ``text``; other columns stay, ``n_chars`` is counted anew."""
-    spans = repeated_passages(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cut"))
+    """``docs`` with every passage that stands earlier cut out of ``text``; other columns stay, ``n_chars`` is counted anew.
+
+    Only documents that have such passages are joined with them; the others stay where they lie.
+    """
+    spans = stored(repeated_passages(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cut")), "cuts")
+    wanted, at = IdFilter(spans.select("doc_id")), docs.columns.index("doc_id")
+    whole = map_batches(docs, lambda b: b.filter(pc.invert(wanted(b.column(at)))), docs.schema)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    touched = map_batches(docs, lambda b: b.filter(wanted(b.column(at))), docs.schema).select("doc_id", "text", F.struct(F.lit(0), *others).alias("others"))
     # The pieces between the cut passages, in order.
     kept = """aggregate(array_sort(cut), struct(cast(0 as bigint) as at, '' as text),
               (s, c) -> struct(greatest(s.at, c.end) as at,
                                if(c.start > s.at, concat(s.text, substring(text, cast(s.at + 1 as int), cast(c.start - s.at as int))), s.text) as text),
               s -> concat(s.text, substring(text, cast(s.at + 1 as int))))"""
-    joined = docs.join(spans, "doc_id", "left")
     text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.expr(kept))
-    out = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    joined = touched.join(shuffled(spans), "doc_id", "left").withColumn("text", text).drop("cut")
+    columns = {c: F.col(f"others.{c}") for c in others} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in others:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+        whole = whole.withColumn("n_chars", columns["n_chars"])
+    return whole.unionByName(joined.select(*[columns[c].alias(c) for c in docs.columns]))
