@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.llm import hashing
 from vitalstream.llm.components import components
-from vitalstream.llm.tables import IdFilter, groups, lists, map_batches, ragged, stored
+from vitalstream.llm.tables import IdFilter, give_back_memory, groups, lists, map_batches, ragged, shuffled, stored
 
 SKETCH = 32
 # Fewest retained values that two documents at the threshold of 0.8 share, but for a chance
@@ -99,7 +99,7 @@ def postings(seen: DataFrame, percent: int) -> DataFrame:
     """(value, doc_id, n_shingles): the inverted lists of two and more documents."""
     entries = stored(seen.select("doc_id", "n_shingles", F.explode("sketch").alias("value")), "sketch-values")
     common = stored(entries.groupBy("value").agg(F.count("*").alias("df")).where("df > 1"), "sketch-common")
-    shared = entries.join(common, "value").groupBy("doc_id", "n_shingles").agg(
+    shared = entries.join(shuffled(common), "value").groupBy("doc_id", "n_shingles").agg(
         F.array_sort(F.collect_list(F.struct("df", "value"))).alias("shared")  # at most SKETCH values
     )
     retained = F.least("n_shingles", F.lit(SKETCH)).cast("int")
@@ -118,9 +118,9 @@ def families(listed: DataFrame, single: DataFrame) -> tuple[DataFrame, DataFrame
     """
     first = [F.min(F.struct(F.xxhash64(F.lit(i), "doc_id"), "doc_id")).alias(f"head_{i}") for i in range(ORDERS)]
     heads = stored(listed.groupBy("value").agg(*first, F.count("*").alias("n")).where("n > 1").drop("n"), "list-heads")
-    headed = stored(listed.join(heads, "value"), "headed-lists")
+    headed = stored(listed.join(shuffled(heads), "value"), "headed-lists")
     least = headed.groupBy("doc_id").agg(F.array(*(F.min(f"head_{i}")["doc_id"] for i in range(ORDERS))).alias("families"))
-    own = stored(least.join(single.select("doc_id", "n_shingles", "marks"), "doc_id"), "families")
+    own = stored(least.join(shuffled(single.select("doc_id", "n_shingles", "marks")), "doc_id"), "families")
     return own, headed.select("value", "doc_id", F.col("head_0.doc_id").alias("head"))
 
 
@@ -136,13 +136,13 @@ def pairs_between_families(own: DataFrame, listed: DataFrame, percent: int) -> D
     columns = ["doc_id", "n_shingles", "needed", "doubled", *(f"family_{i}" for i in range(ORDERS)), *(f"mark_{i}" for i in range(4))]
     flat = own.withColumn("needed", needed).withColumn("doubled", doubled.cast("int")).select(
         "*", *(F.col("families")[i].alias(f"family_{i}") for i in range(ORDERS)), *(F.col("marks")[i].alias(f"mark_{i}") for i in range(4)))
-    rows = stored(listed.join(flat.select(columns), "doc_id"), "lists-by-family")
+    rows = stored(listed.join(shuffled(flat.select(columns)), "doc_id"), "lists-by-family")
     a = rows.where("family_0 <> head").select("value", *(F.col(c).alias(f"{c}_a") for c in columns))
     b = rows.select("value", "head", *(F.col(c).alias(f"{c}_b") for c in columns))
     apart = " and ".join(f"family_{i}_a <> family_{i}_b" for i in range(ORDERS)) + " and (family_0_b = head or doc_id_a < doc_id_b)"
     common = " + ".join(f"bit_count(mark_{i}_a & mark_{i}_b)" for i in range(4))
     enough = f"{common} >= greatest(needed_a, needed_b) - least(doubled_a, doubled_b)"
-    found = a.join(b, "value").where(F.expr(apart) & similar_sizes("n_shingles_a", "n_shingles_b", percent) & F.expr(enough))
+    found = a.join(shuffled(b), "value").where(F.expr(apart) & similar_sizes("n_shingles_a", "n_shingles_b", percent) & F.expr(enough))
     return found.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
@@ -165,7 +165,7 @@ def in_blocks(rows: DataFrame) -> DataFrame:
     sizes = stored(rows.groupBy("level", "family").agg(blocks, F.count("*").alias("n")).where("n > 1").drop("n"), "family-sizes")
     block = F.expr("cast(pmod(xxhash64(doc_id, 1), blocks) as int)")
     others = F.expr("filter(sequence(0, blocks - 1), x -> x <> block)")
-    dealt = rows.join(sizes, ["level", "family"]).withColumn("block", block)
+    dealt = rows.join(shuffled(sizes), ["level", "family"]).withColumn("block", block)
     other = F.explode(F.when(F.col("blocks") > 1, others).otherwise(F.array(F.lit(0))))
     return dealt.withColumn("other", other).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "block", "other")
 
@@ -245,6 +245,7 @@ def estimated(rows: DataFrame, percent: int) -> DataFrame:
                 earlier = ragged(group["earlier"])[0].reshape(len(group), -1)
                 kept = maybe_similar(values, first, np.asarray(group["n_shingles"]), earlier, percent)
                 yield from group.select(["level", "family", "doc_id"]).filter(pa.array(kept)).to_batches()
+        give_back_memory()
 
     return by_block(rows).mapInArrow(run, "level int, family bigint, doc_id bigint").distinct()
 
@@ -258,6 +259,7 @@ def links(rows: DataFrame, percent: int) -> DataFrame:
                 ids = np.asarray(group["doc_id"])
                 to = ids[linked(*ragged(group["shingles"]), percent)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[to != ids]), pa.array(to[to != ids])], ["a", "b"])
+        give_back_memory()
 
     return by_block(rows).mapInArrow(run, "a bigint, b bigint")
 
@@ -284,16 +286,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     between = pairs_between_families(own, listed, percent)
     sketch = single.select("doc_id", "n_shingles", "sketch")
     for side in "ab":
-        between = between.join(sketch.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+        between = between.join(shuffled(sketch.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))), side)
     enough = F.size(F.array_intersect("sketch_a", "sketch_b")) >= F.greatest(least_shared(F.col("n_a"), percent), least_shared(F.col("n_b"), percent))
     between = stored(between.where(enough).select("a", "b"), "pairs")
-    alike = stored(estimated(in_blocks(members(own)).join(sketch, "doc_id"), percent), "members")
+    alike = stored(estimated(in_blocks(members(own)).join(shuffled(sketch), "doc_id"), percent), "members")
 
     # Pairs are blocks of two.
     pairs = between.select(F.lit(ORDERS).alias("level"), F.col("a").alias("family"), F.explode(F.array("a", "b")).alias("doc_id"), F.col("b").alias("low"), F.lit(0).alias("high"))
     blocks = stored(in_blocks(alike).unionByName(pairs), "blocks")
     sets = stored(shingle_sets(docs, width, IdFilter(blocks.select("doc_id"))), "shingle-sets")
-    found = components(twins.unionByName(links(blocks.join(sets, "doc_id"), percent)))
+    found = components(twins.unionByName(links(blocks.join(shuffled(sets), "doc_id"), percent)))
 
     component = F.coalesce("component", "doc_id")
     return seen.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
