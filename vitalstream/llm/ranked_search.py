@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalstream.llm.tables import lists, map_batches, ragged, stored
+from vitalstream.llm.tables import give_back_memory, lists, map_batches, ragged, stored
 
 # Items answered in one pass over the documents; their terms are sent to every task.
 ITEMS_PER_PASS = 2000
@@ -206,7 +206,7 @@ def search(docs: DataFrame, rows: list, k: int) -> DataFrame:
         for item, (doc_ids, scores) in enumerate(best):
             if len(doc_ids):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(doc_ids), item, np.int32)), pa.array(doc_ids), pa.array(scores)], ["item", "doc_id", "score"])
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     matching = vectors.where("size(terms) > 0 and doc_id is not null")
     found = matching.mapInArrow(run, "item int, doc_id bigint, score bigint")

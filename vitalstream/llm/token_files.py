@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalstream.llm.packing import encoding
-from vitalstream.llm.tables import stored
+from vitalstream.llm.tables import give_back_memory, stored
 from vitalstream.session import new_work_dir
 
 END_OF_DOCUMENT = 0
@@ -204,7 +204,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, ids_per_file: int =
                     held, doc_ids, number, size = [], [], number + 1, 0
         if held:
             yield close()
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     return stored(ordered.withColumn("range", F.spark_partition_id()).mapInArrow(run, FILES), "token-file-list")
 
@@ -228,7 +228,7 @@ def each_file(files: DataFrame, function, schema: str) -> DataFrame:
                 system, place = file_system(path)
                 with system.open_input_file(place) as source:
                     yield from function(TokenFile(source), start)
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     count = files.count()
     spread = with_starts(files).select("path", "start").repartition(min(count, MOST_RANGES) or 1, "path")
