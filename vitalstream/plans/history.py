@@ -13,10 +13,13 @@ from vitalstream.functions.profiles import DEVICE, METRIC_COLUMNS
 from vitalstream.operators import alerts as A
 from vitalstream.operators import history as H
 from vitalstream.operators.positions import preview
+from vitalstream.operators.reach import DailyReach
+from vitalstream.operators.replay import compare_rules, in_device_units
 from vitalstream.operators.sets import union_history
 from vitalstream.operators.schedule import filter_hours, missed_slots, reading_schedule as schedule
 from vitalstream.operators.sequences import episodes, epoch_seconds, with_previous
-from vitalstream.plans.common import DEVICE_KEY, detected_at_wall, device_rules, table
+from vitalstream.plans.common import DEVICE_KEY, detected_at_wall, device_rules, table, ward_rules
+from vitalstream.session import new_work_dir
 
 QUANTILES = (0.01, 0.05, 0.5, 0.95, 0.99)
 # Expected evening readings: 30 s apart from 18:00 to 20:00 over the two history weeks.
@@ -84,6 +87,18 @@ def approx_patients_by_ward_day(spark: SparkSession, folder: str) -> DataFrame:
                            approximate=True)
 
 
+def weekly_ward_alert_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts and different alerted patients per ward over the week ending on each day, from stored daily summaries."""
+    reach = DailyReach(new_work_dir(spark, "alert-reach"))
+    reach.add(_alert_log(spark, folder), _patients(spark, folder))
+    return reach.past_week(spark)
+
+
+def threshold_change_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """How often doctors would be notified if the device feed took over the ward thresholds, per metric and day."""
+    return compare_rules(_readings(spark, folder), device_rules(spark, folder), in_device_units(ward_rules(spark, folder)))
+
+
 def heavy_hitter_alert_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Patients holding more than 1 % of the stored alerts."""
     return H.heavy_hitters(_alert_log(spark, folder), "patient_id", 0.01)

@@ -536,6 +536,47 @@ FROM (SELECT patient_id, metric, day, val, NULL AS alert FROM measured
 GROUP BY ALL
 """
 
+THRESHOLD_CHANGE_REPLAY = f"""
+WITH RECURSIVE {_DEVICE_RULES},
+pairs(ward, device) AS (VALUES ('heartBeat', 'Heart Rate'), ('systolicBP', 'Systolic BP'), ('diastolicBP', 'Diastolic BP'),
+                               ('temperature', 'Temperature'), ('respirationRate', 'Respiration Rate'), ('spO2', 'SpO2')),
+rules AS (
+  SELECT 'old' AS kind, metric, label, normal_low_val AS low, normal_high_val AS high FROM device_rules
+  UNION ALL
+  SELECT 'new', d.metric, d.label,
+         CASE WHEN p.ward = 'temperature' THEN round(w.normal_low_val * 9 / 5 + 32, 2) ELSE w.normal_low_val END,
+         CASE WHEN p.ward = 'temperature' THEN round(w.normal_high_val * 9 / 5 + 32, 2) ELSE w.normal_high_val END
+  FROM thresholds w JOIN pairs p ON p.ward = w.metric JOIN device_rules d ON d.metric = p.device
+  WHERE w.rule_set = 'ward' AND w.normal_low_val <= w.normal_high_val
+),
+events AS (
+  SELECT DISTINCT r.kind, n.patient_id, r.label AS metric, n.date_time
+  FROM night_readings n,
+       LATERAL (VALUES ('Heart Rate', CAST(n.heart_rate AS DOUBLE)), ('Systolic BP', CAST(n.systolic_bp AS DOUBLE)),
+                       ('Diastolic BP', CAST(n.diastolic_bp AS DOUBLE)), ('Temperature', n.temperature),
+                       ('Respiration Rate', CAST(n.respiration_rate AS DOUBLE)), ('SpO2', n.spo2)) AS v(metric, val)
+       JOIN rules r ON r.metric = v.metric
+  WHERE n.patient_id IS NOT NULL AND (v.val < r.low OR v.val > r.high)
+),
+linked AS (
+  SELECT e.*, row_number() OVER (PARTITION BY e.kind, e.patient_id, e.metric ORDER BY e.date_time) AS n, later.date_time AS following
+  FROM events e ASOF LEFT JOIN events later
+    ON later.kind = e.kind AND later.patient_id = e.patient_id AND later.metric = e.metric AND e.date_time + INTERVAL 15 MINUTES <= later.date_time
+),
+sent AS (
+  SELECT * FROM linked WHERE n = 1
+  UNION ALL
+  SELECT l.* FROM sent s JOIN linked l ON l.kind = s.kind AND l.patient_id = s.patient_id AND l.metric = s.metric AND l.date_time = s.following
+),
+daily AS (
+  SELECT metric, CAST(date_time AS DATE) AS day, patient_id, count(*) FILTER (kind = 'old') AS old, count(*) FILTER (kind = 'new') AS new
+  FROM sent GROUP BY ALL
+)
+SELECT metric, day, sum(old) AS current_notifications, sum(new) AS proposed_notifications,
+       count(*) FILTER (old = 0) AS patients_gained, count(*) FILTER (new = 0) AS patients_lost
+FROM daily GROUP BY ALL
+"""
+
 RUNNING_ALERT_COUNTS = f"""
 WITH {_DECODED}, {_DEVICE_RULES}, {_ALERTS.strip()}
 SELECT patient_id, alert_metric, count(*) AS alerts, max(date_time) AS last_value_time
