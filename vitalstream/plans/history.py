@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,13 @@ from vitalstream.operators import history as H
 from vitalstream.operators.positions import preview
 from vitalstream.operators.reach import DailyReach
 from vitalstream.operators.replay import compare_rules, in_device_units
+from vitalstream.operators.research import anonymous_readings
 from vitalstream.operators.sets import union_history
 from vitalstream.operators.schedule import filter_hours, missed_slots, reading_schedule as schedule
 from vitalstream.operators.sequences import episodes, epoch_seconds, with_previous
 from vitalstream.plans.common import DEVICE_KEY, detected_at_wall, device_rules, table, ward_rules
 from vitalstream.session import new_work_dir
+from vitalstream.sinks.warehouse import export_csv
 
 QUANTILES = (0.01, 0.05, 0.5, 0.95, 0.99)
 # Expected evening readings: 30 s apart from 18:00 to 20:00 over the two history weeks.
@@ -99,6 +102,18 @@ def threshold_change_replay(spark: SparkSession, folder: str) -> DataFrame:
     return compare_rules(_readings(spark, folder), device_rules(spark, folder), in_device_units(ward_rules(spark, folder)))
 
 
+def research_export(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """Stored readings for outside research as headed CSV, read back from the files; no patient can be recognised.
+
+    Subject ids are the same in every export made with the same ``secret``; without one, a new
+    secret is drawn and forgotten, so that exports cannot be linked.
+    """
+    rows = anonymous_readings(_readings(spark, folder), _patients(spark, folder), secret or secrets.token_bytes(32))
+    path = f"{new_work_dir(spark, 'research-export')}/readings"
+    export_csv(rows, path)
+    return spark.read.option("header", True).schema(rows.schema).csv(path)
+
+
 def heavy_hitter_alert_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Patients holding more than 1 % of the stored alerts."""
     return H.heavy_hitters(_alert_log(spark, folder), "patient_id", 0.01)

@@ -601,6 +601,26 @@ SELECT msg_partition, msg_offset, broker_ts FROM o
 WHERE value IS NULL OR prev_ts IS NULL OR prev_ts < broker_ts - INTERVAL 10 MINUTE
 """
 
+DAILY_VITALS_REVISIONS = f"""
+WITH {_DECODED},
+kept AS (
+  SELECT *, CAST((date_time AT TIME ZONE 'UTC') - INTERVAL 5 HOUR AS DATE) AS day,
+         CAST((broker_ts AT TIME ZONE 'UTC') - INTERVAL 5 HOUR AS DATE) AS published_on
+  FROM decoded WHERE patient_id IS NOT NULL AND date_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY value ORDER BY broker_ts, msg_partition, msg_offset) = 1
+),
+published AS (SELECT DISTINCT patient_id, day, published_on FROM kept)
+SELECT p.patient_id, p.day, p.published_on, count(DISTINCT r.published_on)::INT AS revision, count(*) AS readings,
+       avg(r.heart_rate) FILTER (WHERE NOT isnan(r.heart_rate::DOUBLE)) AS mean_heart_rate,
+       avg(r.systolic_bp) FILTER (WHERE NOT isnan(r.systolic_bp::DOUBLE)) AS mean_systolic_bp,
+       avg(r.diastolic_bp) FILTER (WHERE NOT isnan(r.diastolic_bp::DOUBLE)) AS mean_diastolic_bp,
+       avg(r.temperature) FILTER (WHERE NOT isnan(r.temperature::DOUBLE)) AS mean_temperature,
+       avg(r.respiration_rate) FILTER (WHERE NOT isnan(r.respiration_rate::DOUBLE)) AS mean_respiration_rate,
+       avg(r.spo2) FILTER (WHERE NOT isnan(r.spo2::DOUBLE)) AS mean_spo2
+FROM published p JOIN kept r ON r.patient_id = p.patient_id AND r.day = p.day AND r.published_on <= p.published_on
+GROUP BY p.patient_id, p.day, p.published_on
+"""
+
 _FEATURES = """
 feat AS (
   SELECT line_no, j FROM (

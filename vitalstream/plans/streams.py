@@ -27,6 +27,7 @@ from vitalstream.sources.topic import read_folder_topic
 from vitalstream.streaming import stateful
 from vitalstream.streaming.cooldown import AlertCooldown
 from vitalstream.streaming.device_monitor import DeviceMonitor, MonitorTables, batch_counts, run_monitor
+from vitalstream.streaming.revisions import DailyVitals
 from vitalstream.streaming.runner import drain, run_continuously, stop_when_idle
 from vitalstream.plans.common import DEVICE_KEY, detected_at, device_rules, table
 
@@ -198,6 +199,14 @@ def windowed_vitals_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stateful.settled_windows(spark, windows, device_stream(spark, folder), stored, "5 minutes", out, f"{root}/_checkpoint", ["patient_id", "window_start"])
 
 
+def daily_vitals_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's daily vitals as published when a date ended, and again for every day that late messages changed."""
+    job = DailyVitals(spark, new_work_dir(spark, "daily-vitals"))
+    job.take_in(device_stream(spark, folder))
+    job.publish()
+    return job.published()
+
+
 def running_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running alert counts per patient and metric, updated every micro-batch."""
     root = new_work_dir(spark, "running-counts")
