@@ -160,18 +160,33 @@ def candidate_runs(docs: DataFrame) -> DataFrame:
     return map_batches(texts.join(shuffled(asked), "doc_id").select("doc_id", "text", "places"), run, "run bigint, doc_id bigint, word int, start int, length int")
 
 
+def pair(high: Column | str, low: Column | str) -> Column:
+    """Two counts in one number, ordered by the first; shuffled rows take eight bytes for a number of any size."""
+    high, low = (F.col(c) if isinstance(c, str) else c for c in (high, low))
+    return F.shiftleft(high.cast("bigint"), 32).bitwiseOR(low.cast("bigint"))
+
+
+def halves(numbers: Column | str) -> tuple[Column, Column]:
+    """The two counts of a ``pair``."""
+    numbers = F.col(numbers) if isinstance(numbers, str) else numbers
+    return F.shiftright(numbers, 32), numbers.bitwiseAND(F.lit(0xFFFFFFFF))
+
+
 def repeats_between(docs: DataFrame) -> DataFrame:
     """Passages that stand in an earlier document too, each with the first such place."""
-    runs = stored(candidate_runs(docs), "runs")
-    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "word", "start")).alias("first"), F.max("doc_id").alias("most")).where("first.doc_id < most").drop("most")
-    hits = runs.join(shuffled(stored(first, "first-runs")), "run").where("doc_id <> first.doc_id").select(
-        "doc_id", "word", "start", "length", F.col("first.doc_id").alias("first_id"), (F.col("word") - F.col("first.word")).alias("shift"), F.col("first.start").alias("first_start"))
-    line = Window.partitionBy("doc_id", "first_id", "shift").orderBy("word")
-    apart = F.coalesce(F.col("word") > F.lag("word").over(line) + MIN_WORDS, F.lit(False))
+    runs = stored(candidate_runs(docs), "runs").select("run", "doc_id", pair("word", "start").alias("place"), "length")
+    shared = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("most"), F.min_by("place", "doc_id").alias("first")).where("first_id < most")
+    first_word, first_start = halves("first")
+    first = stored(shared.select("run", "first_id", first_word.cast("int").alias("word"), first_start.cast("int").alias("start")), "first-runs")
+    found = runs.join(shuffled(first.select("run", "first_id", pair("word", "start").alias("first"))), "run").where("doc_id <> first_id")
+    word, start = halves("place")
+    hits = found.select("doc_id", "first_id", (word - first_word).alias("shift"), "place", pair("length", first_start).alias("extent"))
+    line = Window.partitionBy("doc_id", "first_id", "shift").orderBy("place")
+    apart = F.coalesce(word > halves(F.lag("place").over(line))[0] + MIN_WORDS, F.lit(False))
     joined = hits.withColumn("apart", apart.cast("int")).withColumn("stretch", F.sum("apart").over(line)).groupBy("doc_id", "first_id", "shift", "stretch")
+    length, earlier = halves("extent")
     return joined.agg(
-        F.min("start").cast("bigint").alias("start"), F.max(F.col("start") + F.col("length")).cast("bigint").alias("end"),
-        (F.max("word") - F.min("word") + MIN_WORDS).alias("n_words"), F.min("first_start").cast("bigint").alias("first_start"),
+        F.min(start).alias("start"), F.max(start + length).alias("end"), (F.max(word) - F.min(word) + MIN_WORDS).cast("int").alias("n_words"), F.min(earlier).alias("first_start"),
     ).select("doc_id", "start", "end", "n_words", "first_id", "first_start")
 
 
