@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from vitalstream.llm import personal_data as pd
+from vitalstream.llm import queries
 
 
 def luhn(number):
@@ -76,3 +77,11 @@ def test_identifiers_that_stand_close_together(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pd.personal_data(docs).count() == pd.masked(docs).count() == 0
+
+
+def test_counts_by_kind(spark, tmp_path):
+    """Made-up addresses and numbers, more of one kind than of another."""
+    rows = ["a@b.com c@d.com 10.0.0.1", "4111 1111 1111 1111", "+1 617 555 0100 or +1 617 555 0101, e@f.org", None]
+    spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.personal_data_spans(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, found.collect())) == [(0, 2, 1, 0, 0), (1, 0, 0, 1, 0), (2, 1, 0, 0, 2), (3, 0, 0, 0, 0)]

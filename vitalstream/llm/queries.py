@@ -70,7 +70,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data: counts by kind, a digest of the fixed kinds, and all spans."""
     found = personal_data(documents(spark, folder).select("doc_id", "text"))
-    counts = [F.size(F.filter("fixed", lambda s, rank=i: s["rank"] == rank)).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(("email", "ip", "card", "phone"))]
+    ranks = F.col("fixed.rank")
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, i))).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(("email", "ip", "card", "phone"))]
     everything = F.array_sort(F.concat("fixed", "learned"))
     return found.select("doc_id", *counts, F.sha2(written(F.col("fixed")), 256).alias("base_sha256"), written(everything).alias("spans"))
 
