@@ -4,10 +4,11 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vitalstream.operators.quiet_periods import quiet_periods
+from vitalstream.operators.quiet_periods import chain_ends, passed_on, quiet_periods
 
 T0 = dt.datetime(2024, 3, 4, 22, 0, tzinfo=dt.timezone.utc)
 
@@ -62,3 +63,14 @@ def test_equals_one_by_one(spark, seed):
 def test_no_events(spark):
     passed, state = quiet_periods(table(spark, []), ["key"], F.col("at"), ["offset"], 900)
     assert passed.count() == state.count() == 0
+
+
+def test_days_of_many_keys_at_once():
+    day = 86_400_000_000
+    times = pa.array([[0, 5, 10, 12], [day + 3], [7, 16, 17]], pa.list_(pa.int64()))
+    firsts, lasts, rest = chain_ends(times, 10)
+    assert firsts.to_pylist() == [[0, 5, 10, 12], [day + 3], [7, 16, 17]]
+    assert lasts.to_pylist() == [[10, 5, 10, 12], [day + 3], [17, 16, 17]]
+    assert rest.to_pylist() == [[1, 2, 1, 0], [0], [0, 1, 0]]
+    places, before = passed_on(times, pa.array([0, day + 4, 8]), pa.array([2, 1, 0]), 10)
+    assert places.to_pylist() == [[0, 2], [], [1]] and before.to_pylist() == [[2, 1], [], [1]]

@@ -9,7 +9,6 @@ per key is a short list for each day.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -26,58 +25,99 @@ LONGS = T.ArrayType(T.LongType())
 
 
 def with_columns(df: DataFrame, needed: list[str], function: Callable[..., tuple], added: dict[str, T.DataType]) -> DataFrame:
-    """``df`` with the columns ``added``, which ``function`` works out from each row's ``needed`` columns."""
+    """``df`` with the columns ``added``, which ``function`` works out from the ``needed`` columns of many rows at once."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = [function(*row) for row in zip(*(batch.column(c).to_pylist() for c in needed))]
-                columns = [pa.array(c, pa.int64() if kind == T.LongType() else pa.list_(pa.int64())) for c, kind in zip(zip(*rows), added.values())]
+                columns = function(*(batch.column(c) for c in needed))
                 yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, *(T.StructField(n, t) for n, t in added.items())]))
 
 
-def chain_ends(times: list[int], quiet: int) -> tuple[list[int], list[int], list[int]]:
-    """For a day's sorted ``times``: which event passes last, and how many come after it, by the first event that passes.
+def ragged(column: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The values of a list column end to end, and where each row's start (one more entry than rows)."""
+    offsets = np.asarray(column.offsets).astype(np.int64)
+    return column.values[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int64()))
+
+
+def on_one_line(times: np.ndarray, row: np.ndarray, midnight: np.ndarray, quiet: int) -> np.ndarray:
+    """Times of different rows in one ascending order: each row has a day and a quiet period for itself.
+
+    Times before the row's day count as its midnight, later ones as its end.
+    """
+    return row * (DAY + quiet) + np.clip(times - midnight, 0, DAY)
+
+
+def timelines(column: pa.ListArray, quiet: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of one day's sorted times as: times, offsets, midnight by row, places on one line, and the next event a quiet period later."""
+    values, offsets = ragged(column)
+    times, row = np.asarray(values), np.repeat(np.arange(len(column)), np.diff(offsets))
+    midnight = times[offsets[:-1]] // DAY * DAY  # every row has an event
+    at = on_one_line(times, row, midnight[row], quiet)
+    return times, offsets, midnight, at, np.searchsorted(at, at + quiet)
+
+
+def chain_ends(column: pa.ListArray, quiet: int) -> tuple[pa.ListArray, pa.ListArray, pa.ListArray]:
+    """For each day's sorted times: which event passes last, and how many come after it, by the first event that passes.
 
     Returned as (latest first event, last event, events after it), one entry per run of first events with the same end.
     An end has no event a quiet period later, so there are no more ends than events in the last quiet period.
     """
-    at = np.array(times, np.int64)
-    following = np.searchsorted(at, at + quiet)
-    last = np.arange(len(at))
-    while (going := following[last] < len(at)).any():
-        last = np.where(going, following[last], last)
-    final = np.append(last[1:] != last[:-1], True)
-    ends = last[final]
-    return at[final].tolist(), at[ends].tolist(), (len(at) - 1 - ends).tolist()
-
-
-def follow_days(days: list[dict] | None, free: int | None, held: int | None, quiet: int) -> tuple:
-    """Per day of one key: when the quiet period running at its start ends, and how many events were held back until then."""
-    free, held = LONG_AGO if free is None else free, held or 0
-    out: tuple[list, list, list] = ([], [], [])
-    for day in days or []:
-        for column, value in zip(out, (day["day"], free, held)):
-            column.append(value)
-        place = bisect_left(day["firsts"], free)
-        if place < len(day["firsts"]):
-            free, held = day["lasts"][place] + quiet, day["rest"][place]
-        else:
-            held += day["size"]
-    return *out, free, held
-
-
-def passed_on(times: list[int], free: int, held: int, quiet: int) -> tuple[list[int], list[int]]:
-    """The places of a day's events that pass, and how many were held back before each."""
-    places, before = [], []
-    place, previous = bisect_left(times, free), -1 - held
-    while place < len(times):
-        places.append(place)
-        before.append(place - previous - 1)
-        previous, place = place, bisect_left(times, times[place] + quiet, place)
-    return places, before
+    times, offsets, _, _, following = timelines(column, quiet)
+    end = np.repeat(offsets[1:], np.diff(offsets))
+    last = np.where(following < end, following, np.arange(len(times)))
+    while ((further := last[last]) != last).any():  # each look doubles the way
+        last = further
+    final = np.flatnonzero(np.append(last[1:] != last[:-1], True))
+    ends, starts = last[final], np.searchsorted(final, offsets)
+    return lists(times[final], starts), lists(times[ends], starts), lists(end[final] - 1 - ends, starts)
+
+
+def follow_days(column: pa.ListArray, free_from: pa.Array, held_back: pa.Array, quiet: int) -> tuple:
+    """Per day of each key: when the quiet period running at its start ends, and how many events were held back until then."""
+    free, held = np.array(free_from.fill_null(LONG_AGO)), np.array(held_back.fill_null(0))
+    days, offsets = ragged(column)
+    day, size = np.asarray(days.field("day")), np.asarray(days.field("size"))
+    firsts, starts = ragged(days.field("firsts"))
+    lasts, rest = (np.asarray(ragged(days.field(name))[0]) for name in ("lasts", "rest"))
+    row = np.repeat(np.arange(len(day)), np.diff(starts))
+    line = on_one_line(np.asarray(firsts), row, day[row] * DAY, quiet)
+    frees, helds = np.empty(len(day), np.int64), np.empty(len(day), np.int64)
+    keys, number = np.arange(len(column)), 0
+    while len(keys := keys[offsets[keys] + number < offsets[keys + 1]]):  # the first day of every key, then the second, ...
+        now = offsets[keys] + number
+        frees[now], helds[now] = free[keys], held[keys]
+        place = np.searchsorted(line, on_one_line(free[keys], now, day[now] * DAY, quiet))
+        passes = place < starts[now + 1]
+        free[keys[passes]], held[keys[passes]] = lasts[place[passes]] + quiet, rest[place[passes]]
+        held[keys[~passes]] += size[now[~passes]]
+        number += 1
+    return lists(day, offsets), lists(frees, offsets), lists(helds, offsets), pa.array(free), pa.array(held)
+
+
+def passed_on(column: pa.ListArray, free: pa.Array, held: pa.Array, quiet: int) -> tuple[pa.ListArray, pa.ListArray]:
+    """The places of each day's events that pass, and how many were held back before each."""
+    times, offsets, midnight, at, following = timelines(column, quiet)
+    rows, passes = np.arange(len(column)), np.zeros(len(times), bool)
+    place = np.searchsorted(at, on_one_line(np.asarray(free), rows, midnight, quiet))
+    while len(place):
+        going = place < offsets[rows + 1]
+        rows, place = rows[going], place[going]
+        passes[place] = True
+        place = following[place]
+    chosen = np.flatnonzero(passes)
+    starts = np.searchsorted(chosen, offsets)
+    row = np.repeat(np.arange(len(column)), np.diff(starts))
+    before = np.diff(chosen, prepend=0) - 1
+    first = starts[:-1][np.diff(starts) > 0]
+    before[first] = chosen[first] - offsets[row[first]] + np.asarray(held)[row[first]]
+    return lists(chosen - offsets[row], starts), lists(before, starts)
 
 
 def quiet_periods(events: DataFrame, keys: list[str], time: Column, order: list[str], quiet_seconds: int,
