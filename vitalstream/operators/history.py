@@ -17,6 +17,18 @@ from vitalstream.functions.profiles import DEVICE_LABELS, METRIC_COLUMNS
 from vitalstream.operators.enrich import dealt_anew
 
 
+ROWS_PER_TASK = 250_000
+
+
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with equal ``keys`` in one task, in more tasks the more rows there are.
+
+    Grouping by the keys needs no other shuffle then, and what a task keeps of its groups
+    stays small at every size.
+    """
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, *keys)
+
+
 def usable(c: Column) -> Column:
     """The value, or null when it is NaN."""
     return F.when(~F.isnan(c.cast("double")), c.cast("double"))
@@ -168,26 +180,28 @@ def trimmed_baselines(values: DataFrame, keys: list[str], k: float = 3.0, min_n:
     drops nothing or fewer than ``min_n`` remain.  ``rounds`` counts the passes that
     dropped something.
 
-    A pass is one grouped aggregate with partial sums, so no task holds a group.  The least
-    and greatest value tell whether a group has anything to drop; only the values of those
-    that do are kept for the next pass.  A spread of less than a billionth of the mean is
-    rounding, and drops nothing.  ``values`` has no null or NaN values.
+    Values are dealt by group to as many tasks as their number asks for.  A pass is one
+    aggregate, so no task holds a group.  The least and greatest value tell whether a group
+    has anything to drop; only the values of those that do are kept for the next pass.  A
+    spread of less than a billionth of the mean is rounding, and drops nothing.  ``values``
+    has no null or NaN values.
     """
-    rest, finished, rounds = values.select(*keys, "value"), [], 0
+    rest, finished, rounds = values.select(F.struct(*keys).alias("_group"), "value"), [], 0  # equal also where keys are null
     low, high = (F.col("mean") + F.lit(side * k) * F.col("stddev") for side in (-1, 1))
     spread = F.col("stddev") > F.abs("mean") * F.lit(1e-9)
     outliers = (F.col("n") >= min_n) & spread & ((F.col("least") < low) | (F.col("greatest") > high))
     while True:
+        rest = dealt_by(rest, "_group")
         stats = cut_lineage(
-            rest.groupBy(*keys).agg(
+            rest.groupBy("_group").agg(
                 F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
                 F.min("value").alias("least"), F.max("value").alias("greatest"),
             ).withColumn("more", F.coalesce(outliers, F.lit(False)))
         )
-        finished.append(stats.filter(~F.col("more")).select(*keys, "n", "mean", "stddev", F.lit(rounds).alias("rounds")))
-        bounds = stats.filter("more").select(*(F.col(c).alias(f"_{c}") for c in keys), low.alias("_low"), high.alias("_high"))
+        finished.append(stats.filter(~F.col("more")).select("_group.*", "n", "mean", "stddev", F.lit(rounds).alias("rounds")))
+        bounds = stats.filter("more").select("_group", low.alias("_low"), high.alias("_high"))
         if bounds.isEmpty():
             return reduce(DataFrame.unionByName, finished)
-        same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys))
-        rest = cut_lineage(rest.join(bounds, same & F.col("value").between(F.col("_low"), F.col("_high"))).select(*keys, "value"))
+        within = F.col("value").between(F.col("_low"), F.col("_high"))
+        rest = cut_lineage(rest.join(bounds.hint("shuffle_hash"), "_group").where(within).select("_group", "value"))
         rounds += 1
