@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.functions.profiles import METRIC_COLUMNS
 from vitalstream.operators import history
+from vitalstream.plans.history import patient_metric_trends_of
 
 
 @pytest.fixture
@@ -14,6 +15,12 @@ def readings(spark, monkeypatch):
     return spark.range(200).select((F.col("id") % 100).alias("patient_id"), *[F.col("id").cast("double").alias(c) for c in METRIC_COLUMNS], time)
 
 
+def test_trends(readings):
+    trends = patient_metric_trends_of(readings)
+    assert trends.rdd.getNumPartitions() == 21
+    assert trends.count() == 600 and {(r.n, r.max_value - r.min_value) for r in trends.collect()} == {(2, 100.0)}
+
+
 def test_trimmed_baselines(readings):
     values = readings.select("patient_id", F.col("spo2").alias("value"))
     baselines = history.trimmed_baselines(values, ["patient_id"])

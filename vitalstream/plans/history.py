@@ -68,15 +68,17 @@ def patient_metric_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_metric_trends_of(readings: DataFrame) -> DataFrame:
-    values = H.metric_values(readings.filter(F.col("patient_id").isNotNull()), ["patient_id", "date_time"])
-    return (
-        values.withColumn("bucket_start", F.make_timestamp_ntz(
-            F.year("date_time"), F.month("date_time"), F.dayofmonth("date_time"), F.hour("date_time"),
-            F.lit(0), F.lit(0)))
-        .groupBy("patient_id", "metric", "bucket_start")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"), F.avg("value").alias("mean_value"),
-             F.max("value").alias("max_value"))
-    )
+    hour = F.make_timestamp_ntz(
+        F.year("date_time"), F.month("date_time"), F.dayofmonth("date_time"), F.hour("date_time"), F.lit(0), F.lit(0))
+    rows = readings.select("patient_id", hour.alias("bucket_start"), *[H.usable(F.col(c)).alias(c) for c in METRIC_COLUMNS])
+    # All metrics of an hour are one row until they are summed up.
+    hourly = H.dealt_by(rows.filter(F.col("patient_id").isNotNull()), "patient_id", "bucket_start").groupBy("patient_id", "bucket_start").agg(*[
+        F.struct(F.lit(c).alias("metric"), F.count(c).alias("n"), F.min(c).alias("min_value"), F.avg(c).alias("mean_value"),
+                 F.max(c).alias("max_value")).alias(c)
+        for c in METRIC_COLUMNS
+    ])
+    trends = hourly.select("patient_id", "bucket_start", F.inline(F.array(*METRIC_COLUMNS))).filter(F.col("n") > 0)
+    return trends.select("patient_id", "metric", "bucket_start", "n", "min_value", "mean_value", "max_value")
 
 
 def alert_summary_by_ward_day(spark: SparkSession, folder: str) -> DataFrame:
