@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vitalstream.functions.profiles import METRIC_COLUMNS
 from vitalstream.operators import history
 from vitalstream.plans.history import patient_metric_trends_of
+from vitalstream.sinks.warehouse import LiveWarehouse
 
 
 @pytest.fixture
@@ -26,3 +27,15 @@ def test_trimmed_baselines(readings):
     baselines = history.trimmed_baselines(values, ["patient_id"])
     assert baselines.rdd.getNumPartitions() == 21
     assert sorted((r.patient_id, r.n, r.mean) for r in baselines.collect()) == [(i, 2, i + 50.0) for i in range(100)]
+
+
+def test_dashboard(spark, readings, tmp_path):
+    warehouse = LiveWarehouse(str(tmp_path))
+    warehouse.load("patient_vitals", readings, "readings")
+    alerts = readings.select("patient_id", F.lit(" spo2").alias("alert_metric"), F.lit(1.0).alias("value"), F.lit("").alias("threshold_range"),
+                             F.col("date_time").alias("alert_timestamp"))
+    warehouse.load("alerts", alerts, "alerts")
+    rules = spark.createDataFrame([("spo2", "SpO2")], "column string, label string")
+    dashboard = warehouse.dashboard(spark, rules)
+    assert dashboard.rdd.getNumPartitions() == 41
+    assert dashboard.count() == 600 and dashboard.where("metric = 'SpO2' and readings = 2 and alerts = 2").count() == 100

@@ -26,6 +26,7 @@ from vitalstream.functions.decode import decode_messages
 from vitalstream.functions.profiles import DEVICE
 from vitalstream.functions.times import wall_time
 from vitalstream.operators.alerts import alert_records
+from vitalstream.operators.history import dealt_by, usable
 from vitalstream.operators.rules import bounded_broadcast
 from vitalstream.sinks.batches import BatchTable
 
@@ -142,17 +143,20 @@ class LiveWarehouse:
         """
         labels = {r["column"]: r.label for r in rules.groupBy("column").agg(F.min("label").alias("label")).collect()}  # six at most
         labels = {column: labels.get(column, metric) for metric, column in DEVICE.fields}
-        vitals = self.table(spark, "patient_vitals").where("patient_id is not null and day is not null")
-        numbers = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in labels}
-        daily = vitals.groupBy("patient_id", "day").agg(*[F.struct(F.count(x).alias("readings"), F.avg(x).alias("mean_value")).alias(c) for c, x in numbers.items()])
-        metrics = F.array(*[F.struct(F.lit(label).alias("metric"), f"{c}.readings", f"{c}.mean_value") for c, label in labels.items()])
-        values = daily.select("patient_id", "day", F.inline(metrics)).where("readings > 0").withColumn("alerts", F.lit(0).cast("bigint"))
+        vitals = self.table(spark, "patient_vitals").select("patient_id", "day", *[usable(F.col(c)).alias(c) for c in labels])
         written = F.trim("alert_metric")
         metric = F.coalesce(*[F.when(F.lower(written) == label.lower(), F.lit(label)) for label in labels.values()], written)
-        alerts = self.table(spark, "alerts").where("patient_id is not null and day is not null").groupBy("patient_id", "day", metric.alias("metric")).agg(F.count(F.lit(1)).alias("alerts"))
-        rows = values.unionByName(alerts, allowMissingColumns=True)
-        return rows.groupBy("patient_id", "metric", "day").agg(
-            F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"), F.max("mean_value").alias("mean_value"), F.sum("alerts").alias("alerts"))
+        alerts = self.table(spark, "alerts").select("patient_id", "day", metric.alias("metric"), F.lit(1).alias("alert"))
+        rows = dealt_by(vitals.unionByName(alerts, allowMissingColumns=True).where("patient_id is not null and day is not null"), "patient_id", "day")
+        # A patient's day is one row of all values, and one for each metric with alerts.
+        daily = rows.groupBy("patient_id", "day", "metric").agg(
+            F.count("alert").alias("alerts"), *[F.struct(F.count(c).alias("readings"), F.avg(c).alias("mean_value")).alias(c) for c in labels])
+        none = F.lit(0).cast("bigint")
+        values = [F.struct(F.lit(label).alias("metric"), f"{c}.readings", f"{c}.mean_value", none.alias("alerts")) for c, label in labels.items()]
+        named = F.struct("metric", none.alias("readings"), F.lit(None).cast("double").alias("mean_value"), "alerts")
+        parts = daily.select("patient_id", "day", F.inline(F.array(*values, named))).where("readings > 0 or alerts > 0")
+        return parts.groupBy("patient_id", "metric", "day").agg(
+            F.sum("readings").alias("readings"), F.max("mean_value").alias("mean_value"), F.sum("alerts").alias("alerts"))
 
 
 class WarehouseInserter:
