@@ -45,6 +45,14 @@ def test_pieces_and_sequences(spark, path):
     assert len(by_sequence) <= -(-total // 64) * 1.02 + 1
 
 
+def test_special_tokens_are_known_but_written_ones_are_text(path):
+    encoding = packing.encoding(path)
+    assert encoding.special_tokens_set == {"<|endoftext|>"}
+    text = "a <|endoftext|> b<|endoftext|>"
+    ids = encoding.encode_to_numpy(text, disallowed_special=()).tolist()
+    assert encoding.eot_token not in ids and ids == encoding.encode_ordinary(text) and encoding.decode(ids) == text
+
+
 def test_plan_is_near_the_optimum():
     """Full sequences cut at random places fit into as many sequences again."""
     rng = np.random.default_rng(1)

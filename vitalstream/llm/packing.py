@@ -35,10 +35,11 @@ def encoding(path: str) -> tiktoken.Encoding:
     """The byte-level vocabulary of a tokenizer file, for the faster of the two libraries that read it."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    # Without special tokens the library would look for the empty text at every character.
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     byte = {character: b for b, character in byte_characters().items()}
     ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:

@@ -54,7 +54,7 @@ def written_matrix(ids: np.ndarray, doc_ids: list[int | None], ends: np.ndarray)
     per_level = -(-len(ids) // BLOCK_BITS)
     sizes, ones = np.zeros((levels, per_level), np.int64), np.zeros((levels, per_level + 1), np.int64)
     for level in range(levels):
-        bits = (order >> (levels - 1 - level) & 1).astype(bool)
+        bits = (order & (1 << (levels - 1 - level))) != 0
         for block in range(per_level):
             part = bits[block * BLOCK_BITS:(block + 1) * BLOCK_BITS]
             data = compress(np.packbits(part, bitorder="little").tobytes())
@@ -154,11 +154,11 @@ class TokenFile:
         ids = np.zeros(self.length, kind)
         for level in reversed(range(self.levels)):
             bits = np.concatenate([self.bits(level, b) for b in range(self.blocks)]) if self.blocks else np.zeros(0, bool)
-            above = bits.astype(kind) << (self.levels - 1 - level)
-            zeros = int(self.zeros[level])
-            above[~bits] |= ids[:zeros]
-            above[bits] |= ids[zeros:]
-            ids = above
+            above, zeros = np.empty_like(ids), int(self.zeros[level])
+            # Copying to places takes a third of the time of copying to a mask.
+            above[np.flatnonzero(~bits)] = ids[:zeros]
+            above[np.flatnonzero(bits)] = ids[zeros:]
+            ids = above | bits.astype(kind) << (self.levels - 1 - level)
         return ids
 
 
