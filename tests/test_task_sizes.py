@@ -29,6 +29,19 @@ def test_trimmed_baselines(readings):
     assert sorted((r.patient_id, r.n, r.mean) for r in baselines.collect()) == [(i, 2, i + 50.0) for i in range(100)]
 
 
+def test_alerts_by_patient(spark, readings):
+    alerts = readings.select("patient_id", F.lit(" spo2").alias("alert_metric"), F.col("date_time").alias("alert_timestamp"))
+    patients = spark.range(50).select(F.col("id").alias("patient_id"), (F.col("id") % 2).cast("int").alias("admitted_ward"))
+    patients = patients.union(patients.withColumn("admitted_ward", F.lit(1)))
+    counted = history.alerts_by_patient(alerts, patients, ["alert_metric", "day"])
+    assert counted.rdd.getNumPartitions() == 21
+    assert {(r.patient_id, r.alerts, r.admitted_ward) for r in counted.collect()} == {(i, 2, i % 2 if i < 50 else None) for i in range(100)}
+    summary = history.alert_summary(alerts, patients, ["admitted_ward", "day"])
+    assert {(r.admitted_ward, r.alerts, r.patients) for r in summary.collect()} == {(0, 50, 25), (1, 50, 25), (None, 100, 50)}
+    repeated = history.repeated_ids(patients)
+    assert repeated.rdd.getNumPartitions() == 11 and {r.copies for r in repeated.collect()} == {2}
+
+
 def test_dashboard(spark, readings, tmp_path):
     warehouse = LiveWarehouse(str(tmp_path))
     warehouse.load("patient_vitals", readings, "readings")

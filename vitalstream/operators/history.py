@@ -20,13 +20,18 @@ from vitalstream.operators.enrich import dealt_anew
 ROWS_PER_TASK = 250_000
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks the largest of ``tables`` asks for."""
+    return max(rows.count() for rows in tables) // ROWS_PER_TASK + 1
+
+
 def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` with equal ``keys`` in one task, in more tasks the more rows there are.
 
     Grouping by the keys needs no other shuffle then, and what a task keeps of its groups
     stays small at every size.
     """
-    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, *keys)
+    return rows.repartition(tasks_for(rows), *keys)
 
 
 def usable(c: Column) -> Column:
@@ -102,25 +107,36 @@ def canonical_label(label: Column) -> Column:
     return out.otherwise(trimmed)
 
 
-def lowest_ward(patients: DataFrame) -> DataFrame:
-    """One row per patient id with its lowest admitted ward."""
-    return patients.groupBy("patient_id").agg(F.min("admitted_ward").alias("admitted_ward"))
+def repeated_ids(patients: DataFrame) -> DataFrame:
+    """Patient ids present in more than one row, with their row counts."""
+    ids = dealt_by(patients.select("patient_id"), "patient_id")
+    return ids.groupBy("patient_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+
+
+def alerts_by_patient(alerts: DataFrame, patients: DataFrame, by: list[str]) -> DataFrame:
+    """Stored alerts per patient and ``by`` (from alert_metric, day), with the patient's lowest admitted ward.
+
+    Alerts are counted before they meet their patient, so one with most of the alerts
+    brings few rows to the join.
+    """
+    tasks, keys = tasks_for(alerts, patients), ["patient_id", *by]
+    labelled = alerts.select("patient_id", canonical_label(F.col("alert_metric")).alias("alert_metric"), F.to_date("alert_timestamp").alias("day"))
+    counted = labelled.select(*keys).repartition(tasks, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("alerts"))
+    wards = patients.select("patient_id", "admitted_ward").repartition(tasks, "patient_id").groupBy("patient_id").agg(F.min("admitted_ward").alias("admitted_ward"))
+    return counted.repartition(tasks, "patient_id").join(wards, "patient_id", "left")
 
 
 def alert_summary(alerts: DataFrame, patients: DataFrame, by: list[str], approximate: bool = False,
                   rsd: float = 0.01) -> DataFrame:
     """Stored alerts per group of ``by`` (from admitted_ward, alert_metric, day): alert
     count and distinct alerted patients (HyperLogLog++ when ``approximate``)."""
-    rows = (
-        alerts.withColumn("alert_metric", canonical_label(F.col("alert_metric")))
-        .withColumn("day", F.to_date("alert_timestamp"))
-        .join(dealt_anew(lowest_ward(patients)), "patient_id", "left")
-    )
+    rows = alerts_by_patient(alerts, patients, [c for c in by if c != "admitted_ward"])
+    # A patient has one ward, and so one row in each group.
     distinct = (
         F.approx_count_distinct("patient_id", rsd).alias("approx_patients")
-        if approximate else F.countDistinct("patient_id").alias("patients")
+        if approximate else F.count("patient_id").alias("patients")
     )
-    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("alerts"), distinct)
+    return rows.groupBy(*by).agg(F.sum("alerts").alias("alerts"), distinct)
 
 
 def clean_alert_log(alerts: DataFrame) -> DataFrame:

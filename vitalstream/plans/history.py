@@ -128,10 +128,7 @@ def clean_alert_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Patient ids present in more than one row, with their row counts."""
-    return (
-        _patients(spark, folder).groupBy("patient_id").agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
+    return H.repeated_ids(_patients(spark, folder))
 
 
 def _patient_values(spark: SparkSession, folder: str, keep: list[str]) -> DataFrame:

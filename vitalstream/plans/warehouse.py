@@ -5,10 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitalstream import tables
-from vitalstream.operators.history import alert_summary
+from vitalstream.operators.history import alert_summary, repeated_ids
 from vitalstream.plans.common import table
 from vitalstream.plans.history import patient_metric_trends_of
 from vitalstream.session import new_work_dir
@@ -48,8 +47,7 @@ def load_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, str]:
     """
     wh, root = _new_warehouse(spark, "warehouse-load")
     patients = table(spark, folder, tables.PATIENTS)
-    duplicates = patients.groupBy("patient_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
-    duplicates.write.parquet(f"{root}/reports/duplicate_patient_ids")
+    repeated_ids(patients).write.parquet(f"{root}/reports/duplicate_patient_ids")
     wh.bulk_load_csv(_stage_csv(spark, folder, tables.NIGHT_READINGS, root, VITALS_COLUMNS), "patient_vitals")
     wh.bulk_load_csv(_stage_csv(spark, folder, tables.PATIENTS, root), "patients")
     wh.bulk_load_csv(_stage_csv(spark, folder, tables.ALERT_HISTORY, root), "alerts")
