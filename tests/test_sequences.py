@@ -87,3 +87,29 @@ def test_schedule_and_missed_slots(spark):
     missed = missed_slots(patients, readings, BASE, 1, 30, 18, 20)
     assert missed.count() == 720 - 2
     assert missed.filter("patient_id = 1 and slot = '2024-02-19 18:00:00'").count() == 0
+
+
+@pytest.mark.parametrize("days, step, first, last", [(2, 30, 18, 20), (3, 7200, 22, 6), (2, 3600, 0, 0), (40, 86_400, 17, 19), (30, 5 * 43_200, 0, 0)])
+def test_missed_slots_equal_the_schedule_less_the_readings(spark, days, step, first, last):
+    """Also across a change to daylight-saving time, with repeated, early, late and off-grid readings."""
+    def in_window(t):
+        return first == last or (first <= t.hour < last if first < last else t.hour >= first or t.hour < last)
+
+    start = dt.datetime(2024, 2, 19, 18)
+    grid = [start + dt.timedelta(seconds=k * step) for k in range(days * 86_400 // step)]
+    slots = [t for t in grid if in_window(t)]
+    readings = [(1, t) for t in slots[::3] * 2] + [(2, t) for t in slots] + [(None, slots[0]), (9, slots[0]), (3, slots[0] + dt.timedelta(microseconds=1))]
+    readings += [(3, start - dt.timedelta(seconds=step)), (3, start + dt.timedelta(days=days)), (3, slots[-1])]
+    patients = spark.createDataFrame([(1,), (2,), (3,), (3,), (4,), (None,)], "patient_id long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        table = spark.createDataFrame(readings, "patient_id long, date_time timestamp_ntz")
+        missed = missed_slots(patients, table, start, days, step, first, last)
+        schedule = reading_schedule(patients, start, days, step, first, last)
+        assert "make_dt_interval" not in schedule._jdf.queryExecution().optimizedPlan().toString()
+        got, expected = (sorted((r.patient_id, r.slot) for r in rows.collect()) for rows in (missed, schedule))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert expected == [(p, t) for p in (1, 2, 3, 4) for t in slots]
+    assert got == sorted(set(expected) - set(readings))

reading_schedule: make slots as times at once

Symptom: Listing the expected reading slots took most of its CPU time in the last step, for every slot.
Evidence: One stage held nearly all the time; its plan turned each slot's number into a decimal, then an interval, then added that to the start.
Fix: Each day's slots are one sequence of times. Tests cover windows past midnight, steps of a day and more, and a change to daylight-saving time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2084 -> 1506 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 96 -> 67 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 13215 -> 8956 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 599 -> 429 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 2197 -> 1548 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 98 -> 66 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -71,18 +71,27 @@ def reading_schedule(patients: DataFrame, start: dt.datetime, days: int, step_se
     the work is spread with the patients.  Only a short list of per-day tick
     ranges (computed from the parameters, not the data) is a literal.
     """
-    ranges = tick_ranges(start, days, step_seconds, first_hour, last_hour)
-    start_lit = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    segments = F.array(*[F.struct(F.lit(lo).alias("lo"), F.lit(hi - 1).alias("hi")) for lo, hi in ranges])
     ids = _spread(patients.select("patient_id").filter(F.col("patient_id").isNotNull()).distinct())
-    per_segment = ids.select("patient_id", F.explode(segments).alias("_seg"))
-    ticks = per_segment.select(
-        "patient_id", F.explode(F.sequence(F.col("_seg.lo"), F.col("_seg.hi"))).alias("_k")
-    )
-    return ticks.select(
-        "patient_id",
-        (start_lit + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("_k") * F.lit(step_seconds))).alias("slot"),
-    )
+    spans = _tick_spans(start, days, step_seconds, first_hour, last_hour)
+    return ids.select("patient_id", F.explode(spans).alias("_span")).select("patient_id", F.explode(_ticks(step_seconds)).alias("slot"))
+
+
+def _wall(time: dt.datetime) -> Column:
+    return F.lit(time.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def _tick_spans(start: dt.datetime, days: int, step_seconds: int, first_hour: int, last_hour: int) -> Column:
+    """The first and last tick of each stretch of the hour window, as an array."""
+    def tick(k: int) -> Column:
+        return _wall(start + dt.timedelta(seconds=k * step_seconds))
+
+    ranges = tick_ranges(start, days, step_seconds, first_hour, last_hour)
+    return F.array(*[F.struct(tick(lo).alias("first"), tick(hi - 1).alias("last")) for lo, hi in ranges])
+
+
+def _ticks(step_seconds: int) -> Column:
+    """All ticks of ``_span``, made as times at once: adding an interval to each row costs several times as much."""
+    return F.sequence("_span.first", "_span.last", F.lit(dt.timedelta(seconds=step_seconds)))
 
 
 def _tick_number(ts: Column, start: dt.datetime, step_seconds: int) -> Column:
