@@ -107,7 +107,8 @@ def test_missed_slots_equal_the_schedule_less_the_readings(spark, days, step, fi
         table = spark.createDataFrame(readings, "patient_id long, date_time timestamp_ntz")
         missed = missed_slots(patients, table, start, days, step, first, last)
         schedule = reading_schedule(patients, start, days, step, first, last)
-        assert "make_dt_interval" not in schedule._jdf.queryExecution().optimizedPlan().toString()
+        for rows in (missed, schedule):
+            assert "make_dt_interval" not in rows._jdf.queryExecution().optimizedPlan().toString()
         got, expected = (sorted((r.patient_id, r.slot) for r in rows.collect()) for rows in (missed, schedule))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)

missed_readings: make slots as times at once, search only days with readings

Symptom: Finding the missed slots took most of its CPU time in the step that lists the free slots of each patient and day.
Evidence: That stage turned each free slot's number into a decimal and an interval, and compared every day's slots with all readings of the patient, also on days without any.
Fix: Each day's slots are one sequence of times, and covered ones are taken out only on days that have some. Tests compare the result with the schedule less the readings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2666 -> 1758 s, shuffle 0.30 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 114 -> 70 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 14387 -> 9213 s, shuffle 1.88 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 599 -> 389 s, peak JVM execution memory of a task 218 -> 185 MB; with hot keys, at 1 GB of input CPU 2591 -> 1666 s, shuffle 0.26 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 102 -> 69 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -108,34 +108,23 @@ def missed_slots(patients: DataFrame, readings: DataFrame, start: dt.datetime, d
     """Slots of ``reading_schedule`` with no reading of that patient at exactly that time.
 
     Rather than building every slot and anti-joining the readings (a shuffle of
-    the whole schedule), each patient's covered tick numbers are collected (a
-    set no larger than the schedule itself, however many readings the patient
-    has) and removed from each day's tick range with ``array_except`` before the
-    remaining ticks are exploded.
+    the whole schedule), each patient's covered slots are collected (a set no
+    larger than the schedule itself, however many readings the patient has) and
+    removed with ``array_except`` from the ticks of each day that has any, before
+    the remaining ticks are exploded.
     """
-    ranges = tick_ranges(start, days, step_seconds, first_hour, last_hour)
-    total = (days * 86400) // step_seconds
-    k = _tick_number(F.col("date_time"), start, step_seconds)
+    at = F.col("date_time").cast("timestamp_ntz")
     covered = (
         readings.filter(F.col("patient_id").isNotNull())
-        .select("patient_id", k.alias("_k"), F.col("date_time"))
-        .filter(F.col("_k").isNotNull() & (F.col("_k") >= 0) & (F.col("_k") < total)
-                & in_hours(F.col("date_time"), first_hour, last_hour))
+        .filter((at >= _wall(start)) & (at < _wall(start + dt.timedelta(days=days))) & in_hours(at, first_hour, last_hour))
+        .filter(_tick_number(at, start, step_seconds).isNotNull())
         .groupBy("patient_id")
-        .agg(F.collect_set("_k").alias("_covered"))
+        .agg(F.collect_set(at).alias("_covered"))
     )
     ids = patients.select("patient_id").filter(F.col("patient_id").isNotNull()).distinct()
-    segments = F.array(*[F.struct(F.lit(lo).cast("bigint").alias("lo"), F.lit(hi - 1).cast("bigint").alias("hi"))
-                         for lo, hi in ranges])
-    per_segment = _spread(ids.join(covered, "patient_id", "left")).select(
-        "patient_id", F.coalesce(F.col("_covered"), F.array().cast("array<bigint>")).alias("_covered"),
-        F.explode(segments).alias("_seg"),
-    )
-    free = per_segment.select(
-        "patient_id", F.explode(F.array_except(F.sequence(F.col("_seg.lo"), F.col("_seg.hi")), F.col("_covered"))).alias("_k")
-    )
-    start_lit = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    return free.select(
-        "patient_id",
-        (start_lit + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("_k") * F.lit(step_seconds))).alias("slot"),
-    )
+    spans = _tick_spans(start, days, step_seconds, first_hour, last_hour)
+    per_span = _spread(ids.join(covered, "patient_id", "left")).select("patient_id", "_covered", F.explode(spans).alias("_span"))
+    any_covered = F.exists("_covered", lambda slot: slot.between(F.col("_span.first"), F.col("_span.last")))
+    ticks = _ticks(step_seconds)
+    free = F.when(F.col("_any_covered"), F.array_except(ticks, F.col("_covered"))).otherwise(ticks)
+    return per_span.withColumn("_any_covered", any_covered).select("patient_id", F.explode(free).alias("slot"))
